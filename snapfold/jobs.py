@@ -12,9 +12,10 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapfold.operators import archive as arch
-from snapfold.operators import checks, parse, replay
+from snapfold.operators import checks, history, parse, replay, reports
 from snapfold.sources import snapshots
 
 
@@ -135,3 +136,170 @@ def replay_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_currency_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The version history of a full replay."""
     return replay.replay_currency_history(archive_of(spark, tables_dir))
+
+
+# -- reads over the replayed tables ---------------------------------------------
+def lookup_by_key(spark: SparkSession, tables_dir: str, feed: str = "api",
+                  symbol: str = "BTC") -> DataFrame:
+    """Current name and algo of one coin of one feed, matched exactly."""
+    cur = replay.replay_currency(archive_of(spark, tables_dir))
+    return cur.where((F.col("feed") == feed) & (F.col("symbol") == symbol)).select(
+        "feed", "symbol", "name", "algo")
+
+
+def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the four rebuilt tables."""
+    a = archive_of(spark, tables_dir)
+    tables = [("currency", replay.replay_currency(a)),
+              ("currency_historical", replay.replay_currency_history(a)),
+              ("network_status", replay.replay_status_log(a)),
+              ("network_status_latest", replay.replay_status_latest(a))]
+    parts = [df.agg(F.count(F.lit(1)).alias("cnt")).select(F.lit(n).alias("table_name"), "cnt")
+             for n, df in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged readings per coin."""
+    return reports.count_by_key(replay.replay_status_log(archive_of(spark, tables_dir)))
+
+
+def latest_for_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest logged reading per coin, by capture time."""
+    return reports.latest_for_key(replay.replay_status_log(archive_of(spark, tables_dir)))
+
+
+# A fixed point in time for the as-of report when none is given.
+DEFAULT_AS_OF = datetime(2024, 5, 1)
+
+
+def status_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Last logged reading of every coin at a point in time."""
+    return reports.status_as_of(replay.replay_status_log(archive_of(spark, tables_dir)), as_of)
+
+
+def reading_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged reading against the coin's previous logged reading."""
+    return reports.reading_deltas(replay.replay_status_log(archive_of(spark, tables_dir)))
+
+
+def enrich_status_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change log with current names and algos."""
+    a = archive_of(spark, tables_dir)
+    return reports.enrich_status_log(replay.replay_status_log(a), replay.replay_currency(a),
+                                     a.broadcast_rows)
+
+
+def approx_top_changers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty coins with the most logged changes."""
+    return reports.approx_top_changers(replay.replay_status_log(archive_of(spark, tables_dir)))
+
+
+# -- archive reports --------------------------------------------------------------
+def feed_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily health of every feed."""
+    return reports.feed_daily_stats(archive_of(spark, tables_dir))
+
+
+def feed_gaps(spark: SparkSession, tables_dir: str, max_gap: int = 21600) -> DataFrame:
+    """Outages longer than ``max_gap`` seconds."""
+    return reports.feed_gaps(archive_of(spark, tables_dir), max_gap)
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots that arrived after a newer one of the same feed."""
+    return reports.late_arrivals(archive_of(spark, tables_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File names delivered more than once."""
+    return reports.duplicate_deliveries(snapshot_files(spark, tables_dir))
+
+
+def payload_key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys each feed's records carry."""
+    return reports.payload_key_drift(archive_of(spark, tables_dir))
+
+
+def symbol_lookalikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols differing only by case or blanks."""
+    return reports.symbol_lookalikes(archive_of(spark, tables_dir))
+
+
+def null_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coins whose readings carry NULLs."""
+    return reports.null_readings(archive_of(spark, tables_dir))
+
+
+def block_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average blocks per hour of every coin."""
+    return reports.block_rate(archive_of(spark, tables_dir))
+
+
+def daily_status_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily summary of every coin's readings."""
+    return reports.daily_status_rollup(archive_of(spark, tables_dir))
+
+
+def algo_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hash-rate share of each algorithm per snapshot."""
+    return reports.algo_share(archive_of(spark, tables_dir))
+
+
+def top_hashrate_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five coins by hash rate per snapshot."""
+    return reports.top_hashrate_per_snapshot(archive_of(spark, tables_dir))
+
+
+def approx_distinct_coins_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct coins per day."""
+    return reports.approx_distinct_coins_daily(archive_of(spark, tables_dir))
+
+
+def approx_difficulty_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate difficulty median and 90th percentile per algorithm."""
+    return reports.approx_difficulty_quantiles(archive_of(spark, tables_dir))
+
+
+# -- coin histories ---------------------------------------------------------------
+def reward_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Block reward changes between consecutive accepted snapshots."""
+    return history.reward_changes(archive_of(spark, tables_dir))
+
+
+def difficulty_retargets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Difficulty changes between consecutive accepted snapshots."""
+    return history.difficulty_retargets(archive_of(spark, tables_dir))
+
+
+def log_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings kept by the change log against readings captured, per feed."""
+    return history.log_compression(archive_of(spark, tables_dir))
+
+
+def listing_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coins added, dropped and kept by each accepted snapshot."""
+    return history.listing_churn(archive_of(spark, tables_dir))
+
+
+def coin_lifespans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last sighting of every coin."""
+    return history.coin_lifespans(archive_of(spark, tables_dir))
+
+
+def presence_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken listing periods of every coin."""
+    return history.presence_runs(archive_of(spark, tables_dir))
+
+
+def stale_coins(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Listed coins whose height has not moved for ``k`` snapshots."""
+    return history.stale_coins(archive_of(spark, tables_dir), k)
+
+
+def version_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of every coin's name and algo."""
+    return history.version_intervals(archive_of(spark, tables_dir))
