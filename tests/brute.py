@@ -235,3 +235,48 @@ class Model:
 
 def utc_instant(ntz: datetime) -> datetime:
     return ntz.replace(tzinfo=timezone.utc)
+
+
+def catch_up(model: Model, currency, history, status, latest, with_history=True):
+    """Ingest every snapshot once per feed in arrival order onto given state.
+
+    ``currency``: {(feed, symbol): (name, algo, time)}; ``history``: {(feed, symbol,
+    name, algo): time}; ``status``: list of row dicts; ``latest``: {feed: [row dicts]}.
+    Load time is each snapshot's scrape_time (naive UTC).
+    """
+    currency = dict(currency)
+    history = dict(history)
+    status = list(status)
+    latest = {f: list(rows) for f, rows in latest.items()}
+    appended = []
+    for f, ss in model.by_feed.items():
+        for s in ss:
+            ok = s["verdict"] in ("accepted", "status_rejected") if with_history else s["nohist"]
+            if not ok:
+                continue
+            t = s["scrape_time"]
+            rows = model.typed(s)
+            for r in rows:
+                k = (f, r["symbol"])
+                cur = currency.get(k)
+                if cur is None:
+                    currency[k] = (r["name"], r["algo"], t)
+                else:
+                    dn = cur[0] is not None and r["name"] is not None and cur[0] != r["name"]
+                    da = cur[1] is not None and r["algo"] is not None and cur[1] != r["algo"]
+                    if dn or da:
+                        currency[k] = (r["name"], r["algo"], t)
+                if with_history:
+                    history.setdefault((f, r["symbol"], r["name"], r["algo"]), t)
+            if s["verdict"] != "accepted":
+                continue
+            prev = {p["symbol"]: p for p in latest.get(f, [])}
+            for r in rows:
+                p = prev.get(r["symbol"])
+                same = p is not None and all(
+                    p[c] is not None and r[c] is not None and p[c] == r[c]
+                    for _, c, _, _, _ in MEASURES)
+                if not same:
+                    appended.append(r)
+            latest[f] = rows
+    return currency, history, status + appended, latest, appended
