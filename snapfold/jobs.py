@@ -14,8 +14,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapfold.functions import names
+from snapfold.functions.casts import MEASURE_COLUMNS
 from snapfold.operators import archive as arch
-from snapfold.operators import checks, history, parse, replay, reports
+from snapfold.operators import changes, checks, history, parse, replay, reports
+from snapfold.operators.sequence import join_small
+from snapfold.plans import catchup, loads, sinks
+from snapfold.plans.loads import State
+from snapfold.session import new_run_dir
 from snapfold.sources import snapshots
 
 
@@ -303,3 +309,230 @@ def stale_coins(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 def version_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity intervals of every coin's name and algo."""
     return history.version_intervals(archive_of(spark, tables_dir))
+
+
+# -- one load, step by step -------------------------------------------------------
+def _state(spark: SparkSession, tables_dir: str) -> State:
+    return State(*[state_table(spark, tables_dir, t) for t in
+                   ("currency", "currency_historical", "network_status", "network_status_latest")])
+
+
+def first_batches(a: arch.Archive) -> DataFrame:
+    """Each feed's next batch: its accepted snapshot with the lowest arrival number."""
+    return a.records.where(F.col("arank") == 1)
+
+
+def stage_batch(spark: SparkSession, tables_dir: str,
+                load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Each feed's next batch in the log's shape, stamped with one load time."""
+    a = archive_of(spark, tables_dir)
+    return changes.stage_status(first_batches(a), load_time)
+
+
+def stamp_update_time(spark: SparkSession, tables_dir: str,
+                      load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Each feed's next batch of currencies, stamped with one load time."""
+    return changes.stage_currency(first_batches(archive_of(spark, tables_dir)), load_time)
+
+
+def filter_changed_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension rows whose name or algo definitely changes in the next batch."""
+    batch = first_batches(archive_of(spark, tables_dir))
+    return changes.filter_changed_attributes(state_table(spark, tables_dir, "currency"), batch)
+
+
+def update_changed(spark: SparkSession, tables_dir: str,
+                   load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The dimension after overwriting changed rows."""
+    batch = first_batches(archive_of(spark, tables_dir))
+    return changes.update_changed(state_table(spark, tables_dir, "currency"), batch, load_time)
+
+
+def anti_join_new_keys(spark: SparkSession, tables_dir: str,
+                       load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Batch rows with symbols new to the dimension."""
+    batch = first_batches(archive_of(spark, tables_dir))
+    return changes.anti_join_new_keys(batch, state_table(spark, tables_dir, "currency"), load_time)
+
+
+def anti_join_new_versions(spark: SparkSession, tables_dir: str,
+                           load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Batch rows with versions new to the history."""
+    batch = first_batches(archive_of(spark, tables_dir))
+    return changes.anti_join_new_versions(
+        batch, state_table(spark, tables_dir, "currency_historical"), load_time)
+
+
+def anti_join_changed_status(spark: SparkSession, tables_dir: str,
+                             load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Batch readings that differ from the feed's latest snapshot."""
+    staged = changes.stage_status(first_batches(archive_of(spark, tables_dir)), load_time)
+    return changes.anti_join_changed_status(
+        staged, state_table(spark, tables_dir, "network_status_latest"))
+
+
+def append_rows(spark: SparkSession, tables_dir: str,
+                load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The log with the next batches' changed readings appended.
+
+    The added rows are written as their own load directory next to the
+    existing log, which is never rewritten.
+    """
+    added = anti_join_changed_status(spark, tables_dir, load_time)
+    root = new_run_dir(spark, "append-rows")
+    sinks.write_load(spark, root, 1, {"network_status": added})
+    written = spark.read.parquet(sinks.load_dir(root, "network_status", 1))
+    return changes.append_rows(state_table(spark, tables_dir, "network_status"), written)
+
+
+def replace_latest(spark: SparkSession, tables_dir: str,
+                   load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Latest with each loaded feed replaced whole by its next batch."""
+    a = archive_of(spark, tables_dir)
+    staged = changes.stage_status(first_batches(a), load_time)
+    loaded = a.manifest.where(F.col("arank") == 1).select("feed")
+    return changes.replace_latest(state_table(spark, tables_dir, "network_status_latest"),
+                                  staged, loaded)
+
+
+# -- whole loads ------------------------------------------------------------------
+def default_snapshot(a: arch.Archive, feed: str = "api") -> str:
+    """The most recently arrived snapshot of ``feed`` (else of any feed)."""
+    m = a.manifest
+    row = m.where(F.col("feed") == feed).orderBy(F.col("seq").desc()).select("file_name").first()
+    if row is None:
+        row = m.orderBy(F.col("seq").desc(), "file_name").select("file_name").first()
+    return row.file_name
+
+
+def load_currencies(spark: SparkSession, tables_dir: str, file_name: str | None = None,
+                    load_time: datetime = DEFAULT_LOAD_TIME,
+                    with_history: bool = True) -> DataFrame:
+    """Upsert one snapshot's currencies; writes the dimension and new versions."""
+    a = archive_of(spark, tables_dir)
+    file_name = file_name or default_snapshot(a)
+    dim, versions = loads.load_currencies(a, _state(spark, tables_dir), file_name, load_time,
+                                          with_history)
+    root = new_run_dir(spark, "load-currencies")
+    sinks.write_load(spark, root, 1, {"currency": dim, "currency_historical": versions})
+    return spark.read.parquet(sinks.load_dir(root, "currency", 1))
+
+
+def load_network_status(spark: SparkSession, tables_dir: str, file_name: str | None = None,
+                        load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Append one snapshot's changed readings, then replace its feed's latest."""
+    a = archive_of(spark, tables_dir)
+    file_name = file_name or default_snapshot(a)
+    appended, latest = loads.load_network_status(a, _state(spark, tables_dir), file_name,
+                                                 load_time)
+    root = new_run_dir(spark, "load-status")
+    sinks.write_load(spark, root, 1, {"network_status": appended,
+                                      "network_status_latest": latest})
+    return spark.read.parquet(sinks.load_dir(root, "network_status_latest", 1))
+
+
+def ingest_snapshot(spark: SparkSession, tables_dir: str, file_name: str | None = None,
+                    load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Archive one snapshot, then load its currencies and readings; the appended log rows."""
+    a = archive_of(spark, tables_dir)
+    file_name = file_name or default_snapshot(a)
+    root = new_run_dir(spark, "ingest")
+    one = a.manifest.where(F.col("file_name") == file_name).select("path")
+    sinks.write_archive(archived_payloads(a, one), f"{root}/archive")
+    out = loads.ingest_snapshot(a, _state(spark, tables_dir), file_name, load_time)
+    sinks.write_load(spark, root, 1, {"currency_historical": out["appended_versions"],
+                                      "network_status": out["appended_status"],
+                                      "currency": out["currency"],
+                                      "network_status_latest": out["network_status_latest"]})
+    return spark.read.parquet(sinks.load_dir(root, "network_status", 1))
+
+
+def archived_payloads(a: arch.Archive, paths: DataFrame | None = None) -> DataFrame:
+    """Earliest deliveries with their verbatim payloads, in the archive's shape."""
+    m = a.manifest.select("path", "feed", "scrape_time", "file_name", "landed_at")
+    if paths is not None:
+        m = m.join(paths, "path", "left_semi")
+    files = a.files.select("path", "payload")
+    j = join_small(files, m, "path", "inner", a.broadcast_rows)
+    return j.select("feed", "scrape_time", F.col("scrape_time").cast("date").alias("scrape_date"),
+                    "file_name", "landed_at", "payload")
+
+
+def archive_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every snapshot's payload verbatim, written partitioned by capture date."""
+    a = archive_of(spark, tables_dir)
+    root = new_run_dir(spark, "archive")
+    sinks.write_archive(archived_payloads(a), root)
+    return spark.read.parquet(root).select("feed", "scrape_time", "scrape_date", "file_name",
+                                           "landed_at", "payload")
+
+
+def catch_up_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold the whole archive into the given state; writes the four tables and rejections."""
+    a = archive_of(spark, tables_dir)
+    out = catchup.catch_up(a, _state(spark, tables_dir))
+    root = new_run_dir(spark, "catch-up")
+    rejected = a.manifest.where(F.col("verdict") != arch.ACCEPTED).select(
+        "feed", "file_name", "verdict", "reasons")
+    rejected.write.mode("overwrite").parquet(f"{root}/rejections")
+    sinks.write_load(spark, root, 1, {k: out[k] for k in
+                                      ("currency", "currency_historical", "network_status",
+                                       "network_status_latest")})
+    return spark.read.parquet(sinks.load_dir(root, "network_status", 1))
+
+
+def replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the four tables from the archive alone; per-feed report of what went in."""
+    a = archive_of(spark, tables_dir)
+    root = new_run_dir(spark, "replay")
+    tables = {"currency": replay.replay_currency(a),
+              "currency_historical": replay.replay_currency_history(a),
+              "network_status": replay.replay_status_log(a),
+              "network_status_latest": replay.replay_status_latest(a)}
+    a.manifest_view().join(a.manifest.select("file_name", "reasons"), "file_name").write.mode(
+        "overwrite").parquet(f"{root}/manifest")
+    sinks.write_load(spark, root, 1, tables)
+    report = a.manifest.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.count(F.when(F.col("verdict") == arch.ACCEPTED, 1)).alias("n_accepted"),
+        F.count(F.when(F.col("verdict") == arch.STATUS_REJECTED, 1)).alias("n_status_rejected"),
+        F.count(F.when(F.col("verdict") == arch.REJECTED, 1)).alias("n_rejected"))
+    for name, col in (("currency", "currency_rows"), ("currency_historical", "history_rows"),
+                      ("network_status", "log_rows"), ("network_status_latest", "latest_rows")):
+        counts = spark.read.parquet(sinks.load_dir(root, name, 1)).groupBy("feed").agg(
+            F.count(F.lit(1)).alias(col))
+        report = report.join(counts, "feed", "left")
+    return report.fillna(0, ["currency_rows", "history_rows", "log_rows", "latest_rows"])
+
+
+def quarantine_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set aside snapshots that cannot fully load; the rest are loaded by a replay."""
+    a = archive_of(spark, tables_dir)
+    root = new_run_dir(spark, "quarantine")
+    bad = a.manifest.where(F.col("verdict") != arch.ACCEPTED).select(
+        "path", "feed", "file_name", "landed_at", "verdict", "reasons")
+    files = a.files.select("path", "payload")
+    q = join_small(files, bad, "path", "inner", a.broadcast_rows).select(
+        "feed", "file_name", "landed_at", "verdict", "reasons", "payload")
+    q.write.mode("overwrite").parquet(f"{root}/quarantine")
+    sinks.write_load(spark, root, 1, {
+        "currency": replay.replay_currency(a),
+        "currency_historical": replay.replay_currency_history(a),
+        "network_status": replay.replay_status_log(a),
+        "network_status_latest": replay.replay_status_latest(a)})
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def reload_last_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload every feed's last accepted snapshot over the replayed state.
+
+    Returns the rows that reload would append: exactly those with a NULL
+    measure.  Their keys are already in the log, so the status load is
+    refused and nothing is written.
+    """
+    a = archive_of(spark, tables_dir)
+    last = a.accepted_records().where(F.col("is_last_accepted"))
+    staged = last.select("feed", "scrape_time", "symbol", *MEASURE_COLUMNS,
+                         names.epoch_to_instant(F.col("epoch")).alias("db_update_time"))
+    appended = changes.anti_join_changed_status(staged, replay.replay_status_latest(a))
+    return appended.select("feed", "scrape_time", "symbol")
