@@ -23,6 +23,8 @@ from snapfold.plans import catchup, loads, sinks
 from snapfold.plans.loads import State
 from snapfold.session import new_run_dir
 from snapfold.sources import snapshots
+from snapfold.streaming import ingest as stream
+from snapfold import schemas
 
 
 def snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -536,3 +538,64 @@ def reload_last_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
                          names.epoch_to_instant(F.col("epoch")).alias("db_update_time"))
     appended = changes.anti_join_changed_status(staged, replay.replay_status_latest(a))
     return appended.select("feed", "scrape_time", "symbol")
+
+
+# -- streams ----------------------------------------------------------------------
+ARCHIVE_COLUMNS = ("feed", "scrape_time", "scrape_date", "file_name", "landed_at", "payload")
+
+
+def _stream(spark: SparkSession, tables_dir: str):
+    return stream.landed_table_stream(spark, tables_dir, "snapshot_files.parquet")
+
+
+def stream_archive(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Archive newly landed snapshots as they arrive, exactly once."""
+    root = root or new_run_dir(spark, "stream-archive")
+    stream.run_available(_stream(spark, tables_dir), stream.archive_handler(root),
+                         f"{root}/_checkpoint")
+    df = stream.read_loads(spark, root, "archive")
+    return df.select(*ARCHIVE_COLUMNS)
+
+
+def stream_validation(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Verdicts of newly landed snapshots, quarantining the bad ones as they arrive."""
+    root = root or new_run_dir(spark, "stream-validation")
+    stream.run_available(_stream(spark, tables_dir), stream.validation_handler(root),
+                         f"{root}/_checkpoint")
+    return stream.read_loads(spark, root, "validation").drop("load_id")
+
+
+def _stream_ingest_root(spark: SparkSession, tables_dir: str, root: str | None) -> str:
+    root = root or new_run_dir(spark, "stream-ingest")
+    stream.run_available(_stream(spark, tables_dir),
+                         stream.ingest_handler(root, _state(spark, tables_dir)),
+                         f"{root}/_checkpoint")
+    return root
+
+
+def stream_change_log(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rows the stream appended to the log."""
+    root = _stream_ingest_root(spark, tables_dir, root)
+    df = stream.read_loads(spark, root, "network_status")
+    if df is None:
+        return schemas.empty_table(spark, "network_status")
+    return df.select(*schemas.STATUS_NAMES)
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Apply every landed snapshot to the state tables as it arrives; the final latest table."""
+    root = _stream_ingest_root(spark, tables_dir, root)
+    df = stream.read_last_load(spark, root, "network_status_latest")
+    if df is None:
+        return state_table(spark, tables_dir, "network_status_latest")
+    return df.select(*schemas.STATUS_NAMES)
+
+
+def stream_hourly_counts(spark: SparkSession, tables_dir: str,
+                         root: str | None = None) -> DataFrame:
+    """Per feed and hour of capture: snapshots and loaded records, kept while files land."""
+    root = root or new_run_dir(spark, "stream-hourly")
+    stream.run_available(_stream(spark, tables_dir), stream.hourly_counts_handler(root),
+                         f"{root}/_checkpoint")
+    df = stream.read_last_load(spark, root, "hourly")
+    return df.select("feed", "window_start", "n_snapshots", "n_records")

@@ -25,17 +25,27 @@ def load_dir(root: str, table: str, load_id: int) -> str:
     return f"{root}/{table}/load_id={load_id}"
 
 
-def write_load(spark: SparkSession, root: str, load_id: int,
-               tables: dict[str, DataFrame]) -> None:
-    """Write one load: appended rows first, then whole state, then the commit marker."""
+def write_tables(root: str, load_id: int, tables: dict[str, DataFrame]) -> None:
+    """Write one load's tables: appended rows first, then whole state."""
     for name in APPEND_TABLES + STATE_TABLES:
         if name in tables:
             conform(tables[name], name).write.mode("overwrite").parquet(
                 load_dir(root, name, load_id))
+
+
+def mark_committed(spark: SparkSession, root: str, load_id: int) -> None:
+    """Write the marker that makes a load visible to readers; always the last write."""
     marker = spark.createDataFrame([(load_id,)], "load_id int")
     marker.write.mode("overwrite").parquet(f"{root}/_committed/load_id={load_id}")
 
 
+def write_load(spark: SparkSession, root: str, load_id: int,
+               tables: dict[str, DataFrame]) -> None:
+    """Write one load: appended rows first, then whole state, then the commit marker."""
+    write_tables(root, load_id, tables)
+    mark_committed(spark, root, load_id)
+
+
 def committed_loads(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the committed loads under ``root``, ascending."""
     try:
