@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from snapfold.functions import names
 from snapfold.functions.casts import MEASURE_COLUMNS
 from snapfold.operators import archive as arch
-from snapfold.operators import changes, checks, history, parse, replay, reports
+from snapfold.operators import changes, checks, history, nohistory, parse, replay, reports
 from snapfold.operators.sequence import join_small
-from snapfold.plans import catchup, loads, sinks
+from snapfold.plans import catalog, catchup, loads, sinks
 from snapfold.plans.loads import State
 from snapfold.session import new_run_dir
 from snapfold.sources import snapshots
@@ -599,3 +599,55 @@ def stream_hourly_counts(spark: SparkSession, tables_dir: str,
                          f"{root}/_checkpoint")
     df = stream.read_last_load(spark, root, "hourly")
     return df.select("feed", "window_start", "n_snapshots", "n_records")
+
+
+# -- history-off replay, catalog and JDBC -----------------------------------------
+def replay_currency_without_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension from loads with history off (NULL attributes kept)."""
+    return nohistory.replay_currency_without_history(archive_of(spark, tables_dir))
+
+
+def create_tables(spark: SparkSession, tables_dir: str, database: str = "change_capture") -> DataFrame:
+    """Create the four tables (if absent) from the given ones; clone and drop a copy.
+
+    A table created here is filled with the folder's rows; one that already
+    exists keeps its rows.
+    """
+    location = new_run_dir(spark, "tables")
+    existing = {t.name for t in spark.catalog.listTables(database)} if \
+        spark.catalog.databaseExists(database) else set()
+    names = catalog.create_tables(spark, database, location)
+    for qualified in names:
+        table = qualified.split(".")[-1]
+        if table not in existing:
+            schemas.conform(state_table(spark, tables_dir, table), table).write.insertInto(
+                qualified)
+    catalog.clone_table(spark, f"{database}.currency", f"{database}.currency_trial")
+    catalog.drop_table(spark, f"{database}.currency_trial")
+    return catalog.describe_tables(spark, names)
+
+
+def jdbc_sink(spark: SparkSession, tables_dir: str, url: str | None = None,
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """Deliver the replayed tables to a database over JDBC and read back the row counts.
+
+    Without a URL an embedded Derby database is created in the shared work
+    folder; it runs inside this process and opens no port.  Derby holds at
+    most 31 decimal digits, so measures travel as text there.
+    """
+    a = archive_of(spark, tables_dir)
+    tables = {"currency": replay.replay_currency(a),
+              "currency_historical": replay.replay_currency_history(a),
+              "network_status": replay.replay_status_log(a),
+              "network_status_latest": replay.replay_status_latest(a)}
+    as_text = url is None
+    if url is None:
+        url = f"jdbc:derby:{new_run_dir(spark, 'derby')}/db;create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    sinks.write_jdbc(tables, url, properties or {}, measures_as_text=as_text)
+    counts = None
+    for name in tables:
+        back = spark.read.jdbc(url, name, properties=properties or {})
+        c = back.agg(F.count(F.lit(1)).alias("cnt")).select(F.lit(name).alias("table_name"), "cnt")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts

@@ -94,14 +94,20 @@ def write_archive(new_snapshots: DataFrame, archive_dir: str) -> None:
 
 
 def write_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str],
-               batch_size: int = 1000) -> None:
+               batch_size: int = 1000, measures_as_text: bool = False) -> None:
     """Deliver tables to a relational database over JDBC.
 
     The log and the history are appended; the dimension and the latest table
-    are replaced (truncated, so the target keeps its definition).
+    are replaced (truncated, so the target keeps its definition).  With
+    ``measures_as_text``, decimals travel as exact text, for databases whose
+    decimals are narrower than 38 digits.
     """
     for name, df in tables.items():
         mode = "append" if name in APPEND_TABLES else "overwrite"
-        (conform(df, name).write.mode(mode)
+        out = conform(df, name)
+        if measures_as_text:
+            out = out.select(*[F.col(c).cast("string").alias(c) if t.startswith("decimal")
+                               else F.col(c) for c, t in TABLES[name]])
+        (out.write.mode(mode)
          .option("batchsize", str(batch_size)).option("truncate", "true")
          .jdbc(url, name, properties=properties))
