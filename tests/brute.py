@@ -280,3 +280,140 @@ def catch_up(model: Model, currency, history, status, latest, with_history=True)
                     appended.append(r)
             latest[f] = rows
     return currency, history, status + appended, latest, appended
+
+
+# -- reports, walked one snapshot at a time ----------------------------------------
+def accepted(model, feed):
+    return [s for s in model.by_feed[feed] if s["verdict"] == "accepted"]
+
+
+def listing_churn(model):
+    out = {}
+    for f in model.by_feed:
+        acc = accepted(model, f)
+        for prev, cur in zip(acc, acc[1:]):
+            p = {r["symbol"] for r in model.typed(prev)}
+            c = {r["symbol"] for r in model.typed(cur)}
+            out[cur["file_name"]] = (len(c - p), len(p - c), len(c & p))
+    return out
+
+
+def presence_runs(model):
+    out = set()
+    for f in model.by_feed:
+        acc = accepted(model, f)
+        open_runs = {}
+        sets = [{r["symbol"] for r in model.typed(s)} for s in acc]
+        for i, (s, syms) in enumerate(zip(acc, sets)):
+            for sym in syms:
+                if sym not in open_runs:
+                    open_runs[sym] = (i, s)
+            for sym in list(open_runs):
+                nxt = sets[i + 1] if i + 1 < len(sets) else set()
+                if sym in syms and sym not in nxt:
+                    j, first = open_runs.pop(sym)
+                    out.add((f, sym, first["seq"], s["seq"], i - j + 1))
+    return out
+
+
+def stale_coins(model, k=10):
+    out = {}
+    for f in model.by_feed:
+        acc = accepted(model, f)
+        if not acc:
+            continue
+        last = {r["symbol"]: r for r in model.typed(acc[-1])}
+        for sym, r in last.items():
+            b = r["current_blocks"]
+            if b is None:
+                continue
+            n, since = 0, None
+            for s in reversed(acc):
+                rr = {x["symbol"]: x for x in model.typed(s)}.get(sym)
+                if rr is None or rr["current_blocks"] != b:
+                    break
+                n += 1
+                since = s["scrape_time"]
+            if n >= k:
+                out[(f, sym)] = (b, since, n)
+    return out
+
+
+def version_intervals(model):
+    out = set()
+    for f in model.by_feed:
+        runs = {}
+        for s in model.by_feed[f]:
+            if s["verdict"] not in ("accepted", "status_rejected"):
+                continue
+            for r in model.typed(s):
+                lst = runs.setdefault(r["symbol"], [])
+                pair = (r["name"], r["algo"])
+                if lst and lst[-1][0] == pair:
+                    lst[-1][2] += 1
+                else:
+                    lst.append([pair, s["scrape_time"], 1])
+        for sym, lst in runs.items():
+            for i, (pair, t, n) in enumerate(lst):
+                nxt = lst[i + 1][1] if i + 1 < len(lst) else None
+                out.add((f, sym, pair[0], pair[1], t, nxt, n))
+    return out
+
+
+def late_arrivals(model):
+    out = {}
+    for f, ss in model.by_feed.items():
+        for i, s in enumerate(ss):
+            n = sum(1 for t in ss[:i] if t["scrape_time"] > s["scrape_time"])
+            if n:
+                out[s["file_name"]] = n
+    return out
+
+
+def feed_gaps(model, max_gap=21600):
+    out = set()
+    for f, ss in model.by_feed.items():
+        ts = sorted(s["epoch"] for s in ss)
+        for a, b in zip(ts, ts[1:]):
+            if b - a > max_gap:
+                out.add((f, epoch_ntz(a), epoch_ntz(b), b - a))
+    return out
+
+
+def pairs(model, column):
+    out = {}
+    for f in model.by_feed:
+        acc = accepted(model, f)
+        for prev, cur in zip(acc, acc[1:]):
+            p = {r["symbol"]: r for r in model.typed(prev)}
+            for r in model.typed(cur):
+                q = p.get(r["symbol"])
+                if q is not None and q[column] is not None and r[column] is not None \
+                        and q[column] != r[column]:
+                    out[(f, r["symbol"], cur["scrape_time"])] = (q[column], r[column])
+    return out
+
+
+def log_compression(model):
+    out = {}
+    for f in model.by_feed:
+        acc = accepted(model, f)
+        if not acc:
+            continue
+        n = new = changed = null = 0
+        prev = {}
+        for s in acc:
+            rows = model.typed(s)
+            for r in rows:
+                n += 1
+                q = prev.get(r["symbol"])
+                cols = [c for _, c, _, _, _ in MEASURES]
+                if q is None:
+                    new += 1
+                elif any(q[c] is None or r[c] is None for c in cols):
+                    null += 1
+                elif any(q[c] != r[c] for c in cols):
+                    changed += 1
+            prev = {r["symbol"]: r for r in rows}
+        out[f] = (n, new + changed + null, new, changed, null)
+    return out
