@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapfold.functions.casts import MEASURES, measure_ok
+from snapfold.functions.casts import MEASURES
 
 # The payload keys a record must carry: the three attributes and five measures.
 ATTRIBUTE_KEYS: tuple[str, ...] = ("symbol", "name", "algo")
@@ -77,74 +77,40 @@ def quote_bare_numbers(payload: Column) -> Column:
     return F.regexp_replace(unmarked, f"[{_MARK_OPEN}{_MARK_CLOSE}]", '"')
 
 
-def parse_records(payload: Column) -> Column:
-    """Decode a payload into ``array<map<string,string>>``; NULL if not strict.
-
-    Keys map to their values as text: strings unescaped, bare literals as
-    written, JSON null as NULL.  A missing key is absent from the map.
-    """
-    has_raw_marks = payload.rlike(f"[{_MARK_OPEN}{_MARK_CLOSE}]")
-    decoded = F.from_json(quote_bare_numbers(payload), RECORD_TYPE, JSON_OPTIONS)
-    framed = F.regexp_replace(payload, r"^[ \t\r\n]+|[ \t\r\n]+$", "").rlike(r"^\[[\s\S]*\]$")
-    no_null_element = ~F.exists(decoded, lambda r: r.isNull())
-    return F.when(framed & ~has_raw_marks & no_null_element, decoded)
-
-
-def _present(rec: Column, key: str) -> Column:
-    return F.map_contains_key(rec, F.lit(key))
-
-
-def _any_record(records: Column, predicate) -> Column:
-    return F.coalesce(F.exists(records, predicate), F.lit(False))
-
+# A measure key whose value is a bare number with a fraction or exponent.  Only
+# then can Spark's own number printing change a measure's text; the match can
+# be a false alarm (inside a string), never a miss.
+_BARE_MEASURE_FLOAT = (r'"(currentBlocks|difficulty|reward|networkhashrate|avgHash)"'
+                       r"\s*:\s*-?[0-9]+[.eE]")
 
-def missing_attribute_key(records: Column) -> Column:
-    """Some record lacks symbol, name or algo."""
-    return _any_record(records, lambda r: ~(_present(r, "symbol") & _present(r, "name")
-                                            & _present(r, "algo")))
 
+def parse_records(payload: Column, literal_text: str = "always") -> Column:
+    """Decode a payload into ``array<map<string,string>>``; NULL if not strict.
 
-def missing_measure_key(records: Column) -> Column:
-    """Some record lacks one of the five measure keys."""
-    def pred(r):
-        cond = F.lit(True)
-        for k in MEASURE_KEYS:
-            cond = cond & _present(r, k)
-        return ~cond
-    return _any_record(records, pred)
-
-
-def null_attribute(records: Column, keys: tuple[str, ...] = ATTRIBUTE_KEYS) -> Column:
-    """Some record has a NULL (or missing) value among ``keys``."""
-    def pred(r):
-        cond = F.lit(False)
-        for k in keys:
-            cond = cond | r[k].isNull()
-        return cond
-    return _any_record(records, pred)
-
+    Keys map to their values as text: strings unescaped, JSON null as NULL,
+    bare numbers as written.  A missing key is absent from the map.
 
-def too_long(records: Column) -> Column:
-    """Some record has an attribute longer than its column allows."""
-    def pred(r):
-        cond = F.lit(False)
-        for k, n in MAX_LENGTH.items():
-            cond = cond | F.coalesce(F.char_length(r[k]) > n, F.lit(False))
-        return cond
-    return _any_record(records, pred)
+    ``literal_text`` chooses when bare numbers are quoted first to keep their
+    literal text: ``"always"``, or ``"measures"`` - only when a measure key
+    holds a bare non-integer, which is all that the typed records and the
+    validation rules depend on.  Integers keep their text either way.
+    """
+    # Raw marker characters are invalid JSON anyway; refusing them keeps the
+    # quoting step from ever turning a bad payload into a good one.
+    has_raw_marks = (F.instr(payload, _MARK_OPEN) > 0) | (F.instr(payload, _MARK_CLOSE) > 0)
+    if literal_text == "always":
+        quote = F.lit(True)
+    else:
+        quote = payload.rlike(_BARE_MEASURE_FLOAT)
+    text = F.when(quote, quote_bare_numbers(payload)).otherwise(payload)
+    decoded = F.from_json(text, RECORD_TYPE, JSON_OPTIONS)
+    body = F.btrim(payload, F.lit(" \t\r\n"))
+    framed = F.startswith(body, F.lit("[")) & F.endswith(body, F.lit("]"))
+    no_null_element = ~F.exists(decoded, lambda r: r.isNull())
+    return F.when(framed & ~(quote & has_raw_marks) & no_null_element, decoded)
 
 
 def repeated_symbol(records: Column) -> Column:
     """Some non-null symbol occurs twice, compared exactly."""
     symbols = F.filter(F.transform(records, lambda r: r["symbol"]), lambda s: s.isNotNull())
     return F.coalesce(F.size(F.array_distinct(symbols)) < F.size(symbols), F.lit(False))
-
-
-def bad_number(records: Column) -> Column:
-    """Some present, non-null measure does not convert exactly."""
-    def pred(r):
-        cond = F.lit(False)
-        for m in MEASURES:
-            cond = cond | ~measure_ok(r[m.key], m)
-        return cond
-    return _any_record(records, pred)

@@ -3,9 +3,12 @@
 Everything downstream reads an :class:`Archive`, built from rows
 ``(path, file_name, landed_at, payload)``:
 
-``checked``
-    one row per delivered snapshot file, with its decoded records and the
-    verdict of the validation rules.  Computed per file, without a shuffle.
+``flat``
+    one row per record of every delivered snapshot file, with typed values
+    and the flags of the validation rules; decoded once, per file, with
+    code-generated expressions, and persisted.
+``verdicts``
+    one row per delivered file: flags combined map-side, then verdict.
 ``manifest``
     one row per snapshot name (its earliest delivery), numbered per feed in
     arrival order (``seq``) and, among accepted snapshots, by ``arank``.
@@ -32,7 +35,7 @@ from pyspark.sql import functions as F
 
 from snapfold.functions import names, payload
 from snapfold.functions.casts import MEASURES, measure_value
-from snapfold.operators.sequence import DEFAULT_BROADCAST_ROWS, join_small, number_within
+from snapfold.operators.sequence import DEFAULT_BROADCAST_ROWS, join_small, number_with_rank
 from snapfold.sources.snapshots import with_snapshot_name
 
 ACCEPTED = "accepted"
@@ -47,50 +50,90 @@ MANIFEST_COLUMNS = ("path", "file_name", "feed", "epoch", "scrape_time", "landed
                     "verdict", "reasons", "n_records", "nohist_valid")
 
 
-def judge(records: F.Column) -> dict[str, F.Column]:
-    """Validation flags, verdict and sorted reason codes of decoded records."""
-    bad_json = records.isNull()
-    miss_attr = payload.missing_attribute_key(records)
-    miss_measure = payload.missing_measure_key(records)
-    null_key = payload.null_attribute(records)
-    null_symbol = payload.null_attribute(records, ("symbol",))
-    too_long = payload.too_long(records)
-    repeated = payload.repeated_symbol(records)
-    bad_number = payload.bad_number(records)
-    flags = {
+FILE_COLUMNS = ("path", "file_name", "feed", "epoch", "scrape_time", "landed_at")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    A landed-files table written as a few large Parquet files scans as a few
+    tasks; decoding is the costly step, so it is spread out first.  Scans
+    that are already wide are left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def decode_files(files: DataFrame, literal_text: str = "measures") -> DataFrame:
+    """Every delivered snapshot file with its decoded records, payload dropped.
+
+    Files whose names are not snapshot names are dropped.  ``records`` is
+    NULL when the payload is not a strict JSON array of objects.
+    """
+    named = with_snapshot_name(files).where(names.is_snapshot_name(F.col("file_name")))
+    decoded = spread(named).withColumn(
+        "records", payload.parse_records(F.col("payload"), literal_text))
+    return decoded.select(*FILE_COLUMNS, "records")
+
+
+def record_flags(rec: F.Column, present: F.Column) -> dict[str, F.Column]:
+    """Typed values and rule flags of one decoded record (plain column expressions)."""
+    def has(key: str) -> F.Column:
+        return F.map_contains_key(rec, F.lit(key))
+
+    cols = {"symbol": rec["symbol"], "name": rec["name"], "algo": rec["algo"]}
+    bad = F.lit(False)
+    for m in MEASURES:
+        raw = rec[m.key]
+        value = measure_value(raw, m)
+        cols[m.column] = value
+        bad = bad | (raw.isNotNull() & value.isNull())
+    attrs_present = has("symbol") & has("name") & has("algo")
+    measures_present = F.lit(True)
+    for m in MEASURES:
+        measures_present = measures_present & has(m.key)
+    too_long = F.lit(False)
+    for k, n in payload.MAX_LENGTH.items():
+        too_long = too_long | F.coalesce(F.char_length(rec[k]) > n, F.lit(False))
+    null_key = rec["symbol"].isNull() | rec["name"].isNull() | rec["algo"].isNull()
+    cols.update({
+        "f_miss_attr": present & ~attrs_present,
+        "f_miss_measure": present & ~measures_present,
+        "f_null_key": present & null_key,
+        "f_null_symbol": present & rec["symbol"].isNull(),
+        "f_too_long": present & too_long,
+        "f_bad_number": present & bad,
+    })
+    return cols
+
+
+def judge(flags: dict[str, F.Column]) -> dict[str, F.Column]:
+    """Verdict, sorted reason codes and history-off validity from per-file flags."""
+    bad_json, repeated = flags["bad_json"], flags["repeated"]
+    miss_attr, miss_measure = flags["f_miss_attr"], flags["f_miss_measure"]
+    codes = {
         "bad_json": bad_json,
-        "bad_number": bad_number,
+        "bad_number": flags["f_bad_number"],
         "missing_key": miss_attr | miss_measure,
-        "null_key": null_key,
+        "null_key": flags["f_null_key"],
         "repeated_symbol": repeated,
-        "too_long": too_long,
+        "too_long": flags["f_too_long"],
     }
-    reasons = F.array_compact(F.array(*[F.when(flags[c], F.lit(c)) for c in REASON_CODES]))
-    hard = bad_json | miss_attr | null_key | too_long | repeated
+    reasons = F.array_compact(F.array(*[F.when(codes[c], F.lit(c)) for c in REASON_CODES]))
+    hard = bad_json | miss_attr | flags["f_null_key"] | flags["f_too_long"] | repeated
     verdict = (F.when(hard, F.lit(REJECTED))
-               .when(bad_number | miss_measure, F.lit(STATUS_REJECTED))
+               .when(flags["f_bad_number"] | miss_measure, F.lit(STATUS_REJECTED))
                .otherwise(F.lit(ACCEPTED)))
     # With history off, NULL names and algos do not reject; NULL symbols still do.
-    nohist_valid = ~(bad_json | miss_attr | null_symbol | too_long | repeated)
+    nohist_valid = ~(bad_json | miss_attr | flags["f_null_symbol"] | flags["f_too_long"]
+                     | repeated)
     return {"verdict": verdict, "reasons": reasons, "nohist_valid": nohist_valid}
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Decode and judge every delivered snapshot file, one row per file.
-
-    Files whose names are not snapshot names are dropped.  The result keeps
-    the decoded ``records`` array and drops the payload text.
-    """
-    named = with_snapshot_name(files).where(names.is_snapshot_name(F.col("file_name")))
-    decoded = named.withColumn("records", payload.parse_records(F.col("payload")))
-    j = judge(F.col("records"))
-    return decoded.select(
-        "path", "file_name", "feed", "epoch", "scrape_time", "landed_at",
-        j["verdict"].alias("verdict"), j["reasons"].alias("reasons"),
-        F.size("records").cast("int").alias("n_records"),
-        j["nohist_valid"].alias("nohist_valid"),
-        "records",
-    )
+FLAG_COLUMNS = ("f_miss_attr", "f_miss_measure", "f_null_key", "f_null_symbol", "f_too_long",
+                "f_bad_number")
 
 
 def first_deliveries(meta: DataFrame) -> DataFrame:
@@ -128,29 +171,46 @@ class Archive:
 
     # -- per file ---------------------------------------------------------
     @cached_property
-    def checked(self) -> DataFrame:
-        """Every delivered snapshot file with decoded records and verdict."""
-        return check_files(self.files)
+    def decoded(self) -> DataFrame:
+        """Every delivered snapshot file with its decoded records."""
+        return decode_files(self.files, "measures")
 
     @cached_property
     def flat(self) -> DataFrame:
-        """Per-file verdicts and typed records from a single decoding pass.
+        """Typed records and rule flags from a single decoding pass.
 
         One row per record, plus one row with NULL ``pos`` for files without
         records (``[]`` or bad JSON), so no snapshot is lost.  Persisted: the
-        manifest and the records both read it.
+        verdicts and the records both read it.
         """
-        c = self.checked
-        exploded = c.select(*MANIFEST_COLUMNS, F.posexplode_outer("records").alias("pos", "rec"))
+        d = self.decoded
+        exploded = d.select(
+            *FILE_COLUMNS, F.col("records").isNull().alias("bad_json"),
+            F.size("records").cast("int").alias("n_records"),
+            payload.repeated_symbol(F.col("records")).alias("repeated"),
+            F.posexplode_outer("records").alias("pos", "rec"))
+        flags = record_flags(F.col("rec"), F.col("pos").isNotNull())
         typed = exploded.select(
-            *MANIFEST_COLUMNS, "pos",
-            F.col("rec")["symbol"].alias("symbol"),
-            F.col("rec")["name"].alias("name"),
-            F.col("rec")["algo"].alias("algo"),
-            *[measure_value(F.col("rec")[m.key], m).alias(m.column) for m in MEASURES],
-        )
+            *FILE_COLUMNS, "bad_json", "n_records", "repeated", "pos",
+            *[c.alias(k) for k, c in flags.items()])
         return typed.persist(self.storage_level)
 
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """One row per delivered file: verdict, reasons and record count.
+
+        Record flags are combined per file with a partial aggregate, so about
+        one row per file crosses the shuffle.
+        """
+        per_file = self.flat.groupBy(*FILE_COLUMNS, "bad_json", "n_records", "repeated").agg(
+            *[F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in FLAG_COLUMNS])
+        flags = {c: F.col(c) for c in ("bad_json", "repeated", *FLAG_COLUMNS)}
+        j = judge(flags)
+        return per_file.select(
+            *FILE_COLUMNS, j["verdict"].alias("verdict"), j["reasons"].alias("reasons"),
+            F.when(~F.col("bad_json"), F.col("n_records")).alias("n_records"),
+            j["nohist_valid"].alias("nohist_valid"))
+
     # -- per snapshot -----------------------------------------------------
     @cached_property
     def manifest(self) -> DataFrame:
@@ -161,20 +221,13 @@ class Archive:
         seq, arank (rank among the feed's accepted snapshots), last_arank
         (the feed's highest arank) and is_last_accepted.
         """
-        meta = self.flat.where(F.col("pos").isNull() | (F.col("pos") == 0)).select(*MANIFEST_COLUMNS)
-        winners = first_deliveries(meta)
+        winners = first_deliveries(self.verdicts)
         bucket_micros = self.landed_bucket_seconds * 1_000_000
-        seq_bucket = F.floor(F.unix_micros("landed_at") / F.lit(bucket_micros))
-        numbered = number_within(winners, ["feed"], ["landed_at", "file_name"], seq_bucket, "seq")
-        acc = numbered.where(F.col("verdict") == ACCEPTED)
-        ranked_acc = number_within(acc, ["feed"], ["seq"],
-                                   F.floor(F.col("seq") / F.lit(self.seq_bucket)), "arank")
-        others = numbered.where(F.col("verdict") != ACCEPTED).withColumn(
-            "arank", F.lit(None).cast("int"))
-        ranked = ranked_acc.unionByName(others)
-        per_feed = ranked.groupBy("feed").agg(F.max("arank").alias("last_arank"))
-        out = ranked.join(per_feed, "feed", "left").withColumn(
-            "is_last_accepted", F.coalesce(F.col("arank") == F.col("last_arank"), F.lit(False)))
+        bucket = F.floor(F.unix_micros("landed_at") / F.lit(bucket_micros))
+        out = number_with_rank(winners, ["feed"], ["landed_at", "file_name"], bucket,
+                               F.col("verdict") == ACCEPTED, "seq", "arank", "last_arank")
+        out = out.withColumn("is_last_accepted",
+                             F.coalesce(F.col("arank") == F.col("last_arank"), F.lit(False)))
         return out.persist(self.storage_level)
 
     def manifest_view(self) -> DataFrame:
@@ -213,7 +266,7 @@ class Archive:
         Decodes payloads again (maps are too wide to keep) and joins the
         manifest by path, so repeated deliveries drop out.
         """
-        maps = self.checked.where(F.col("records").isNotNull()).select(
+        maps = decode_files(self.files, "always").where(F.col("records").isNotNull()).select(
             "path", F.posexplode("records").alias("pos", "record"))
         snap = self.manifest.select("path", "feed", "file_name", "scrape_time", "verdict")
         return join_small(maps, snap, "path", "inner", self.broadcast_rows).drop("path")

@@ -56,6 +56,39 @@ def number_within(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequ
             .drop("_bucket", "_offset", "_rn"))
 
 
+def number_with_rank(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str],
+                     bucket: Column, flag: Column, seq_col: str, rank_col: str,
+                     total_col: str) -> DataFrame:
+    """Number rows 1..n (``seq_col``) and flagged rows 1..m (``rank_col``) in one pass.
+
+    Like :func:`number_within`, with a running count of ``flag`` alongside:
+    flagged rows get their rank among flagged rows, others NULL, and every row
+    gets ``total_col``, the partition's number of flagged rows (NULL if none).
+    """
+    part = list(partition_cols)
+    b = df.withColumn("_bucket", bucket).withColumn("_f", F.when(flag, 1).otherwise(0))
+    counts = b.groupBy(*part, "_bucket").agg(F.count(F.lit(1)).alias("_n"),
+                                              F.sum("_f").alias("_nf"))
+    before = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*part)
+    offsets = counts.select(
+        *part, "_bucket",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        F.coalesce(F.sum("_nf").over(before), F.lit(0)).alias("_offf"),
+        F.sum("_nf").over(whole).alias("_total"))
+    inner = Window.partitionBy(*part, "_bucket").orderBy(*order_cols)
+    running = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = (b.withColumn("_rn", F.row_number().over(inner))
+                .withColumn("_rf", F.sum("_f").over(running)))
+    out = numbered.join(offsets, [*part, "_bucket"], "inner")
+    return (out.withColumn(seq_col, (F.col("_off") + F.col("_rn")).cast("int"))
+            .withColumn(rank_col, F.when(F.col("_f") == 1,
+                                         (F.col("_offf") + F.col("_rf")).cast("int")))
+            .withColumn(total_col, F.when(F.col("_total") > 0, F.col("_total").cast("int")))
+            .drop("_bucket", "_f", "_off", "_offf", "_total", "_rn", "_rf"))
+
+
 def previous_within(df: DataFrame, keys: Sequence[str], order_col: str, bucket_size: int,
                     value_cols: Sequence[str], out_col: str) -> DataFrame:
     """Attach the previous row's values within ``keys`` by ``order_col``.
