@@ -148,10 +148,16 @@ def replay_currency_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- reads over the replayed tables ---------------------------------------------
 def lookup_by_key(spark: SparkSession, tables_dir: str, feed: str = "api",
-                  symbol: str = "BTC") -> DataFrame:
-    """Current name and algo of one coin of one feed, matched exactly."""
+                  symbol: str | None = None) -> DataFrame:
+    """Current name and algo of one coin of one feed, matched exactly.
+
+    Without a symbol, the feed's first symbol in binary order is looked up.
+    """
     cur = replay.replay_currency(archive_of(spark, tables_dir))
-    return cur.where((F.col("feed") == feed) & (F.col("symbol") == symbol)).select(
+    if symbol is None:
+        row = cur.where(F.col("feed") == feed).agg(F.min("symbol").alias("s")).first()
+        symbol = row.s if row is not None else None
+    return cur.where((F.col("feed") == feed) & (F.col("symbol") == F.lit(symbol))).select(
         "feed", "symbol", "name", "algo")
 
 

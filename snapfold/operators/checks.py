@@ -90,3 +90,25 @@ def check_state_consistency(network_status: DataFrame, latest: DataFrame) -> Dat
     return joined.select("feed", "symbol", F.col("l_time").alias("scrape_time"),
                          issue.alias("issue")).where(F.col("issue").isNotNull())
 
+
+
+# Reference SQL (DuckDB dialect) over views network_status and
+# network_status_latest: what check_state_consistency returns.
+STATE_CONSISTENCY_SQL = r"""
+WITH cand AS (
+    SELECT l.feed, l.symbol, l.scrape_time AS l_time, n.scrape_time AS n_time,
+           l.current_blocks AS lb, l.difficulty AS ld, l.reward AS lr, l.hash_rate AS lh,
+           l.avg_hash_rate AS la, n.current_blocks AS nb, n.difficulty AS nd, n.reward AS nr,
+           n.hash_rate AS nh, n.avg_hash_rate AS na,
+           ROW_NUMBER() OVER (PARTITION BY l.feed, l.symbol
+                              ORDER BY n.scrape_time DESC NULLS LAST) AS rn
+    FROM network_status_latest l
+    LEFT JOIN network_status n
+      ON n.feed = l.feed AND n.symbol = l.symbol AND n.scrape_time <= l.scrape_time)
+SELECT feed, symbol, l_time AS scrape_time,
+       CASE WHEN n_time IS NULL THEN 'no_log_row' ELSE 'values_differ' END AS issue
+FROM cand
+WHERE rn = 1
+  AND (n_time IS NULL OR lb IS DISTINCT FROM nb OR ld IS DISTINCT FROM nd
+       OR lr IS DISTINCT FROM nr OR lh IS DISTINCT FROM nh OR la IS DISTINCT FROM na)
+"""

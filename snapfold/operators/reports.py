@@ -256,3 +256,49 @@ def enrich_status_log(log: DataFrame, currency: DataFrame, broadcast_rows: int)
     j = join_small(log, dim, KEY, "left", broadcast_rows)
     return j.select("feed", "scrape_time", "symbol", "name", "algo", *MEASURE_COLUMNS)
 
+
+
+# Reference SQL (DuckDB dialect) over a view named snapshot_files: what
+# duplicate_deliveries, late_arrivals and feed_gaps (max_gap 21600) return.
+DUPLICATE_DELIVERIES_SQL = r"""
+SELECT file_name, COUNT(*) AS copies, MIN(landed_at) AS first_landed,
+       MAX(landed_at) AS last_landed,
+       (COUNT(DISTINCT payload) <= 1
+        AND (COUNT(payload) = 0 OR COUNT(payload) = COUNT(*))) AS same_payload
+FROM snapshot_files
+GROUP BY file_name
+HAVING COUNT(*) > 1
+"""
+
+LATE_ARRIVALS_SQL = r"""
+WITH s AS (
+    SELECT file_name, landed_at,
+           regexp_extract(file_name, '^(.+)_([0-9]+)\.json$', 1) AS feed,
+           CAST(regexp_extract(file_name, '^(.+)_([0-9]+)\.json$', 2) AS BIGINT) AS epoch,
+           ROW_NUMBER() OVER (PARTITION BY file_name ORDER BY landed_at, path) AS delivery
+    FROM snapshot_files
+    WHERE regexp_matches(file_name, '^(.+)_([0-9]+)\.json$')),
+m AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY feed ORDER BY landed_at, file_name) AS seq
+    FROM s WHERE delivery = 1)
+SELECT a.feed, a.file_name, make_timestamp(a.epoch * 1000000) AS scrape_time, a.landed_at,
+       CAST(floor((epoch_us(a.landed_at) - a.epoch * 1000000) / 1000000.0) AS BIGINT)
+           AS lag_seconds,
+       COUNT(*) AS newer_before
+FROM m a JOIN m b ON a.feed = b.feed AND b.seq < a.seq AND b.epoch > a.epoch
+GROUP BY a.feed, a.file_name, a.epoch, a.landed_at
+"""
+
+FEED_GAPS_SQL = r"""
+WITH s AS (
+    SELECT DISTINCT file_name,
+           regexp_extract(file_name, '^(.+)_([0-9]+)\.json$', 1) AS feed,
+           CAST(regexp_extract(file_name, '^(.+)_([0-9]+)\.json$', 2) AS BIGINT) AS epoch
+    FROM snapshot_files
+    WHERE regexp_matches(file_name, '^(.+)_([0-9]+)\.json$')),
+g AS (SELECT feed, epoch, LAG(epoch) OVER (PARTITION BY feed ORDER BY epoch) AS prev FROM s)
+SELECT feed, make_timestamp(prev * 1000000) AS gap_start,
+       make_timestamp(epoch * 1000000) AS gap_end, epoch - prev AS gap_seconds
+FROM g
+WHERE epoch - prev > 21600
+"""

@@ -69,3 +69,31 @@ def scan_snapshots(files: DataFrame) -> DataFrame:
         "path", "file_name", "feed", "scrape_time", "landed_at",
         F.octet_length("payload").cast("bigint").alias("n_bytes"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named snapshot_files: what
+# scan_snapshots and epoch_file_name return.
+SCAN_SNAPSHOTS_SQL = r"""
+SELECT path, file_name,
+       regexp_extract(file_name, '^(.+)_([0-9]+)\.json$', 1) AS feed,
+       make_timestamp(CAST(regexp_extract(file_name, '^(.+)_([0-9]+)\.json$', 2) AS BIGINT)
+                      * 1000000) AS scrape_time,
+       landed_at,
+       CAST(strlen(payload) AS BIGINT) AS n_bytes
+FROM snapshot_files
+WHERE regexp_matches(file_name, '^(.+)_([0-9]+)\.json$')
+"""
+
+EPOCH_FILE_NAME_SQL = r"""
+SELECT path, file_name,
+       CASE WHEN regexp_matches(file_name, '^(.+)_([0-9]+)\.json$')
+            THEN regexp_extract(file_name, '^(.+)_([0-9]+)\.json$', 1) END AS feed,
+       CASE WHEN regexp_matches(file_name, '^(.+)_([0-9]+)\.json$')
+            THEN make_timestamp(CAST(regexp_extract(file_name, '^(.+)_([0-9]+)\.json$', 2)
+                                     AS BIGINT) * 1000000) END AS scrape_time,
+       CASE WHEN regexp_matches(file_name, '^(.+)_([0-9]+)\.json$')
+            THEN regexp_extract(file_name, '^(.+)_([0-9]+)\.json$', 1) || '_'
+                 || CAST(CAST(regexp_extract(file_name, '^(.+)_([0-9]+)\.json$', 2) AS HUGEINT)
+                         AS VARCHAR) || '.json' END AS formatted
+FROM snapshot_files
+"""
