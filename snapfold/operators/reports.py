@@ -195,12 +195,22 @@ def approx_distinct_coins_daily(archive: Archive, rsd: float = 0.01) -> DataFram
 
 
 def approx_difficulty_quantiles(archive: Archive, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of difficulty per algorithm."""
-    acc = archive.accepted_records().where(F.col("difficulty").isNotNull())
-    q = F.percentile_approx("difficulty", [0.5, 0.9], accuracy)
-    return acc.groupBy("algo").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "algo", "n", F.col("q")[0].cast("decimal(38,18)").alias("p50"),
-        F.col("q")[1].cast("decimal(38,18)").alias("p90"))
+    """Approximate median and 90th percentile of difficulty per algorithm.
+
+    The quantile sketch (``percentile_approx``, merged map-side) runs over the
+    values' double images and returns one of them; each is mapped back to the
+    smallest exact difficulty with that image, so the answer is a value that
+    occurs in the group.  Only the one-row-per-algo answers are broadcast.
+    """
+    acc = archive.accepted_records().where(F.col("difficulty").isNotNull()).select(
+        "algo", "difficulty", F.col("difficulty").cast("double").alias("d"))
+    sketch = acc.groupBy("algo").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("d", [0.5, 0.9], accuracy).alias("q"))
+    j = join_small(acc, sketch, "algo", "inner", archive.broadcast_rows)
+    return j.groupBy("algo", "n").agg(
+        F.min(F.when(F.col("d") == F.col("q")[0], F.col("difficulty"))).alias("p50"),
+        F.min(F.when(F.col("d") == F.col("q")[1], F.col("difficulty"))).alias("p90"))
 
 
 # -- over the change log ----------------------------------------------------
