@@ -84,7 +84,8 @@ _BARE_MEASURE_FLOAT = (r'"(currentBlocks|difficulty|reward|networkhashrate|avgHa
                        r"\s*:\s*-?[0-9]+[.eE]")
 
 
-def parse_records(payload: Column, literal_text: str = "always") -> Column:
+def parse_records(payload: Column, literal_text: str = "always",
+                  check_elements: bool = True) -> Column:
     """Decode a payload into ``array<map<string,string>>``; NULL if not strict.
 
     Keys map to their values as text: strings unescaped, JSON null as NULL,
@@ -94,6 +95,9 @@ def parse_records(payload: Column, literal_text: str = "always") -> Column:
     literal text: ``"always"``, or ``"measures"`` - only when a measure key
     holds a bare non-integer, which is all that the typed records and the
     validation rules depend on.  Integers keep their text either way.
+
+    With ``check_elements`` off, a null array element is left in place for the
+    caller to flag after exploding, which avoids a per-array lambda.
     """
     # Raw marker characters are invalid JSON anyway; refusing them keeps the
     # quoting step from ever turning a bad payload into a good one.
@@ -106,7 +110,10 @@ def parse_records(payload: Column, literal_text: str = "always") -> Column:
     decoded = F.from_json(text, RECORD_TYPE, JSON_OPTIONS)
     body = F.btrim(payload, F.lit(" \t\r\n"))
     framed = F.startswith(body, F.lit("[")) & F.endswith(body, F.lit("]"))
-    no_null_element = ~F.exists(decoded, lambda r: r.isNull())
+    if check_elements:
+        no_null_element = ~F.exists(decoded, lambda r: r.isNull())
+    else:
+        no_null_element = F.lit(True)
     return F.when(framed & ~(quote & has_raw_marks) & no_null_element, decoded)
 
 

@@ -66,15 +66,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def decode_files(files: DataFrame, literal_text: str = "measures") -> DataFrame:
+def decode_files(files: DataFrame, literal_text: str = "measures",
+                 check_elements: bool = True) -> DataFrame:
     """Every delivered snapshot file with its decoded records, payload dropped.
 
     Files whose names are not snapshot names are dropped.  ``records`` is
-    NULL when the payload is not a strict JSON array of objects.
+    NULL when the payload is not a strict JSON array of objects (with
+    ``check_elements`` off, null elements are left for the caller to flag).
     """
     named = with_snapshot_name(files).where(names.is_snapshot_name(F.col("file_name")))
     decoded = spread(named).withColumn(
-        "records", payload.parse_records(F.col("payload"), literal_text))
+        "records", payload.parse_records(F.col("payload"), literal_text, check_elements))
     return decoded.select(*FILE_COLUMNS, "records")
 
 
@@ -105,13 +107,21 @@ def record_flags(rec: F.Column, present: F.Column) -> dict[str, F.Column]:
         "f_null_symbol": present & rec["symbol"].isNull(),
         "f_too_long": present & too_long,
         "f_bad_number": present & bad,
+        "f_null_element": present & rec.isNull(),
     })
     return cols
 
 
 def judge(flags: dict[str, F.Column]) -> dict[str, F.Column]:
-    """Verdict, sorted reason codes and history-off validity from per-file flags."""
-    bad_json, repeated = flags["bad_json"], flags["repeated"]
+    """Verdict, sorted reason codes and history-off validity from per-file flags.
+
+    A null array element makes the whole payload bad JSON, whatever else the
+    other records hold.
+    """
+    bad_json = flags["bad_json"] | flags["f_null_element"]
+    clean = ~bad_json
+    repeated = flags["repeated"] & clean
+    flags = {k: (v & clean if k.startswith("f_") else v) for k, v in flags.items()}
     miss_attr, miss_measure = flags["f_miss_attr"], flags["f_miss_measure"]
     codes = {
         "bad_json": bad_json,
@@ -133,7 +143,7 @@ def judge(flags: dict[str, F.Column]) -> dict[str, F.Column]:
 
 
 FLAG_COLUMNS = ("f_miss_attr", "f_miss_measure", "f_null_key", "f_null_symbol", "f_too_long",
-                "f_bad_number")
+                "f_bad_number", "f_null_element")
 
 
 def first_deliveries(meta: DataFrame) -> DataFrame:
@@ -173,7 +183,7 @@ class Archive:
     @cached_property
     def decoded(self) -> DataFrame:
         """Every delivered snapshot file with its decoded records."""
-        return decode_files(self.files, "measures")
+        return decode_files(self.files, "measures", check_elements=False)
 
     @cached_property
     def flat(self) -> DataFrame:
@@ -187,11 +197,10 @@ class Archive:
         exploded = d.select(
             *FILE_COLUMNS, F.col("records").isNull().alias("bad_json"),
             F.size("records").cast("int").alias("n_records"),
-            payload.repeated_symbol(F.col("records")).alias("repeated"),
             F.posexplode_outer("records").alias("pos", "rec"))
         flags = record_flags(F.col("rec"), F.col("pos").isNotNull())
         typed = exploded.select(
-            *FILE_COLUMNS, "bad_json", "n_records", "repeated", "pos",
+            *FILE_COLUMNS, "bad_json", "n_records", "pos",
             *[c.alias(k) for k, c in flags.items()])
         return typed.persist(self.storage_level)
 
@@ -200,15 +209,18 @@ class Archive:
         """One row per delivered file: verdict, reasons and record count.
 
         Record flags are combined per file with a partial aggregate, so about
-        one row per file crosses the shuffle.
+        one row per file crosses the shuffle.  A repeated symbol shows as fewer
+        distinct symbols than non-null ones (the set holds one file's symbols).
         """
-        per_file = self.flat.groupBy(*FILE_COLUMNS, "bad_json", "n_records", "repeated").agg(
-            *[F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in FLAG_COLUMNS])
+        per_file = self.flat.groupBy(*FILE_COLUMNS, "bad_json", "n_records").agg(
+            *[F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in FLAG_COLUMNS],
+            (F.count("symbol") > F.size(F.collect_set("symbol"))).alias("repeated"))
         flags = {c: F.col(c) for c in ("bad_json", "repeated", *FLAG_COLUMNS)}
         j = judge(flags)
         return per_file.select(
             *FILE_COLUMNS, j["verdict"].alias("verdict"), j["reasons"].alias("reasons"),
-            F.when(~F.col("bad_json"), F.col("n_records")).alias("n_records"),
+            F.when(~F.col("bad_json") & ~F.col("f_null_element"), F.col("n_records"))
+            .alias("n_records"),
             j["nohist_valid"].alias("nohist_valid"))
 
     # -- per snapshot -----------------------------------------------------
@@ -246,9 +258,9 @@ class Archive:
         """
         recs = self.flat.where(F.col("pos").isNotNull()).select(
             "path", "pos", "symbol", "name", "algo", *[m.column for m in MEASURES])
-        snap = self.manifest.select("path", "feed", "file_name", "epoch", "scrape_time", "seq",
-                                    "arank", "last_arank", "verdict", "nohist_valid",
-                                    "is_last_accepted")
+        snap = self.manifest.where(F.col("n_records").isNotNull()).select(
+            "path", "feed", "file_name", "epoch", "scrape_time", "seq", "arank", "last_arank",
+            "verdict", "nohist_valid", "is_last_accepted")
         return join_small(recs, snap, "path", "inner", self.broadcast_rows).drop("path")
 
     def accepted_records(self) -> DataFrame:

@@ -137,10 +137,11 @@ def test_rejections(spark):
              snap(3, [rec("X", blocks="1.5")]),
              snap(4, [rec("ABCDEFGHIJK")]),
              ("f_%d.json" % (T0 + 5 * 3600), '[{"symbol": "X"'),
-             snap(6, [rec("Y", blocks="abc")])]
+             snap(6, [rec("Y", blocks="abc")]),
+             snap(7, [rec("Z"), None])]
     a = archive(spark, snaps)
     got = {r.file_name: (r.verdict, list(r.reasons)) for r in a.manifest.collect()}
-    v = [got[f"f_{T0 + 3600 * i}.json"] for i in range(7)]
+    v = [got[f"f_{T0 + 3600 * i}.json"] for i in range(8)]
     assert v[0] == ("rejected", ["repeated_symbol"])
     assert v[1] == ("rejected", ["null_key"])
     assert v[2] == ("status_rejected", ["missing_key"])
@@ -148,6 +149,7 @@ def test_rejections(spark):
     assert v[4] == ("rejected", ["too_long"])
     assert v[5] == ("rejected", ["bad_json"])
     assert v[6] == ("status_rejected", ["bad_number"])
+    assert v[7] == ("rejected", ["bad_json"])
     # Status-rejected snapshots still load currencies; rejected ones nothing.
     assert {r.symbol for r in replay.replay_currency(a).collect()} == {"X", "Y"}
     assert replay.replay_status_log(a).count() == 0
