@@ -52,9 +52,10 @@ def late_arrivals(archive: Archive, bucket_seconds: int = 3600) -> DataFrame:
 
     A snapshot is late when the newest capture time among the feed's earlier
     arrivals exceeds its own; that running maximum is found per bucket of
-    arrival order.  Only late snapshots are then compared, in a range join on
-    capture-time buckets between their own time and that maximum, to count the
-    newer earlier arrivals exactly.
+    arrival order.  Only late snapshots are then compared, with the capture-time
+    buckets between their own time and that maximum: each bucket is one row
+    listing its snapshots' times and arrival numbers, and the newer earlier
+    arrivals are counted in it exactly.
     """
     m = archive.manifest.select("feed", "file_name", "seq", "epoch", "scrape_time", "landed_at")
     b = F.floor(F.col("seq") / archive.seq_bucket)
@@ -70,13 +71,17 @@ def late_arrivals(archive: Archive, bucket_seconds: int = 3600) -> DataFrame:
     late = running.where(F.col("_newest_before") > F.col("epoch"))
     first_b = F.floor((F.col("epoch") + 1) / bucket_seconds)
     last_b = F.floor(F.col("_newest_before") / bucket_seconds)
-    probes = late.select("feed", "file_name", "seq", "epoch", "scrape_time", "landed_at",
+    probes = late.select("feed", "file_name", "seq", "epoch",
                          F.explode(F.sequence(first_b, last_b)).alias("_tb"))
-    others = m.select("feed", F.col("seq").alias("o_seq"), F.col("epoch").alias("o_epoch"),
-                      F.floor(F.col("epoch") / bucket_seconds).alias("_tb"))
-    hits = probes.join(others, ["feed", "_tb"], "inner").where(
-        (F.col("o_seq") < F.col("seq")) & (F.col("o_epoch") > F.col("epoch")))
-    counts = hits.groupBy("feed", "file_name").agg(F.count(F.lit(1)).alias("newer_before"))
+    # One row per (feed, capture hour) holding its snapshots' (epoch, seq),
+    # so a late snapshot meets one row per hour it spans, not every snapshot.
+    hours = m.groupBy("feed", F.floor(F.col("epoch") / bucket_seconds).alias("_tb")).agg(
+        F.collect_list(F.struct("epoch", "seq")).alias("_snaps"))
+    hits = probes.join(hours, ["feed", "_tb"], "inner").select(
+        "feed", "file_name",
+        F.size(F.filter("_snaps", lambda o: (o["seq"] < F.col("seq"))
+                        & (o["epoch"] > F.col("epoch")))).alias("_n"))
+    counts = hits.groupBy("feed", "file_name").agg(F.sum("_n").cast("bigint").alias("newer_before"))
     lag = F.floor((F.unix_micros("landed_at") - F.col("epoch") * 1_000_000) / 1_000_000)
     return late.join(counts, ["feed", "file_name"], "inner").select(
         "feed", "file_name", "scrape_time", "landed_at", lag.cast("bigint").alias("lag_seconds"),
