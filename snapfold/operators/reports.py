@@ -244,7 +244,8 @@ def latest_for_key(log: DataFrame) -> DataFrame:
 
 def status_as_of(log: DataFrame, as_of: datetime) -> DataFrame:
     """Last logged reading of every coin at or before ``as_of`` (a UTC wall-clock time)."""
-    t = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
+    # From text, so neither the host's nor the session's time zone shifts it.
+    t = F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
     before = log.where(F.col("scrape_time") <= t)
     cols = ["feed", "scrape_time", "symbol", *MEASURE_COLUMNS]
     row = F.struct("scrape_time", *MEASURE_COLUMNS)
