@@ -441,17 +441,30 @@ def load_network_status(spark: SparkSession, tables_dir: str, file_name: str | N
 
 def ingest_snapshot(spark: SparkSession, tables_dir: str, file_name: str | None = None,
                     load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Archive one snapshot, then load its currencies and readings; the appended log rows."""
+    """Archive one snapshot, then load its currencies and readings; the appended log rows.
+
+    The currency tables are written first.  If an appended reading's key is
+    already in the log, the status load fails and the log and the latest
+    table are left as they were; the refused rows go to ``status_failures``.
+    """
     a = archive_of(spark, tables_dir)
     file_name = file_name or default_snapshot(a)
     root = new_run_dir(spark, "ingest")
     one = a.manifest.where(F.col("file_name") == file_name).select("path")
     sinks.write_archive(archived_payloads(a, one), f"{root}/archive")
-    out = loads.ingest_snapshot(a, _state(spark, tables_dir), file_name, load_time)
-    sinks.write_load(spark, root, 1, {"currency_historical": out["appended_versions"],
-                                      "network_status": out["appended_status"],
-                                      "currency": out["currency"],
-                                      "network_status_latest": out["network_status_latest"]})
+    state = _state(spark, tables_dir)
+    out = loads.ingest_snapshot(a, state, file_name, load_time)
+    sinks.write_tables(root, 1, {"currency_historical": out["appended_versions"],
+                                 "currency": out["currency"]})
+    collisions = loads.status_key_collisions(out["appended_status"], state.network_status)
+    if collisions.limit(1).count() == 0:
+        sinks.write_tables(root, 1, {"network_status": out["appended_status"],
+                                     "network_status_latest": out["network_status_latest"]})
+    else:
+        collisions.write.mode("overwrite").parquet(f"{root}/status_failures")
+        schemas.empty_table(spark, "network_status").write.mode("overwrite").parquet(
+            sinks.load_dir(root, "network_status", 1))
+    sinks.mark_committed(spark, root, 1)
     return spark.read.parquet(sinks.load_dir(root, "network_status", 1))
 
 
@@ -536,13 +549,18 @@ def reload_last_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns the rows that reload would append: exactly those with a NULL
     measure.  Their keys are already in the log, so the status load is
-    refused and nothing is written.
+    refused and no status table is written.
     """
     a = archive_of(spark, tables_dir)
     last = a.accepted_records().where(F.col("is_last_accepted"))
     staged = last.select("feed", "scrape_time", "symbol", *MEASURE_COLUMNS,
                          names.epoch_to_instant(F.col("epoch")).alias("db_update_time"))
     appended = changes.anti_join_changed_status(staged, replay.replay_status_latest(a))
+    log = replay.replay_status_log(a)
+    if loads.status_key_collisions(appended, log).limit(1).count() == 0:
+        root = new_run_dir(spark, "reload")
+        sinks.write_load(spark, root, 1, {"network_status": appended,
+                                          "network_status_latest": staged})
     return appended.select("feed", "scrape_time", "symbol")
 
 

@@ -67,14 +67,15 @@ def _feed(df: DataFrame, feed: str) -> DataFrame:
 
 
 def load_currencies(archive: Archive, state: State, file_name: str, load_time: datetime,
-                    with_history: bool = True) -> tuple[DataFrame, DataFrame]:
+                    with_history: bool = True,
+                    info: SnapshotInfo | None = None) -> tuple[DataFrame, DataFrame]:
     """Upsert one snapshot's currencies; returns (feed's new dimension, appended versions).
 
     A rejected snapshot leaves the dimension as it was and appends nothing.
     With history off, NULL names or algos do not reject the snapshot and
     no versions are appended.
     """
-    info = snapshot_info(archive, file_name)
+    info = info or snapshot_info(archive, file_name)
     spark = archive.spark
     no_versions = spark.createDataFrame([], ", ".join(
         f"{c} {t}" for c, t in (("feed", "string"), ("symbol", "string"), ("name", "string"),
@@ -95,13 +96,14 @@ def load_currencies(archive: Archive, state: State, file_name: str, load_time: d
 
 
 def load_network_status(archive: Archive, state: State, file_name: str,
-                        load_time: datetime) -> tuple[DataFrame, DataFrame]:
+                        load_time: datetime,
+                        info: SnapshotInfo | None = None) -> tuple[DataFrame, DataFrame]:
     """Append changed readings, then replace latest; returns (appended rows, feed's new latest).
 
     Only an accepted snapshot loads; times are never compared, so an older
     snapshot still replaces a newer latest.
     """
-    info = snapshot_info(archive, file_name)
+    info = info or snapshot_info(archive, file_name)
     if info is None:
         raise ValueError(f"no snapshot named {file_name!r}")
     old_latest = _feed(state.network_status_latest, info.feed).select(*STATUS_NAMES)
@@ -112,6 +114,16 @@ def load_network_status(archive: Archive, state: State, file_name: str,
     return appended, staged
 
 
+def status_key_collisions(appended: DataFrame, log: DataFrame) -> DataFrame:
+    """Rows to append whose (feed, scrape_time, symbol) is already in the log.
+
+    Any such row makes the status load fail as a whole: the log keeps one row
+    per key, so the load must write neither the log nor the latest table.
+    """
+    keys = ["feed", "scrape_time", "symbol"]
+    return appended.join(log.select(*keys), keys, "left_semi")
+
+
 def ingest_snapshot(archive: Archive, state: State, file_name: str, load_time: datetime,
                     with_history: bool = True) -> dict[str, DataFrame]:
     """Archive-then-load of one snapshot: its new tables and the rows it appends.
@@ -122,8 +134,8 @@ def ingest_snapshot(archive: Archive, state: State, file_name: str, load_time: d
     info = snapshot_info(archive, file_name)
     if info is None:
         raise ValueError(f"no snapshot named {file_name!r}")
-    dim, versions = load_currencies(archive, state, file_name, load_time, with_history)
-    appended, latest = load_network_status(archive, state, file_name, load_time)
+    dim, versions = load_currencies(archive, state, file_name, load_time, with_history, info)
+    appended, latest = load_network_status(archive, state, file_name, load_time, info)
     others = F.col("feed") != info.feed
     return {
         "appended_status": appended,

@@ -200,6 +200,9 @@ def test_single_loads(spark):
     state2 = State(out["currency"], out["currency_historical"], out["network_status"],
                    out["network_status_latest"])
     again = loads.ingest_snapshot(a, state2, f, t)
-    # Reloading the same snapshot adds only the reading with a NULL measure.
+    # Reloading the same snapshot adds only the reading with a NULL measure,
+    # whose key is already in the log, so the status load must be refused.
     assert [r.symbol for r in again["appended_status"].collect()] == ["Y"]
     assert again["appended_versions"].count() == 0
+    clash = loads.status_key_collisions(again["appended_status"], state2.network_status)
+    assert [r.symbol for r in clash.collect()] == ["Y"]
