@@ -217,3 +217,18 @@ def test_enrich(spark, folder):
                                          a.broadcast_rows)
     assert enriched.count() == replay.replay_status_log(a).count()
     assert enriched.where("name IS NULL").count() == 0
+
+
+def test_rerun_of_a_stopped_load_adds_nothing_twice(spark, folder):
+    from snapfold.plans import sinks
+    root = tempfile.mkdtemp(prefix="retry-test-")
+    log = jobs.state_table(spark, folder, "network_status")
+    extra = log.orderBy("feed", "scrape_time", "symbol").limit(5)
+    sinks.write_load(spark, root, 1, {"network_status": log})
+    # Load 2 stops after writing its rows but before committing: not visible.
+    sinks.write_tables(root, 2, {"network_status": extra})
+    assert sinks.read_table(spark, root, "network_status").count() == log.count()
+    # Rerunning it, even twice, rewrites the same folder.
+    sinks.write_load(spark, root, 2, {"network_status": extra})
+    sinks.write_load(spark, root, 2, {"network_status": extra})
+    assert sinks.read_table(spark, root, "network_status").count() == log.count() + 5
