@@ -16,11 +16,16 @@ coin's history:
    row it would end with after each, plus the result of starting at its first
    appearance.
 2. Per coin, the bucket summaries (one row per bucket) are folded in order.
+
+Both steps hash-partition by their group key, sort within partitions, and
+stream the sorted rows through ``mapInPandas``: a task holds one group at a
+time and makes no Python call per group.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -65,9 +70,8 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 
 
-def summarize_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One bucket of one coin: the candidates that can update an incoming row."""
-    pdf = pdf.sort_values("seq")
+def summarize_bucket(pdf: pd.DataFrame) -> dict:
+    """One bucket of one coin, sorted by seq: the candidates that can update an incoming row."""
     rows = [(int(s), _none(n), _none(a), int(e))
             for s, n, a, e in zip(pdf["seq"], pdf["name"], pdf["algo"], pdf["epoch"])]
     out = {"feed": pdf["feed"].iloc[0], "symbol": pdf["symbol"].iloc[0],
@@ -94,12 +98,11 @@ def summarize_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
         n, a, e = _fold_from(rows, idx)
         out.update({f"{tag}_seq": rows[idx][0], f"{tag}_name": n, f"{tag}_algo": a,
                     f"{tag}_epoch": e})
-    return pd.DataFrame([out])
+    return out
 
 
-def fold_buckets(pdf: pd.DataFrame) -> pd.DataFrame:
-    """All bucket summaries of one coin, folded in arrival order."""
-    pdf = pdf.sort_values("bucket")
+def fold_buckets(pdf: pd.DataFrame) -> dict:
+    """All bucket summaries of one coin, sorted by bucket, folded in arrival order."""
     state = None
     for r in pdf.itertuples(index=False):
         if state is None:
@@ -120,8 +123,41 @@ def fold_buckets(pdf: pd.DataFrame) -> pd.DataFrame:
         tag = min(cands, key=lambda t: int(getattr(r, f"{t}_seq")))
         state = (_none(getattr(r, f"{tag}_name")), _none(getattr(r, f"{tag}_algo")),
                  int(getattr(r, f"{tag}_epoch")))
-    return pd.DataFrame([{"feed": pdf["feed"].iloc[0], "symbol": pdf["symbol"].iloc[0],
-                          "name": state[0], "algo": state[1], "epoch": state[2]}])
+    return {"feed": pdf["feed"].iloc[0], "symbol": pdf["symbol"].iloc[0],
+            "name": state[0], "algo": state[1], "epoch": state[2]}
+
+
+def runs_of_keys(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Split a stream of batches, sorted by ``keys``, into one frame per key.
+
+    The rows of the last key of a batch may continue in the next batch, so
+    they are held back until the key changes.
+    """
+    pending = None
+    for pdf in batches:
+        if pending is not None and len(pending):
+            pdf = pd.concat([pending, pdf], ignore_index=True)
+        if not len(pdf):
+            continue
+        last = pdf[keys].iloc[-1]
+        tail = (pdf[keys] == last).all(axis=1)
+        pending = pdf[tail]
+        for _, group in pdf[~tail].groupby(keys, sort=False):
+            yield group
+    if pending is not None and len(pending):
+        yield pending
+
+
+def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    out = [summarize_bucket(g) for g in runs_of_keys(batches, ["feed", "symbol", "bucket"])]
+    if out:
+        yield pd.DataFrame(out)
+
+
+def _folds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    out = [fold_buckets(g) for g in runs_of_keys(batches, ["feed", "symbol"])]
+    if out:
+        yield pd.DataFrame(out)
 
 
 def replay_currency_without_history(archive: Archive, bucket: int = 1024) -> DataFrame:
@@ -129,8 +165,11 @@ def replay_currency_without_history(archive: Archive, bucket: int = 1024) -> Dat
     app = archive.records.where(F.col("nohist_valid")).select(
         "feed", "symbol", "name", "algo", F.col("seq").cast("long").alias("seq"), "epoch",
         F.floor(F.col("seq") / bucket).cast("long").alias("bucket"))
-    summaries = app.groupBy("feed", "symbol", "bucket").applyInPandas(
-        summarize_bucket, SUMMARY_SCHEMA)
-    final = summaries.groupBy("feed", "symbol").applyInPandas(fold_buckets, RESULT_SCHEMA)
+    by_bucket = app.repartition("feed", "symbol", "bucket").sortWithinPartitions(
+        "feed", "symbol", "bucket", "seq")
+    summaries = by_bucket.mapInPandas(_summaries, SUMMARY_SCHEMA)
+    by_coin = summaries.repartition("feed", "symbol").sortWithinPartitions(
+        "feed", "symbol", "bucket")
+    final = by_coin.mapInPandas(_folds, RESULT_SCHEMA)
     return final.select("feed", "symbol", "name", "algo",
                         epoch_to_instant(F.col("epoch")).alias("db_update_time"))
