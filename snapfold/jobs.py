@@ -37,9 +37,14 @@ def state_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def archive_of(spark: SparkSession, tables_dir: str) -> arch.Archive:
-    """The judged, ordered archive of a folder's landed snapshots."""
-    return arch.Archive(snapshot_files(spark, tables_dir))
+def archive_of(spark: SparkSession, tables_dir: str,
+               staging_dir: str | None = None) -> arch.Archive:
+    """The judged, ordered archive of a folder's landed snapshots.
+
+    With ``staging_dir``, its decoded records and manifest are written there
+    once and read back; jobs that write several tables use this.
+    """
+    return arch.Archive(snapshot_files(spark, tables_dir), staging_dir=staging_dir)
 
 
 # A fixed load time for the single-step jobs, so results never follow the clock.
@@ -490,9 +495,9 @@ def archive_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catch_up_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold the whole archive into the given state; writes the four tables and rejections."""
-    a = archive_of(spark, tables_dir)
-    out = catchup.catch_up(a, _state(spark, tables_dir))
     root = new_run_dir(spark, "catch-up")
+    a = archive_of(spark, tables_dir, f"{root}/_staging")
+    out = catchup.catch_up(a, _state(spark, tables_dir))
     rejected = a.manifest.where(F.col("verdict") != arch.ACCEPTED).select(
         "feed", "file_name", "verdict", "reasons")
     rejected.write.mode("overwrite").parquet(f"{root}/rejections")
@@ -504,8 +509,8 @@ def catch_up_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the four tables from the archive alone; per-feed report of what went in."""
-    a = archive_of(spark, tables_dir)
     root = new_run_dir(spark, "replay")
+    a = archive_of(spark, tables_dir, f"{root}/_staging")
     tables = {"currency": replay.replay_currency(a),
               "currency_historical": replay.replay_currency_history(a),
               "network_status": replay.replay_status_log(a),
@@ -528,8 +533,8 @@ def replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside snapshots that cannot fully load; the rest are loaded by a replay."""
-    a = archive_of(spark, tables_dir)
     root = new_run_dir(spark, "quarantine")
+    a = archive_of(spark, tables_dir, f"{root}/_staging")
     bad = a.manifest.where(F.col("verdict") != arch.ACCEPTED).select(
         "path", "feed", "file_name", "landed_at", "verdict", "reasons")
     files = a.files.select("path", "payload")

@@ -167,17 +167,32 @@ class Archive:
         bucket size, in snapshots, for orderings along ``seq``.
     broadcast_rows:
         largest manifest (in rows) that is broadcast into record joins.
+    staging_dir:
+        a folder on shared storage.  When given, the decoded records and the
+        manifest are written there as Parquet and read back, which cuts their
+        lineage: a lost executor costs a re-read, not a re-decode.  Otherwise
+        they are cached on the executors (memory, then disk).
     """
 
     def __init__(self, files: DataFrame, landed_bucket_seconds: int = 3600,
                  seq_bucket: int = 4096, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+                 storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+                 staging_dir: str | None = None):
         self.files = files
         self.spark = files.sparkSession
         self.landed_bucket_seconds = landed_bucket_seconds
         self.seq_bucket = seq_bucket
         self.broadcast_rows = broadcast_rows
         self.storage_level = storage_level
+        self.staging_dir = staging_dir
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Stage ``df`` as Parquet under ``staging_dir``, or cache it."""
+        if self.staging_dir is None:
+            return df.persist(self.storage_level)
+        path = f"{self.staging_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # -- per file ---------------------------------------------------------
     @cached_property
@@ -202,7 +217,7 @@ class Archive:
         typed = exploded.select(
             *FILE_COLUMNS, "bad_json", "n_records", "pos",
             *[c.alias(k) for k, c in flags.items()])
-        return typed.persist(self.storage_level)
+        return self._keep(typed, "records")
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -240,7 +255,7 @@ class Archive:
                                F.col("verdict") == ACCEPTED, "seq", "arank", "last_arank")
         out = out.withColumn("is_last_accepted",
                              F.coalesce(F.col("arank") == F.col("last_arank"), F.lit(False)))
-        return out.persist(self.storage_level)
+        return self._keep(out, "manifest")
 
     def manifest_view(self) -> DataFrame:
         """The manifest in its reporting shape."""
@@ -285,6 +300,8 @@ class Archive:
 
     def unpersist(self) -> None:
         """Release the cached per-file and per-snapshot tables."""
+        if self.staging_dir is not None:
+            return
         if "flat" in self.__dict__:
             self.flat.unpersist()
         if "manifest" in self.__dict__:
