@@ -111,3 +111,21 @@ def write_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str
         (out.write.mode(mode)
          .option("batchsize", str(batch_size)).option("truncate", "true")
          .jdbc(url, name, properties=properties))
+
+
+# Reference SQL (DuckDB dialect) over a view named snapshot_files: the archive
+# rows, one per snapshot name from its earliest delivery, payload verbatim.
+ARCHIVE_SNAPSHOTS_SQL = r"""
+WITH d AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY file_name ORDER BY landed_at, path) AS delivery
+    FROM snapshot_files
+    WHERE regexp_matches(file_name, '^(.+)_([0-9]+)\.json$'))
+SELECT regexp_extract(file_name, '^(.+)_([0-9]+)\.json$', 1) AS feed,
+       make_timestamp(CAST(regexp_extract(file_name, '^(.+)_([0-9]+)\.json$', 2) AS BIGINT)
+                      * 1000000) AS scrape_time,
+       CAST(make_timestamp(CAST(regexp_extract(file_name, '^(.+)_([0-9]+)\.json$', 2)
+                                AS BIGINT) * 1000000) AS DATE) AS scrape_date,
+       file_name, landed_at, payload
+FROM d
+WHERE delivery = 1
+"""

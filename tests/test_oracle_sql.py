@@ -12,6 +12,7 @@ from conftest import data_dir
 from snapfold import jobs
 from snapfold.operators.checks import STATE_CONSISTENCY_SQL
 from snapfold.operators.reports import DUPLICATE_DELIVERIES_SQL, FEED_GAPS_SQL, LATE_ARRIVALS_SQL
+from snapfold.plans.sinks import ARCHIVE_SNAPSHOTS_SQL
 from snapfold.sources.snapshots import EPOCH_FILE_NAME_SQL, SCAN_SNAPSHOTS_SQL
 
 CASES = {
@@ -21,6 +22,8 @@ CASES = {
     "late_arrivals": LATE_ARRIVALS_SQL,
     "feed_gaps": FEED_GAPS_SQL,
     "check_state_consistency": STATE_CONSISTENCY_SQL,
+    "archive_snapshots": ARCHIVE_SNAPSHOTS_SQL,
+    "stream_archive": ARCHIVE_SNAPSHOTS_SQL,
 }
 TABLES = ("snapshot_files", "currency", "currency_historical", "network_status",
           "network_status_latest")
