@@ -680,3 +680,8 @@ def jdbc_sink(spark: SparkSession, tables_dir: str, url: str | None = None,
         c = back.agg(F.count(F.lit(1)).alias("cnt")).select(F.lit(name).alias("table_name"), "cnt")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+def coin_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a coin's name or algo, with old and new values."""
+    return history.coin_renames(archive_of(spark, tables_dir))

@@ -165,3 +165,18 @@ def version_intervals(archive: Archive) -> DataFrame:
     return withtot.select(
         "feed", "symbol", "name", "algo", F.col("scrape_time").alias("valid_from"),
         F.col("nxt.scrape_time").alias("valid_to"), n_app.cast("bigint").alias("n_appearances"))
+
+
+def coin_renames(archive: Archive) -> DataFrame:
+    """Every change of a coin's name or algo between its consecutive appearances.
+
+    Appearances are the coin's records in currency-valid snapshots, in
+    arrival order, however many snapshots lie between them; comparisons are
+    exact.  One row per change, at the snapshot that brought it.
+    """
+    app = appearances_with_previous(archive)
+    changed = app.where(F.col("prev").isNotNull() & F.col("run_start"))
+    return changed.select(
+        "feed", "symbol", "scrape_time",
+        F.col("prev.name").alias("old_name"), F.col("prev.algo").alias("old_algo"),
+        F.col("name").alias("new_name"), F.col("algo").alias("new_algo"))

@@ -116,6 +116,22 @@ def test_history_reports(case):
             for r in history.log_compression(a).collect()} == brute.log_compression(m)
 
 
+def test_coin_renames(case):
+    a, m, _ = case
+    exp = set()
+    for f, ss in m.by_feed.items():
+        last = {}
+        for s in ss:
+            if s["verdict"] not in ("accepted", "status_rejected"):
+                continue
+            for r in m.typed(s):
+                p = last.get(r["symbol"])
+                if p is not None and p != (r["name"], r["algo"]):
+                    exp.add((f, r["symbol"], s["scrape_time"]) + p + (r["name"], r["algo"]))
+                last[r["symbol"]] = (r["name"], r["algo"])
+    assert {tuple(r) for r in history.coin_renames(a).collect()} == exp
+
+
 def test_feed_reports(case):
     a, m, _ = case
     assert {r.file_name: r.newer_before for r in reports.late_arrivals(a).collect()} == \
