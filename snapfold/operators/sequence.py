@@ -6,8 +6,8 @@ helpers split every group into buckets of bounded size along a column that is
 monotone in the sort order, work inside each bucket, and carry what crosses a
 bucket boundary through a small per-bucket summary.  Results are exact.
 
-Also here: :func:`join_small`, a join that broadcasts one side only after
-counting it.
+Also here: :func:`join_small`, a join that broadcasts one side only when its
+size is known to be small.
 """
 
 from __future__ import annotations
@@ -23,12 +23,16 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only when its row count is proven small.
-
-    The count runs once, as its own job; beyond ``max_rows`` the join is left
-    to the planner (sort-merge or shuffled hash, with AQE skew handling).
+    """Join, broadcasting ``small`` only when its size is proven small.
+
+    A cached side is counted (cheap, it is materialized once) and broadcast
+    at or below ``max_rows``.  Any other side is not counted, which would
+    compute it twice: the join is left to adaptive execution, which measures
+    the side's actual size at run time and broadcasts it only below
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; above that it
+    sort-merges, splitting skewed partitions.
     """
-    if small.count() <= max_rows:
+    if small.is_cached and small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
 
