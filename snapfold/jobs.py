@@ -479,7 +479,7 @@ def archived_payloads(a: arch.Archive, paths: DataFrame | None = None) -> DataFr
     if paths is not None:
         m = m.join(paths, "path", "left_semi")
     files = a.files.select("path", "payload")
-    j = join_small(files, m, "path", "inner", a.broadcast_rows)
+    j = join_small(files, m, "path", "inner", a.broadcast_rows, cheap_to_count=True)
     return j.select("feed", "scrape_time", F.col("scrape_time").cast("date").alias("scrape_date"),
                     "file_name", "landed_at", "payload")
 
@@ -538,7 +538,7 @@ def quarantine_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = a.manifest.where(F.col("verdict") != arch.ACCEPTED).select(
         "path", "feed", "file_name", "landed_at", "verdict", "reasons")
     files = a.files.select("path", "payload")
-    q = join_small(files, bad, "path", "inner", a.broadcast_rows).select(
+    q = join_small(files, bad, "path", "inner", a.broadcast_rows, cheap_to_count=True).select(
         "feed", "file_name", "landed_at", "verdict", "reasons", "payload")
     q.write.mode("overwrite").parquet(f"{root}/quarantine")
     sinks.write_load(spark, root, 1, {

@@ -276,7 +276,8 @@ class Archive:
         snap = self.manifest.where(F.col("n_records").isNotNull()).select(
             "path", "feed", "file_name", "epoch", "scrape_time", "seq", "arank", "last_arank",
             "verdict", "nohist_valid", "is_last_accepted")
-        return join_small(recs, snap, "path", "inner", self.broadcast_rows).drop("path")
+        return join_small(recs, snap, "path", "inner", self.broadcast_rows,
+                          cheap_to_count=True).drop("path")
 
     def accepted_records(self) -> DataFrame:
         """Records of accepted snapshots: what the status tables load."""
@@ -296,7 +297,8 @@ class Archive:
         maps = decode_files(self.files, "always").where(F.col("records").isNotNull()).select(
             "path", F.posexplode("records").alias("pos", "record"))
         snap = self.manifest.select("path", "feed", "file_name", "scrape_time", "verdict")
-        return join_small(maps, snap, "path", "inner", self.broadcast_rows).drop("path")
+        return join_small(maps, snap, "path", "inner", self.broadcast_rows,
+                          cheap_to_count=True).drop("path")
 
     def unpersist(self) -> None:
         """Release the cached per-file and per-snapshot tables."""

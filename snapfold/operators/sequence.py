@@ -22,17 +22,19 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               max_rows: int = DEFAULT_BROADCAST_ROWS, cheap_to_count: bool = False) -> DataFrame:
     """Join, broadcasting ``small`` only when its size is proven small.
 
-    A cached side is counted (cheap, it is materialized once) and broadcast
-    at or below ``max_rows``.  Any other side is not counted, which would
+    A side that is cached, or that the caller marks ``cheap_to_count`` (a
+    narrow view of cached or staged data), is counted and broadcast at or
+    below ``max_rows``; the payload-bearing joins rely on this so that the
+    big side is never shuffled.  Any other side is not counted, which would
     compute it twice: the join is left to adaptive execution, which measures
     the side's actual size at run time and broadcasts it only below
     ``spark.sql.adaptive.autoBroadcastJoinThreshold``; above that it
     sort-merges, splitting skewed partitions.
     """
-    if small.is_cached and small.count() <= max_rows:
+    if (cheap_to_count or small.is_cached) and small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
 

@@ -99,7 +99,8 @@ def state_before(spark: SparkSession, root: str, load_id: int, seed: State | Non
 def archive_rows(a: Archive) -> DataFrame:
     """First deliveries with their payload, in the archive's shape."""
     m = a.manifest.select("path", "feed", "scrape_time", "file_name", "landed_at")
-    j = join_small(a.files.select("path", "payload"), m, "path", "inner", a.broadcast_rows)
+    j = join_small(a.files.select("path", "payload"), m, "path", "inner", a.broadcast_rows,
+                   cheap_to_count=True)
     return j.select("feed", "scrape_time", F.col("scrape_time").cast("date").alias("scrape_date"),
                     "file_name", "landed_at", "payload")
 
@@ -130,7 +131,8 @@ def validation_handler(root: str) -> Callable[[DataFrame, int], None]:
         verdicts.write.mode("overwrite").parquet(f"{root}/validation/load_id={load_id}")
         bad = a.manifest.where(F.col("verdict") != ACCEPTED).select(
             "path", "feed", "file_name", "landed_at", "verdict", "reasons")
-        q = join_small(a.files.select("path", "payload"), bad, "path", "inner", a.broadcast_rows)
+        q = join_small(a.files.select("path", "payload"), bad, "path", "inner", a.broadcast_rows,
+                       cheap_to_count=True)
         q.drop("path").write.mode("overwrite").parquet(f"{root}/quarantine/load_id={load_id}")
         _commit(batch.sparkSession, root, load_id, a.manifest)
         a.unpersist()
