@@ -74,9 +74,3 @@ def format_snapshot_name(feed: Column, epoch_digits: Column) -> Column:
     """``<feed>_<whole epoch seconds>.json``, dropping leading zeros."""
     whole = F.regexp_replace(epoch_digits, r"^0+(?=[0-9])", "")
     return F.concat(feed, F.lit("_"), whole, F.lit(".json"))
-
-
-def format_snapshot_name_from_time(feed: Column, scrape_time: Column) -> Column:
-    """The archive name of a snapshot captured at ``scrape_time``."""
-    return F.concat(feed, F.lit("_"), ntz_epoch_seconds(scrape_time).cast("string"),
-                    F.lit(".json"))

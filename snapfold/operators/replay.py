@@ -43,14 +43,6 @@ def previous_accepted(acc: DataFrame, cols: list[str], prefix: str = "p_") -> Da
                       *[F.col(c).alias(prefix + c) for c in cols])
 
 
-def unchanged_condition(prefix: str = "p_") -> F.Column:
-    """All five measures non-null and equal to the previous record's (plain ``=``)."""
-    cond = F.lit(True)
-    for m in MEASURE_COLUMNS:
-        cond = cond & (F.col(m) == F.col(prefix + m))
-    return F.coalesce(cond, F.lit(False))
-
-
 def changed_records(acc: DataFrame) -> DataFrame:
     """Accepted records the change log keeps (a left anti join on the previous snapshot)."""
     prev = previous_accepted(acc, list(MEASURE_COLUMNS))

@@ -30,11 +30,6 @@ class State:
     network_status: DataFrame
     network_status_latest: DataFrame
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {"currency": self.currency, "currency_historical": self.currency_historical,
-                "network_status": self.network_status,
-                "network_status_latest": self.network_status_latest}
-
 
 @dataclass
 class SnapshotInfo:
