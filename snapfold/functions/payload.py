@@ -1,7 +1,7 @@
 """Strict decoding of snapshot payloads.
 
 A payload must be one JSON array of flat objects.  Spark's JSON reader is
-lenient where the payload contract is not (it accepts trailing text after the
+lenient where the payload format is not (it accepts trailing text after the
 root value and null array elements) and it re-prints bare floats through a
 double, losing their literal text.  The helpers here close those gaps with
 built-in expressions only:

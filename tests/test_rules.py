@@ -51,8 +51,8 @@ def empty_state(spark):
                    ("currency", "currency_historical", "network_status", "network_status_latest")])
 
 
-def test_reference_scenarios(spark):
-    # Four named coins and padding, as in the original two-load tests.
+def test_two_load_scenarios(spark):
+    # Four named coins plus 55 padding coins, then a second, smaller load.
     base = [rec("ALF", "Alphacoin", "scrypt", "655258", "1.52109832", "50", "10308452",
                 "10308452.0000"),
             rec("BTB", "BitBar", "scrypt", "57967", "19.827", "0.15196042209492", "0", 0),
