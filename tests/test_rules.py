@@ -206,3 +206,20 @@ def test_single_loads(spark):
     assert again["appended_versions"].count() == 0
     clash = loads.status_key_collisions(again["appended_status"], state2.network_status)
     assert [r.symbol for r in clash.collect()] == ["Y"]
+
+
+def test_history_off_then_on(spark):
+    a = archive(spark, [snap(0, [rec("X", "A")]), snap(1, [rec("X", "A")])])
+    state = empty_state(spark)
+    t1 = datetime(2024, 7, 1, tzinfo=timezone.utc)
+    t2 = datetime(2024, 7, 2, tzinfo=timezone.utc)
+    dim, versions = loads.load_currencies(a, state, f"f_{T0}.json", t1, with_history=False)
+    assert versions.count() == 0
+    state = State(dim, state.currency_historical, state.network_status,
+                  state.network_status_latest)
+    dim2, versions2 = loads.load_currencies(a, state, f"f_{T0 + 3600}.json", t2)
+    # The version skipped by the first load is recorded when next seen.
+    got = [(r.symbol, r.name, r.db_update_time.astimezone(timezone.utc)) for r in versions2.collect()]
+    assert got == [("X", "A", t2)]
+    # The dimension did not change, so it keeps the first load's time.
+    assert [r.db_update_time.astimezone(timezone.utc) for r in dim2.collect()] == [t1]
