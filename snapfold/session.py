@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +56,8 @@ def work_root(spark: SparkSession) -> str:
     if ctx_dir:
         return ctx_dir.rstrip("/")
     local = tempfile.mkdtemp(prefix="snapfold-")
+    warnings.warn("spark.checkpoint.dir is not set; using the local folder " + local
+                  + ", which only suits a single machine", stacklevel=2)
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
