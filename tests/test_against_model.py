@@ -138,3 +138,25 @@ def test_feed_reports(case):
         brute.late_arrivals(m)
     assert {(r.feed, r.gap_start, r.gap_end, r.gap_seconds)
             for r in reports.feed_gaps(a).collect()} == brute.feed_gaps(m)
+
+
+def test_tiny_buckets_cross_every_edge(spark):
+    """Buckets of three snapshots and ten minutes: every carry across a bucket edge is used."""
+    from snapfold.operators.archive import Archive
+    d = data_dir("odd")
+    m = model_of("odd")
+    a = Archive(jobs.snapshot_files(spark, d), landed_bucket_seconds=600, seq_bucket=3)
+    got = {r.file_name: (r.seq, r.arank is not None) for r in a.manifest.collect()}
+    assert got == {s["file_name"]: (s["seq"], s["verdict"] == "accepted") for s in m.snaps}
+    dim, hist = m.currency()
+    assert {(r.feed, r.symbol): (r.name, r.algo, norm(r.db_update_time))
+            for r in replay.replay_currency(a).collect()} == dim
+    assert {(r.feed, r.symbol, r.name, r.algo, r.valid_from, r.valid_to, r.n_appearances)
+            for r in history.version_intervals(a).collect()} == brute.version_intervals(m)
+    assert {(r.feed, r.symbol, r.first_seq, r.last_seq, r.n_snapshots)
+            for r in history.presence_runs(a).collect()} == brute.presence_runs(m)
+    assert {r.file_name: r.newer_before for r in reports.late_arrivals(a, 600).collect()} == \
+        brute.late_arrivals(m)
+    assert {(r.feed, r.gap_start, r.gap_end, r.gap_seconds)
+            for r in reports.feed_gaps(a, bucket_seconds=600).collect()} == brute.feed_gaps(m)
+    a.unpersist()
