@@ -685,3 +685,8 @@ def jdbc_sink(spark: SparkSession, tables_dir: str, url: str | None = None,
 def coin_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of a coin's name or algo, with old and new values."""
     return history.coin_renames(archive_of(spark, tables_dir))
+
+
+def cross_feed_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin and capture hour, the spread of readings across feeds."""
+    return reports.cross_feed_spread(archive_of(spark, tables_dir))

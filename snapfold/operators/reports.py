@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfold.functions.casts import MEASURE_COLUMNS
-from snapfold.functions.names import ntz_as_utc
+from snapfold.functions.names import epoch_to_ntz, ntz_as_utc
 from snapfold.functions.payload import EXPECTED_KEYS
 from snapfold.operators.archive import ACCEPTED, REJECTED, STATUS_REJECTED, Archive
 from snapfold.functions.decimals import exact_difference
@@ -318,3 +318,24 @@ SELECT feed, make_timestamp(prev * 1000000) AS gap_start,
 FROM g
 WHERE epoch - prev > 21600
 """
+
+
+def cross_feed_spread(archive: Archive) -> DataFrame:
+    """How far feeds disagree about a coin within one capture hour.
+
+    Accepted records grouped by exact symbol and UTC hour of capture, across
+    feeds: how many feeds and readings there are, and the lowest and highest
+    height and difficulty among them.  Only groups seen by at least two feeds
+    are kept.  A wide range points at a feed that lags or misreports.  One
+    aggregate, combined map-side; no feed is paired with another.
+    """
+    acc = archive.accepted_records()
+    hour = epoch_to_ntz(F.floor(F.col("epoch") / 3600) * 3600)
+    g = acc.groupBy("symbol", hour.alias("hour")).agg(
+        F.count_distinct("feed").alias("n_feeds"),
+        F.count(F.lit(1)).alias("n_readings"),
+        F.min("current_blocks").alias("min_blocks"),
+        F.max("current_blocks").alias("max_blocks"),
+        F.min("difficulty").alias("min_difficulty"),
+        F.max("difficulty").alias("max_difficulty"))
+    return g.where(F.col("n_feeds") >= 2)

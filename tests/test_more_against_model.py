@@ -217,3 +217,26 @@ def test_lifespans(case):
                 e[2] += 1
     assert {(r.feed, r.symbol): [r.first_seen, r.last_seen, r.n_snapshots, r.listed_at_end]
             for r in history.coin_lifespans(a).collect()} == exp
+
+
+def test_cross_feed_spread(case):
+    a, m, _ = case
+    groups = defaultdict(list)
+    for s in m.snaps:
+        if s["verdict"] == "accepted":
+            for r in m.typed(s):
+                hour = brute.epoch_ntz(s["epoch"] // 3600 * 3600)
+                groups[(r["symbol"], hour)].append(r)
+    exp = set()
+    for (sym, hour), rows in groups.items():
+        feeds = {r["feed"] for r in rows}
+        if len(feeds) < 2:
+            continue
+        b = [r["current_blocks"] for r in rows if r["current_blocks"] is not None]
+        d = [r["difficulty"] for r in rows if r["difficulty"] is not None]
+        exp.add((sym, hour, len(feeds), len(rows), min(b) if b else None, max(b) if b else None,
+                 norm(min(d)) if d else None, norm(max(d)) if d else None))
+    got = {(r.symbol, r.hour, r.n_feeds, r.n_readings, r.min_blocks, r.max_blocks,
+            norm(r.min_difficulty), norm(r.max_difficulty))
+           for r in reports.cross_feed_spread(a).collect()}
+    assert got == exp
