@@ -8,10 +8,8 @@ is given; only when it is unset (a local run or a test) does
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
-import warnings
 
 from pyspark.sql import SparkSession
 
@@ -46,8 +44,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staging tables and stream progress.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  If
-    neither is set, a fresh local folder is made and registered, which is only
-    suitable for local runs.
+    neither is set, a local master gets a fresh local folder; any other master is
+    refused, because its executors would not see one another's files.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -55,17 +53,20 @@ def work_root(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
-    local = tempfile.mkdtemp(prefix="snapfold-")
-    warnings.warn("spark.checkpoint.dir is not set; using the local folder " + local
-                  + ", which only suits a single machine", stacklevel=2)
-    spark.sparkContext.setCheckpointDir(local)
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="snapfold-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A folder, unique to this call, under the shared work root."""
-    root = work_root(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a folder, unique to this call, under the shared work root."""
+    return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in whatever file system it names; other failures raise."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(jvm_path)
