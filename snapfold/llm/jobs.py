@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.llm import bpe, decontaminate, langid, neardup, secrets
+from snapfold.llm import (bpe, chat, decontaminate, langid, licenses, neardup, passages, quality,
+                          rules, secrets)
 from snapfold.llm.tables import read
 from snapfold.session import new_run_dir
 
@@ -59,3 +60,42 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     model = langid.fit_languages(docs.where(~held_out()))
     return langid.predict_language(docs.select("doc_id", held_out().alias("held_out"), "text"), model)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, by its text and by its source and language."""
+    docs = read(spark, tables_dir, "documents")
+    labels = read(spark, tables_dir, "labels").where("quality IS NOT NULL")
+    labelled = docs.join(labels.select("doc_id", (F.col("quality") == 1).alias("good")), "doc_id")
+    model = quality.fit_quality(labelled.where(~held_out()).select("text", "good", F.col("doc_id").alias("seed")))
+    return quality.judge_quality(docs, model, host=F.col("source"), path=F.col("lang"))
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents the quality rules keep, with the measures they rest on."""
+    return rules.apply_rules(read(spark, tables_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names, and where."""
+    found = licenses.find_licenses(read(spark, tables_dir, "documents"))
+    for column in ("base_labels", "labels"):
+        found = found.withColumn(column, F.array_join(column, ","))
+    return found
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words every document repeats from earlier ones, and a digest of the rest."""
+    cut = passages.remove_repeated_passages(read(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of all conversations as training text, read back from that text."""
+    formatted = chat.format_conversations(turns)
+    joined = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join("learned_texts", "")
+    return (chat.read_turns(formatted)
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(joined, 256).alias("turns_sha256"),
+                    F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                    "formatted_chars"))

@@ -7,8 +7,7 @@ for each pair of languages looks only at what tells those two apart, and the
 language with the most wins is chosen.
 
 Features are runs of three bytes of the lower-cased text, in which everything that
-is not a letter counts as one blank.  They are hashed to ``BUCKETS`` numbers, so the
-model has a fixed size, and a text of any length is scored in one pass.
+is not a letter counts as a blank.
 """
 
 from __future__ import annotations
@@ -23,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.llm import words
+from snapfold.llm.linear import fit_machine, sample_vectors, text_vectors
 
-BUCKETS = 4096
 UNKNOWN = "und"
 
 #: Families of some languages, by ISO 639-1 code.  Any other language is a family of its own.
@@ -40,22 +39,6 @@ _FOLDED = np.where(words.ALNUM, words.lower_ascii(np.arange(256, dtype=np.uint8)
 _FOLDED[0x30:0x3A] = 0x20
 
 
-def _features(block: words.Block) -> tuple[np.ndarray, np.ndarray]:
-    """A feature number for each byte of a block, and where each text's begin."""
-    data = _FOLDED[block.data].astype(np.uint32)
-    runs = np.full(len(data), 0x20, np.uint32)
-    runs += data << 8
-    runs[1:] += data[:-1] << 16
-    runs[2:] += data[:-2] << 24
-    return (runs >> 8) * np.uint32(0x9E3779B1) >> np.uint32(20), block.bounds
-
-
-def _vector(features: np.ndarray) -> np.ndarray:
-    """Feature shares of one text, of unit length after taking roots."""
-    counts = np.bincount(features, minlength=BUCKETS)
-    return np.sqrt(counts / max(counts.sum(), 1)).astype(np.float32)
-
-
 @dataclass
 class LanguageModel:
     """Linear machines for families and for pairs of languages."""
@@ -90,22 +73,7 @@ class LanguageModel:
         return best, np.clip(share / (1 + np.exp(-4 * np.minimum(lead, 100))), 0, 1)
 
 
-def _fit_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 300):
-    """A linear machine with squared hinge loss, by accelerated gradient descent."""
-    weight = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
-    w, b = np.zeros(x.shape[1]), 0.0
-    old_w, old_b = w, b
-    for t in range(steps):
-        pull = t / (t + 3)
-        at_w, at_b = w + pull * (w - old_w), b + pull * (b - old_b)
-        slack = np.maximum(1 - y * (x @ at_w + at_b), 0) * weight * y
-        old_w, old_b = w, b
-        w = at_w + 0.25 * (2 * (slack @ x) - penalty * at_w)     # rows have length 1
-        b = at_b + 0.25 * 2 * slack.sum()
-    return w, b
-
-
-def fit_languages(labelled: DataFrame, per_language: int = 500, text_column: str = "text",
+def fit_languages(labelled: DataFrame, per_language: int = 300, text_column: str = "text",
                   language_column: str = "lang", seed_column: str = "doc_id") -> LanguageModel:
     """Learn from texts with a known language.
 
@@ -113,39 +81,20 @@ def fit_languages(labelled: DataFrame, per_language: int = 500, text_column: str
     by a hash of ``seed_column``, so the same rows are chosen on every run.  Rows
     without a language or without text teach nothing.  Raises ValueError if no row is left.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang"),
-                           F.pmod(F.xxhash64(seed_column), F.lit(1 << 30)).alias("draw"))
-    rows = rows.where("lang IS NOT NULL AND text IS NOT NULL AND text != ''")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not sizes:
-        raise ValueError("no labelled text to learn from")
-    languages = sorted(sizes)
-    shares = F.create_map(*[F.lit(x) for code in languages
-                            for x in (code, int(min(1, per_language / sizes[code]) * (1 << 30)))])
-    chosen = rows.where(F.col("draw") < shares[F.col("lang")]).select("text", "lang")
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = []
-            for block in words.blocks(batch.column("text")):
-                features, bounds = _features(block)
-                data += [_vector(features[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(data, pa.binary())],
-                                             names=["lang", "vector"])
-
-    sample = (chosen.mapInArrow(vectors, "lang string, vector binary")
-              .limit(2 * per_language * len(languages)).toArrow().sort_by([("lang", "ascending"), ("vector", "ascending")]))
-    x = np.frombuffer(b"".join(sample["vector"].to_pylist()), np.float32).reshape(-1, BUCKETS)
-    y = np.array([languages.index(code) for code in sample["lang"].to_pylist()])
+    x, codes = sample_vectors(
+        labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("label"),
+                        F.col(seed_column).alias("seed")), per_language, _FOLDED)
+    languages = sorted(set(codes))
+    y = np.array([languages.index(code) for code in codes])
 
     names = [_FAMILY_OF.get(code, code) for code in languages]
     order = sorted(set(names))
     family = np.array([order.index(name) for name in names])
-    machines = [_fit_machine(x, np.where(family[y] == k, 1.0, -1.0)) for k in range(len(order))]
+    machines = [fit_machine(x, np.where(family[y] == k, 1.0, -1.0)) for k in range(len(order))]
     pairs = [(a, b) for a, b in combinations(range(len(languages)), 2) if family[a] == family[b]]
     for a, b in pairs:
         own = (y == a) | (y == b)
-        machines.append(_fit_machine(x[own], np.where(y[own] == a, 1.0, -1.0)))
+        machines.append(fit_machine(x[own], np.where(y[own] == a, 1.0, -1.0)))
     weights, bias = zip(*machines)
     return LanguageModel(languages, family, pairs, np.array(weights, np.float32).T, np.array(bias))
 
@@ -165,9 +114,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_column: str = "
         for batch in batches:
             codes, scores = [], []
             for block in words.blocks(batch.column(place)):
-                features, bounds = _features(block)
-                vectors = np.array([_vector(features[a:b]) for a, b in zip(bounds, bounds[1:])])
-                best, score = model.predict(vectors)
+                best, score = model.predict(text_vectors(block, _FOLDED))
                 codes += [model.languages[i] for i in best]
                 scores.append(score)
             columns = [c for i, c in enumerate(batch.columns) if i != place]

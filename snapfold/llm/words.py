@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+BLOCK_TEXTS = 1024
 
 
 def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
@@ -98,7 +99,7 @@ def blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + BLOCK_TEXTS, len(column))
         yield Block(first, last, data[offsets[first]:offsets[last]],
                     offsets[first:last + 1] - offsets[first])
         first = last
