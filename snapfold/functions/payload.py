@@ -8,8 +8,8 @@ built-in expressions only:
 
 * bare number tokens outside strings are quoted first, so every value reaches
   the map as its literal text;
-* the root must start with ``[`` and end with ``]`` and contain no null
-  element, so trailing junk and non-objects count as bad JSON.
+* the text must be exactly one array without a null element, so trailing
+  junk and non-objects count as bad JSON.
 """
 
 from __future__ import annotations
@@ -61,6 +61,7 @@ _STRING_OR_NUMBER = (
 )
 _MARK_OPEN = "\u0001"
 _MARK_CLOSE = "\u0002"
+_END = "snapfold:end of payload"
 
 
 def quote_bare_numbers(payload: Column) -> Column:
@@ -84,6 +85,19 @@ _BARE_MEASURE_FLOAT = (r'"(currentBlocks|difficulty|reward|networkhashrate|avgHa
                        r"\s*:\s*-?[0-9]+[.eE]")
 
 
+def _whole(text: Column) -> Column:
+    """The records of a text that is one JSON array from start to end; else NULL.
+
+    Spark's reader stops after the first JSON value.  So the text is read as the
+    first of two elements; if it closes early or holds more than one value, the end
+    mark is not the second.
+    """
+    framed = F.concat(F.lit("["), text, F.lit(f',[{{"{_END}":""}}]]'))
+    parts = F.from_json(framed, f"array<{RECORD_TYPE}>", JSON_OPTIONS)
+    ends = F.map_contains_key(F.get(F.get(parts, F.lit(1)), F.lit(0)), F.lit(_END))
+    return F.when((F.size(parts) == 2) & ends & (F.instr(text, _END) == 0), F.get(parts, F.lit(0)))
+
+
 def parse_records(payload: Column, literal_text: str = "always",
                   check_elements: bool = True) -> Column:
     """Decode a payload into ``array<map<string,string>>``; NULL if not strict.
@@ -107,17 +121,11 @@ def parse_records(payload: Column, literal_text: str = "always",
     else:
         quote = payload.rlike(_BARE_MEASURE_FLOAT)
     text = F.when(quote, quote_bare_numbers(payload)).otherwise(payload)
-    decoded = F.from_json(text, RECORD_TYPE, JSON_OPTIONS)
-    body = F.btrim(payload, F.lit(" \t\r\n"))
-    framed = F.startswith(body, F.lit("[")) & F.endswith(body, F.lit("]"))
+    decoded = _whole(text)
+    # Quoting turns a bare number into a valid key, so the text as landed is judged too.
+    strict = ~quote | _whole(payload).isNotNull()
     if check_elements:
         no_null_element = ~F.exists(decoded, lambda r: r.isNull())
     else:
         no_null_element = F.lit(True)
-    return F.when(framed & ~(quote & has_raw_marks) & no_null_element, decoded)
-
-
-def repeated_symbol(records: Column) -> Column:
-    """Some non-null symbol occurs twice, compared exactly."""
-    symbols = F.filter(F.transform(records, lambda r: r["symbol"]), lambda s: s.isNotNull())
-    return F.coalesce(F.size(F.array_distinct(symbols)) < F.size(symbols), F.lit(False))
+    return F.when(strict & ~(quote & has_raw_marks) & no_null_element, decoded)

@@ -158,7 +158,8 @@ def lookup_by_key(spark: SparkSession, tables_dir: str, feed: str = "api",
 
     Without a symbol, the feed's first symbol in binary order is looked up.
     """
-    cur = replay.replay_currency(archive_of(spark, tables_dir))
+    files = snapshot_files(spark, tables_dir)
+    cur = replay.replay_currency(arch.Archive(files.where(names.feed_of(F.col("file_name")) == feed)))
     if symbol is None:
         row = cur.where(F.col("feed") == feed).agg(F.min("symbol").alias("s")).first()
         symbol = row.s if row is not None else None
@@ -400,97 +401,121 @@ def append_rows(spark: SparkSession, tables_dir: str,
 
 def replace_latest(spark: SparkSession, tables_dir: str,
                    load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Latest with each loaded feed replaced whole by its next batch."""
+    """Latest with each loaded feed replaced whole by its next batch, after the log append."""
     a = archive_of(spark, tables_dir)
     staged = changes.stage_status(first_batches(a), load_time)
     loaded = a.manifest.where(F.col("arank") == 1).select("feed")
-    return changes.replace_latest(state_table(spark, tables_dir, "network_status_latest"),
-                                  staged, loaded)
+    old = state_table(spark, tables_dir, "network_status_latest")
+    root = new_run_dir(spark, "replace-latest")
+    sinks.write_load(spark, root, 1, {
+        "network_status": changes.anti_join_changed_status(staged, old),
+        "network_status_latest": changes.replace_latest(old, staged, loaded)})
+    return sinks.read_table(spark, root, "network_status_latest")
 
 
 # -- whole loads ------------------------------------------------------------------
-def default_snapshot(a: arch.Archive, feed: str = "api") -> str:
-    """The most recently arrived snapshot of ``feed`` (else of any feed)."""
-    m = a.manifest
-    row = m.where(F.col("feed") == feed).orderBy(F.col("seq").desc()).select("file_name").first()
-    if row is None:
-        row = m.orderBy(F.col("seq").desc(), "file_name").select("file_name").first()
-    return row.file_name
+def one_snapshot(spark: SparkSession, tables_dir: str, file_name: str | None,
+                 feed: str = "api") -> tuple[arch.Archive, str]:
+    """An archive of one snapshot alone, so that a load decodes nothing else.
+
+    Without a name, it is the most recently arrived snapshot of ``feed`` (else of any feed).
+    """
+    files = snapshot_files(spark, tables_dir)
+    if file_name is None:
+        arrived = arch.Archive(files).deliveries
+        row = arrived.orderBy((F.col("feed") == feed).desc(), F.col("landed_at").desc(),
+                              F.col("file_name").desc()).select("file_name").first()
+        if row is None:
+            raise ValueError("no snapshot has landed")
+        file_name = row.file_name
+    return arch.Archive(files.where(F.col("file_name") == file_name)), file_name
+
+
+def state_for_load(spark: SparkSession, tables_dir: str, root: str) -> tuple[State, int]:
+    """The tables that the next load under ``root`` starts from, and that load's number.
+
+    They are what earlier loads under ``root`` left, on top of the folder's tables.
+    """
+    load_id = sinks.last_committed(spark, root) + 1
+    return stream.state_before(spark, root, load_id, _state(spark, tables_dir)), load_id
 
 
 def load_currencies(spark: SparkSession, tables_dir: str, file_name: str | None = None,
                     load_time: datetime = DEFAULT_LOAD_TIME,
-                    with_history: bool = True) -> DataFrame:
-    """Upsert one snapshot's currencies; writes the dimension and new versions."""
-    a = archive_of(spark, tables_dir)
-    file_name = file_name or default_snapshot(a)
-    dim, versions = loads.load_currencies(a, _state(spark, tables_dir), file_name, load_time,
-                                          with_history)
-    root = new_run_dir(spark, "load-currencies")
-    sinks.write_load(spark, root, 1, {"currency": dim, "currency_historical": versions})
-    return spark.read.parquet(sinks.load_dir(root, "currency", 1))
-
+                    with_history: bool = True, root: str | None = None) -> DataFrame:
+    """Upsert one snapshot's currencies; writes the whole dimension and the new versions.
 
-def load_network_status(spark: SparkSession, tables_dir: str, file_name: str | None = None,
-                        load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Append one snapshot's changed readings, then replace its feed's latest."""
-    a = archive_of(spark, tables_dir)
-    file_name = file_name or default_snapshot(a)
-    appended, latest = loads.load_network_status(a, _state(spark, tables_dir), file_name,
-                                                 load_time)
-    root = new_run_dir(spark, "load-status")
-    sinks.write_load(spark, root, 1, {"network_status": appended,
-                                      "network_status_latest": latest})
-    return spark.read.parquet(sinks.load_dir(root, "network_status_latest", 1))
+    Returns the feed's dimension.  Loads given the same ``root`` continue from each other.
+    """
+    root = root or new_run_dir(spark, "load-currencies")
+    a, file_name = one_snapshot(spark, tables_dir, file_name)
+    state, load_id = state_for_load(spark, tables_dir, root)
+    out = loads.ingest_currencies(a, state, file_name, load_time, with_history)
+    sinks.write_load(spark, root, load_id, {"currency": out["currency"],
+                                            "currency_historical": out["appended_versions"]})
+    return sinks.read_table(spark, root, "currency").where(F.col("feed") == out["feed"])
 
 
-def ingest_snapshot(spark: SparkSession, tables_dir: str, file_name: str | None = None,
-                    load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Archive one snapshot, then load its currencies and readings; the appended log rows.
+def load_network_status(spark: SparkSession, tables_dir: str, file_name: str | None = None,
+                        load_time: datetime = DEFAULT_LOAD_TIME, root: str | None = None) -> DataFrame:
+    """Append one snapshot's changed readings, then replace its feed's latest.
 
-    The currency tables are written first.  If an appended reading's key is
-    already in the log, the status load fails and the log and the latest
-    table are left as they were; the refused rows go to ``status_failures``.
+    Returns the feed's latest rows.  If an appended reading's key is already in the
+    log, neither table changes and the refused rows go to ``status_failures``.
     """
-    a = archive_of(spark, tables_dir)
-    file_name = file_name or default_snapshot(a)
-    root = new_run_dir(spark, "ingest")
-    one = a.manifest.where(F.col("file_name") == file_name).select("path")
-    sinks.write_archive(archived_payloads(a, one), f"{root}/archive")
-    state = _state(spark, tables_dir)
-    out = loads.ingest_snapshot(a, state, file_name, load_time)
-    sinks.write_tables(root, 1, {"currency_historical": out["appended_versions"],
-                                 "currency": out["currency"]})
+    root = root or new_run_dir(spark, "load-status")
+    a, file_name = one_snapshot(spark, tables_dir, file_name)
+    state, load_id = state_for_load(spark, tables_dir, root)
+    out = loads.ingest_status(a, state, file_name, load_time)
+    _write_status(spark, root, load_id, state, out)
+    sinks.mark_committed(spark, root, load_id)
+    latest = sinks.read_table(spark, root, "network_status_latest")
+    return latest.where(F.col("feed") == out["feed"])
+
+
+def _write_status(spark: SparkSession, root: str, load_id: int, state: State, out: dict) -> None:
+    """Write a status load's two tables, unchanged if a key is already in the log."""
     collisions = loads.status_key_collisions(out["appended_status"], state.network_status)
-    if collisions.limit(1).count() == 0:
-        sinks.write_tables(root, 1, {"network_status": out["appended_status"],
-                                     "network_status_latest": out["network_status_latest"]})
-    else:
-        collisions.write.mode("overwrite").parquet(f"{root}/status_failures")
-        schemas.empty_table(spark, "network_status").write.mode("overwrite").parquet(
-            sinks.load_dir(root, "network_status", 1))
-    sinks.mark_committed(spark, root, 1)
-    return spark.read.parquet(sinks.load_dir(root, "network_status", 1))
-
+    if collisions.limit(1).count():
+        collisions.write.mode("overwrite").parquet(f"{root}/status_failures/load_id={load_id}")
+        out = {"appended_status": schemas.empty_table(spark, "network_status"),
+               "network_status_latest": state.network_status_latest}
+    sinks.write_tables(root, load_id, {"network_status": out["appended_status"],
+                                       "network_status_latest": out["network_status_latest"]})
 
-def archived_payloads(a: arch.Archive, paths: DataFrame | None = None) -> DataFrame:
-    """Earliest deliveries with their verbatim payloads, in the archive's shape."""
-    m = a.manifest.select("path", "feed", "scrape_time", "file_name", "landed_at")
-    if paths is not None:
-        m = m.join(paths, "path", "left_semi")
-    files = a.files.select("path", "payload")
-    j = join_small(files, m, "path", "inner", a.broadcast_rows, cheap_to_count=True)
-    return j.select("feed", "scrape_time", F.col("scrape_time").cast("date").alias("scrape_date"),
-                    "file_name", "landed_at", "payload")
 
+def ingest_snapshot(spark: SparkSession, tables_dir: str, file_name: str | None = None,
+                    load_time: datetime = DEFAULT_LOAD_TIME, root: str | None = None) -> DataFrame:
+    """Archive one snapshot, then load its currencies and readings; the appended log rows.
 
-def archive_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every snapshot's payload verbatim, written partitioned by capture date."""
-    a = archive_of(spark, tables_dir)
-    root = new_run_dir(spark, "archive")
-    sinks.write_archive(archived_payloads(a), root)
-    return spark.read.parquet(root).select("feed", "scrape_time", "scrape_date", "file_name",
-                                           "landed_at", "payload")
+    The payload is archived before anything is decoded.  The currency tables are
+    written first.  Every rule that the snapshot breaks goes to ``violations``.  If an
+    appended reading's key is already in the log, the status load fails and the log
+    and the latest table stay as they were; the refused rows go to ``status_failures``.
+    Loads given the same ``root`` continue from each other.
+    """
+    root = root or new_run_dir(spark, "ingest")
+    a, file_name = one_snapshot(spark, tables_dir, file_name)
+    sinks.write_archive(a.payloads(), f"{root}/archive")
+    state, load_id = state_for_load(spark, tables_dir, root)
+    a.manifest.select("feed", "file_name", "verdict", F.explode("reasons").alias("reason")).write.mode(
+        "overwrite").parquet(f"{root}/violations/load_id={load_id}")
+    out = loads.ingest_currencies(a, state, file_name, load_time)
+    sinks.write_tables(root, load_id, {"currency_historical": out["appended_versions"],
+                                       "currency": out["currency"]})
+    _write_status(spark, root, load_id, state, loads.ingest_status(a, state, file_name, load_time))
+    sinks.mark_committed(spark, root, load_id)
+    return spark.read.parquet(sinks.load_dir(root, "network_status", load_id))
+
+
+def archive_snapshots(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Every snapshot's payload verbatim, written partitioned by capture date, before any parsing.
+
+    A rerun with the same ``archive_dir`` adds only snapshots that are not there yet.
+    """
+    archive_dir = archive_dir or new_run_dir(spark, "archive")
+    sinks.write_archive(arch.Archive(snapshot_files(spark, tables_dir)).payloads(), archive_dir)
+    return spark.read.schema(sinks.ARCHIVE_DDL).parquet(archive_dir).select(*ARCHIVE_COLUMNS)
 
 
 def catch_up_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -573,61 +598,60 @@ def reload_last_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 ARCHIVE_COLUMNS = ("feed", "scrape_time", "scrape_date", "file_name", "landed_at", "payload")
 
 
-def _stream(spark: SparkSession, tables_dir: str):
-    return stream.landed_table_stream(spark, tables_dir, "snapshot_files.parquet")
+def _stream(spark: SparkSession, tables_dir: str, max_files: int):
+    return stream.landed_table_stream(spark, f"{tables_dir}/snapshot_files.parquet", max_files)
 
 
-def stream_archive(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_archive(spark: SparkSession, tables_dir: str, root: str | None = None,
+                   max_files: int = 100) -> DataFrame:
     """Archive newly landed snapshots as they arrive, exactly once."""
     root = root or new_run_dir(spark, "stream-archive")
-    stream.run_available(_stream(spark, tables_dir), stream.archive_handler(root),
+    stream.run_available(_stream(spark, tables_dir, max_files), stream.archive_handler(root),
                          f"{root}/_checkpoint")
-    df = stream.read_loads(spark, root, "archive")
-    return df.select(*ARCHIVE_COLUMNS)
+    return sinks.read_loads(spark, root, "archive", sinks.ARCHIVE_DDL).select(*ARCHIVE_COLUMNS)
 
 
-def stream_validation(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_validation(spark: SparkSession, tables_dir: str, root: str | None = None,
+                      max_files: int = 100) -> DataFrame:
     """Verdicts of newly landed snapshots, quarantining the bad ones as they arrive."""
     root = root or new_run_dir(spark, "stream-validation")
-    stream.run_available(_stream(spark, tables_dir), stream.validation_handler(root),
+    stream.run_available(_stream(spark, tables_dir, max_files), stream.validation_handler(root),
                          f"{root}/_checkpoint")
-    return stream.read_loads(spark, root, "validation").drop("load_id")
+    return sinks.read_loads(spark, root, "validation", stream.VALIDATION_DDL).drop("load_id")
 
 
-def _stream_ingest_root(spark: SparkSession, tables_dir: str, root: str | None) -> str:
+def _stream_ingest_root(spark: SparkSession, tables_dir: str, root: str | None, max_files: int) -> str:
     root = root or new_run_dir(spark, "stream-ingest")
-    stream.run_available(_stream(spark, tables_dir),
+    stream.run_available(_stream(spark, tables_dir, max_files),
                          stream.ingest_handler(root, _state(spark, tables_dir)),
                          f"{root}/_checkpoint")
     return root
 
 
-def stream_change_log(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_change_log(spark: SparkSession, tables_dir: str, root: str | None = None,
+                      max_files: int = 100) -> DataFrame:
     """Rows the stream appended to the log."""
-    root = _stream_ingest_root(spark, tables_dir, root)
-    df = stream.read_loads(spark, root, "network_status")
-    if df is None:
-        return schemas.empty_table(spark, "network_status")
-    return df.select(*schemas.STATUS_NAMES)
+    root = _stream_ingest_root(spark, tables_dir, root, max_files)
+    log = sinks.read_table(spark, root, "network_status")
+    return schemas.empty_table(spark, "network_status") if log is None else log
 
 
-def stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None,
+                  max_files: int = 100) -> DataFrame:
     """Apply every landed snapshot to the state tables as it arrives; the final latest table."""
-    root = _stream_ingest_root(spark, tables_dir, root)
-    df = stream.read_last_load(spark, root, "network_status_latest")
-    if df is None:
-        return state_table(spark, tables_dir, "network_status_latest")
-    return df.select(*schemas.STATUS_NAMES)
+    root = _stream_ingest_root(spark, tables_dir, root, max_files)
+    latest = sinks.read_table(spark, root, "network_status_latest")
+    return state_table(spark, tables_dir, "network_status_latest") if latest is None else latest
 
 
-def stream_hourly_counts(spark: SparkSession, tables_dir: str,
-                         root: str | None = None) -> DataFrame:
+def stream_hourly_counts(spark: SparkSession, tables_dir: str, root: str | None = None,
+                         max_files: int = 100) -> DataFrame:
     """Per feed and hour of capture: snapshots and loaded records, kept while files land."""
     root = root or new_run_dir(spark, "stream-hourly")
-    stream.run_available(_stream(spark, tables_dir), stream.hourly_counts_handler(root),
+    stream.run_available(_stream(spark, tables_dir, max_files), stream.hourly_counts_handler(root),
                          f"{root}/_checkpoint")
-    df = stream.read_last_load(spark, root, "hourly")
-    return df.select("feed", "window_start", "n_snapshots", "n_records")
+    counts = sinks.read_state(spark, root, "hourly", stream.HOURLY_DDL)
+    return spark.createDataFrame([], stream.HOURLY_DDL) if counts is None else counts
 
 
 # -- history-off replay, catalog and JDBC -----------------------------------------

@@ -66,6 +66,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def named_snapshots(files: DataFrame) -> DataFrame:
+    """Landed files with a snapshot's name, with the feed and capture time it tells."""
+    return with_snapshot_name(files).where(names.is_snapshot_name(F.col("file_name")))
+
+
 def decode_files(files: DataFrame, literal_text: str = "measures",
                  check_elements: bool = True) -> DataFrame:
     """Every delivered snapshot file with its decoded records, payload dropped.
@@ -74,8 +79,7 @@ def decode_files(files: DataFrame, literal_text: str = "measures",
     NULL when the payload is not a strict JSON array of objects (with
     ``check_elements`` off, null elements are left for the caller to flag).
     """
-    named = with_snapshot_name(files).where(names.is_snapshot_name(F.col("file_name")))
-    decoded = spread(named).withColumn(
+    decoded = spread(named_snapshots(files)).withColumn(
         "records", payload.parse_records(F.col("payload"), literal_text, check_elements))
     return decoded.select(*FILE_COLUMNS, "records")
 
@@ -238,6 +242,30 @@ class Archive:
             .alias("n_records"),
             j["nohist_valid"].alias("nohist_valid"))
 
+    # -- per snapshot, from names alone -------------------------------------
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """The earliest delivery of every snapshot name; no payload is read."""
+        return first_deliveries(named_snapshots(self.files.select("path", "file_name", "landed_at")))
+
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        """The earliest deliveries numbered per feed in arrival order (``seq``)."""
+        return self._keep(number_with_rank(
+            self.deliveries, ["feed"], ["landed_at", "file_name"], self._landed_bucket(),
+            F.lit(False), "seq", "arank", "last_arank").drop("arank", "last_arank"), "arrivals")
+
+    def _landed_bucket(self) -> F.Column:
+        return F.floor(F.unix_micros("landed_at") / F.lit(self.landed_bucket_seconds * 1_000_000))
+
+    def payloads(self) -> DataFrame:
+        """Earliest deliveries with their verbatim payloads, in the raw archive's shape."""
+        snap = self.deliveries.select("path", "feed", "scrape_time", "file_name", "landed_at")
+        return join_small(self.files.select("path", "payload"), snap, "path", "inner",
+                          self.broadcast_rows, cheap_to_count=True).select(
+            "feed", "scrape_time", F.col("scrape_time").cast("date").alias("scrape_date"),
+            "file_name", "landed_at", "payload")
+
     # -- per snapshot -----------------------------------------------------
     @cached_property
     def manifest(self) -> DataFrame:
@@ -249,9 +277,7 @@ class Archive:
         (the feed's highest arank) and is_last_accepted.
         """
         winners = first_deliveries(self.verdicts)
-        bucket_micros = self.landed_bucket_seconds * 1_000_000
-        bucket = F.floor(F.unix_micros("landed_at") / F.lit(bucket_micros))
-        out = number_with_rank(winners, ["feed"], ["landed_at", "file_name"], bucket,
+        out = number_with_rank(winners, ["feed"], ["landed_at", "file_name"], self._landed_bucket(),
                                F.col("verdict") == ACCEPTED, "seq", "arank", "last_arank")
         out = out.withColumn("is_last_accepted",
                              F.coalesce(F.col("arank") == F.col("last_arank"), F.lit(False)))
@@ -306,6 +332,8 @@ class Archive:
             return
         if "flat" in self.__dict__:
             self.flat.unpersist()
+        if "arrivals" in self.__dict__:
+            self.arrivals.unpersist()
         if "manifest" in self.__dict__:
             self.manifest.unpersist()
 

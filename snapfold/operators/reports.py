@@ -39,7 +39,7 @@ def feed_daily_stats(archive: Archive, late_seconds: int = 3600) -> DataFrame:
 
 def feed_gaps(archive: Archive, max_gap: int = 21600, bucket_seconds: int = 86400) -> DataFrame:
     """Stretches longer than ``max_gap`` seconds between consecutive captures of a feed."""
-    m = archive.manifest.select("feed", "epoch", "scrape_time")
+    m = archive.deliveries.select("feed", "epoch", "scrape_time")
     prev = previous_within(m, ["feed"], "epoch", bucket_seconds, ["scrape_time"], "prev")
     gap = F.col("epoch") - F.col("prev.epoch")
     return prev.where(gap > max_gap).select(
@@ -57,7 +57,7 @@ def late_arrivals(archive: Archive, bucket_seconds: int = 3600) -> DataFrame:
     listing its snapshots' times and arrival numbers, and the newer earlier
     arrivals are counted in it exactly.
     """
-    m = archive.manifest.select("feed", "file_name", "seq", "epoch", "scrape_time", "landed_at")
+    m = archive.arrivals.select("feed", "file_name", "seq", "epoch", "scrape_time", "landed_at")
     b = F.floor(F.col("seq") / archive.seq_bucket)
     per_bucket = m.groupBy("feed", b.alias("_b")).agg(F.max("epoch").alias("_bmax"))
     carry = per_bucket.select("feed", "_b", F.max("_bmax").over(
@@ -111,7 +111,7 @@ def duplicate_deliveries(files: DataFrame) -> DataFrame:
 def payload_key_drift(archive: Archive) -> DataFrame:
     """Which keys each feed's records carry, against the 23 expected keys."""
     maps = archive.record_maps()
-    found = maps.select("feed", F.explode(F.map_keys("record")).alias("key")).groupBy(
+    found = maps.select("feed", F.explode(F.array_distinct(F.map_keys("record"))).alias("key")).groupBy(
         "feed", "key").agg(F.count(F.lit(1)).alias("n_with"))
     totals = maps.groupBy("feed").agg(F.count(F.lit(1)).alias("n_total"))
     expected = totals.select("feed", F.explode(F.array(*[F.lit(k) for k in EXPECTED_KEYS]))
@@ -212,7 +212,7 @@ def approx_difficulty_quantiles(archive: Archive, accuracy: int = 10000) -> Data
     sketch = acc.groupBy("algo").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("d", [0.5, 0.9], accuracy).alias("q"))
-    j = join_small(acc, sketch, "algo", "inner", archive.broadcast_rows)
+    j = join_small(acc, sketch, "algo", "inner", archive.broadcast_rows, cheap_to_count=True)
     return j.groupBy("algo", "n").agg(
         F.min(F.when(F.col("d") == F.col("q")[0], F.col("difficulty"))).alias("p50"),
         F.min(F.when(F.col("d") == F.col("q")[1], F.col("difficulty"))).alias("p90"))

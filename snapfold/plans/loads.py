@@ -119,26 +119,38 @@ def status_key_collisions(appended: DataFrame, log: DataFrame) -> DataFrame:
     return appended.join(log.select(*keys), keys, "left_semi")
 
 
-def ingest_snapshot(archive: Archive, state: State, file_name: str, load_time: datetime,
-                    with_history: bool = True) -> dict[str, DataFrame]:
-    """Archive-then-load of one snapshot: its new tables and the rows it appends.
+def ingest_currencies(archive: Archive, state: State, file_name: str, load_time: datetime,
+                      with_history: bool = True) -> dict:
+    """One snapshot's currency load: ``feed``, ``appended_versions`` and the dimension of all feeds."""
+    info = _known(archive, file_name)
+    dim, versions = load_currencies(archive, state, file_name, load_time, with_history, info)
+    others = state.currency.where(F.col("feed") != info.feed)
+    return {"feed": info.feed, "appended_versions": versions,
+            "currency": others.select(*CURRENCY_NAMES).unionByName(dim)}
 
-    Returns ``appended_status`` (rows added to the log), ``appended_versions``
-    and the four new tables for all feeds.
-    """
+
+def ingest_status(archive: Archive, state: State, file_name: str, load_time: datetime) -> dict:
+    """One snapshot's status load: ``feed``, ``appended_status`` and the latest table of all feeds."""
+    info = _known(archive, file_name)
+    appended, latest = load_network_status(archive, state, file_name, load_time, info)
+    others = state.network_status_latest.where(F.col("feed") != info.feed)
+    return {"feed": info.feed, "appended_status": appended,
+            "network_status_latest": others.select(*STATUS_NAMES).unionByName(latest.select(*STATUS_NAMES))}
+
+
+def _known(archive: Archive, file_name: str) -> SnapshotInfo:
     info = snapshot_info(archive, file_name)
     if info is None:
         raise ValueError(f"no snapshot named {file_name!r}")
-    dim, versions = load_currencies(archive, state, file_name, load_time, with_history, info)
-    appended, latest = load_network_status(archive, state, file_name, load_time, info)
-    others = F.col("feed") != info.feed
-    return {
-        "appended_status": appended,
-        "appended_versions": versions,
-        "currency": state.currency.where(others).select(*CURRENCY_NAMES).unionByName(dim),
+    return info
+
+
+def ingest_snapshot(archive: Archive, state: State, file_name: str, load_time: datetime,
+                    with_history: bool = True) -> dict[str, DataFrame]:
+    """One snapshot's load: its new tables for all feeds and the rows it appends."""
+    out = (ingest_currencies(archive, state, file_name, load_time, with_history)
+           | ingest_status(archive, state, file_name, load_time))
+    return {k: v for k, v in out.items() if k != "feed"} | {
         "currency_historical": state.currency_historical.select(*CURRENCY_NAMES)
-        .unionByName(versions.select(*CURRENCY_NAMES)),
-        "network_status": changes.append_rows(state.network_status, appended),
-        "network_status_latest": state.network_status_latest.where(others)
-        .select(*STATUS_NAMES).unionByName(latest.select(*STATUS_NAMES)),
-    }
+        .unionByName(out["appended_versions"].select(*CURRENCY_NAMES)),
+        "network_status": changes.append_rows(state.network_status, out["appended_status"])}

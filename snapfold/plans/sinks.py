@@ -15,7 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.schemas import TABLES, conform
+from snapfold.schemas import TABLES, conform, ddl
+from snapfold.session import path_exists
+
+ARCHIVE_DDL = ("feed string, scrape_time timestamp_ntz, file_name string, landed_at timestamp, "
+               "payload string, scrape_date date")
 
 APPEND_TABLES = ("currency_historical", "network_status")
 STATE_TABLES = ("currency", "network_status_latest")
@@ -46,34 +50,54 @@ def write_load(spark: SparkSession, root: str, load_id: int,
     mark_committed(spark, root, load_id)
 
 
-def committed_loads(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the committed loads under ``root``, ascending."""
-    try:
-        ids = spark.read.parquet(f"{root}/_committed").select("load_id").distinct().collect()
-    except Exception:
-        return []
-    return sorted(r.load_id for r in ids)
+def last_committed(spark: SparkSession, root: str, below: int | None = None) -> int:
+    """The highest committed load number under ``root`` (and under ``below``); 0 if there is none.
+
+    Loads are numbered and committed in order, so every load up to it is committed.
+    """
+    if not path_exists(spark, f"{root}/_committed"):
+        return 0
+    marks = spark.read.schema("load_id int").parquet(f"{root}/_committed")
+    if below is not None:
+        marks = marks.where(F.col("load_id") < below)
+    return marks.agg(F.max("load_id")).first()[0] or 0
+
+
+def read_loads(spark: SparkSession, root: str, sub: str, columns: str,
+               below: int | None = None) -> DataFrame:
+    """Rows that committed loads wrote under ``root/sub``, with their ``load_id``; empty if none did."""
+    last = last_committed(spark, root, below)
+    schema = f"{columns}, load_id int"
+    if not last or not path_exists(spark, f"{root}/{sub}"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/{sub}").where(F.col("load_id") <= last)
+
 
+def read_state(spark: SparkSession, root: str, sub: str, columns: str,
+               below: int | None = None) -> DataFrame | None:
+    """What the last committed load that wrote ``root/sub`` left there, be it no rows.
 
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    None if no committed load wrote it.
+    """
+    if path_exists(spark, f"{root}/{sub}"):
+        for load_id in range(last_committed(spark, root, below), 0, -1):
+            if path_exists(spark, load_dir(root, sub, load_id)):
+                return spark.read.schema(columns).parquet(load_dir(root, sub, load_id))
+    return None
+
+
+def read_table(spark: SparkSession, root: str, table: str, below: int | None = None) -> DataFrame | None:
     """A table as committed loads left it, or None if nothing is committed.
 
     Appended tables are the union of all committed loads; state tables are
     the state written by the last committed load that wrote them.
     """
-    loads = committed_loads(spark, root)
-    if not loads:
-        return None
-    cols = [c for c, _ in TABLES[table]]
-    try:
-        df = spark.read.parquet(f"{root}/{table}")
-    except Exception:
-        return None
-    df = df.where(F.col("load_id").isin(loads))
+    columns = ddl(TABLES[table])
     if table in STATE_TABLES:
-        last = df.agg(F.max("load_id")).first()[0]
-        df = df.where(F.col("load_id") == last)
-    return df.select(*cols)
+        return read_state(spark, root, table, columns, below)
+    if not last_committed(spark, root, below):
+        return None
+    return read_loads(spark, root, table, columns, below).drop("load_id")
 
 
 def write_archive(new_snapshots: DataFrame, archive_dir: str) -> None:
@@ -83,11 +107,10 @@ def write_archive(new_snapshots: DataFrame, archive_dir: str) -> None:
     join on the archive's file names), so a retry or rerun adds nothing twice.
     """
     spark = new_snapshots.sparkSession
-    try:
-        existing = spark.read.parquet(archive_dir).select("file_name")
+    fresh = new_snapshots
+    if path_exists(spark, archive_dir):
+        existing = spark.read.schema(ARCHIVE_DDL).parquet(archive_dir).select("file_name")
         fresh = new_snapshots.join(existing, "file_name", "left_anti")
-    except Exception:
-        fresh = new_snapshots
     fresh = fresh.select("feed", "scrape_time", "scrape_date", "file_name", "landed_at",
                          "payload")
     fresh.write.mode("append").partitionBy("scrape_date").parquet(archive_dir)

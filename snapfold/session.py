@@ -65,8 +65,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists in whatever file system it names; other failures raise."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, jvm_path = _file_system(spark, path)
     return files.exists(jvm_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder; a missing one raises."""
+    files, jvm_path = _file_system(spark, path)
+    return files.getFileStatus(jvm_path).isDirectory()

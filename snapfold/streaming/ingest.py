@@ -25,14 +25,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapfold.functions import names
 from snapfold.functions.names import epoch_to_ntz
 from snapfold.operators.archive import ACCEPTED, Archive
 from snapfold.operators.sequence import join_small
 from snapfold.plans import catchup, sinks
 from snapfold.plans.loads import State
-from snapfold.schemas import SNAPSHOT_FILES_DDL, empty_table
+from snapfold.schemas import SNAPSHOT_FILES_DDL, TABLES, empty_table
+from snapfold.session import is_folder
 
 SEEN = "_seen"
+HOURLY_DDL = "feed string, window_start timestamp_ntz, n_snapshots bigint, n_records bigint"
+VALIDATION_DDL = ("feed string, file_name string, scrape_time timestamp_ntz, verdict string, "
+                  "reasons array<string>")
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files: int = 1000) -> DataFrame:
@@ -46,67 +51,50 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files: int = 1000)
                      F.col("value").alias("payload"))
 
 
-def landed_table_stream(spark: SparkSession, table_dir: str, file_glob: str = "*.parquet",
-                        max_files: int = 100) -> DataFrame:
-    """New Parquet files of a landed-files table as a stream."""
-    return (spark.readStream.schema(SNAPSHOT_FILES_DDL)
-            .option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", str(max_files)).parquet(table_dir))
+def landed_table_stream(spark: SparkSession, table: str, max_files: int = 100) -> DataFrame:
+    """New Parquet files of a landed-files table as a stream.
 
-
-def _read_committed(spark: SparkSession, root: str, sub: str, below: int) -> DataFrame | None:
-    loads = [k for k in sinks.committed_loads(spark, root) if k < below]
-    if not loads:
-        return None
-    try:
-        df = spark.read.parquet(f"{root}/{sub}")
-    except Exception:
-        return None
-    return df.where(F.col("load_id").isin(loads))
+    The table is a folder of part files, as Spark writes it, or a single file.
+    """
+    reader = (spark.readStream.schema(SNAPSHOT_FILES_DDL)
+              .option("maxFilesPerTrigger", str(max_files)))
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    folder, name = table.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def fresh_snapshots(batch: DataFrame, root: str, load_id: int) -> DataFrame:
-    """Files of a batch whose names no earlier committed load has seen."""
-    seen = _read_committed(batch.sparkSession, root, SEEN, load_id)
-    if seen is None:
-        return batch
+    """Files of a batch whose names no earlier committed load has seen.
+
+    Names seen are kept by capture date, and only the batch's range of dates is read.
+    """
+    date = names.epoch_to_ntz(names.epoch_of(F.col("file_name"))).cast("date")
+    first, last = batch.where(names.is_snapshot_name(F.col("file_name"))).agg(
+        F.min(date), F.max(date)).first()
+    seen = sinks.read_loads(batch.sparkSession, root, SEEN, "file_name string, scrape_date date", load_id)
+    seen = seen.where(F.col("scrape_date").between(F.lit(first), F.lit(last)))
     return batch.join(seen.select("file_name"), "file_name", "left_anti")
 
 
 def state_before(spark: SparkSession, root: str, load_id: int, seed: State | None) -> State:
     """The four tables as left by committed loads numbered below ``load_id``."""
-    loads = [k for k in sinks.committed_loads(spark, root) if k < load_id]
     tables = {}
-    for name in ("currency", "currency_historical", "network_status", "network_status_latest"):
+    for name in TABLES:
         base = getattr(seed, name) if seed is not None else empty_table(spark, name)
-        cols = base.columns
-        try:
-            df = spark.read.parquet(f"{root}/{name}").where(F.col("load_id").isin(loads))
-        except Exception:
-            df = None
-        if df is None or not loads:
+        written = sinks.read_table(spark, root, name, load_id)
+        if written is None:
             tables[name] = base
-            continue
-        if name in sinks.STATE_TABLES:
-            written = df.select("load_id").distinct().agg(F.max("load_id")).first()[0]
-            tables[name] = base if written is None else df.where(
-                F.col("load_id") == written).select(*cols)
+        elif name in sinks.STATE_TABLES:
+            tables[name] = written.select(*base.columns)
         else:
-            tables[name] = base.select(*cols).unionByName(df.select(*cols))
+            tables[name] = base.unionByName(written.select(*base.columns))
     return State(**tables)
 
 
-def archive_rows(a: Archive) -> DataFrame:
-    """First deliveries with their payload, in the archive's shape."""
-    m = a.manifest.select("path", "feed", "scrape_time", "file_name", "landed_at")
-    j = join_small(a.files.select("path", "payload"), m, "path", "inner", a.broadcast_rows,
-                   cheap_to_count=True)
-    return j.select("feed", "scrape_time", F.col("scrape_time").cast("date").alias("scrape_date"),
-                    "file_name", "landed_at", "payload")
-
-
 def _commit(spark: SparkSession, root: str, load_id: int, seen: DataFrame) -> None:
-    seen.select("file_name").write.mode("overwrite").parquet(f"{root}/{SEEN}/load_id={load_id}")
+    seen.select("file_name", F.col("scrape_time").cast("date").alias("scrape_date")).write.mode(
+        "overwrite").partitionBy("scrape_date").parquet(f"{root}/{SEEN}/load_id={load_id}")
     sinks.mark_committed(spark, root, load_id)
 
 
@@ -115,10 +103,9 @@ def archive_handler(root: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_id = batch_id + 1
         a = Archive(fresh_snapshots(batch, root, load_id))
-        archive_rows(a).write.mode("overwrite").partitionBy("scrape_date").parquet(
+        a.payloads().write.mode("overwrite").partitionBy("scrape_date").parquet(
             f"{root}/archive/load_id={load_id}")
-        _commit(batch.sparkSession, root, load_id, a.manifest)
-        a.unpersist()
+        _commit(batch.sparkSession, root, load_id, a.deliveries)
     return handle
 
 
@@ -145,7 +132,7 @@ def ingest_handler(root: str, seed: State | None) -> Callable[[DataFrame, int],
         spark = batch.sparkSession
         load_id = batch_id + 1
         a = Archive(fresh_snapshots(batch, root, load_id))
-        archive_rows(a).write.mode("overwrite").partitionBy("scrape_date").parquet(
+        a.payloads().write.mode("overwrite").partitionBy("scrape_date").parquet(
             f"{root}/archive/load_id={load_id}")
         out = catchup.catch_up(a, state_before(spark, root, load_id, seed))
         a.manifest.select("feed", "file_name", "verdict", "reasons").where(
@@ -172,11 +159,9 @@ def hourly_counts_handler(root: str) -> Callable[[DataFrame, int], None]:
             F.count(F.lit(1)).alias("n_snapshots"),
             F.coalesce(F.sum(F.when(F.col("verdict") == ACCEPTED, F.col("n_records"))),
                        F.lit(0)).cast("bigint").alias("n_records"))
-        prior = _read_committed(spark, root, "hourly", load_id)
+        prior = sinks.read_state(spark, root, "hourly", HOURLY_DDL, load_id)
         if prior is not None:
-            last = prior.agg(F.max("load_id")).first()[0]
-            prev = prior.where(F.col("load_id") == last).drop("load_id")
-            counts = prev.unionByName(counts).groupBy("feed", "window_start").agg(
+            counts = prior.unionByName(counts).groupBy("feed", "window_start").agg(
                 F.sum("n_snapshots").cast("bigint").alias("n_snapshots"),
                 F.sum("n_records").cast("bigint").alias("n_records"))
         counts.write.mode("overwrite").parquet(f"{root}/hourly/load_id={load_id}")
@@ -192,20 +177,3 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-
-
-def read_loads(spark: SparkSession, root: str, sub: str) -> DataFrame | None:
-    """Rows of all committed loads under ``root/sub``."""
-    loads = sinks.committed_loads(spark, root)
-    if not loads:
-        return None
-    return spark.read.parquet(f"{root}/{sub}").where(F.col("load_id").isin(loads))
-
-
-def read_last_load(spark: SparkSession, root: str, sub: str) -> DataFrame | None:
-    """Rows of the last committed load that wrote ``root/sub``."""
-    df = read_loads(spark, root, sub)
-    if df is None:
-        return None
-    last = df.agg(F.max("load_id")).first()[0]
-    return df.where(F.col("load_id") == last)

@@ -11,7 +11,7 @@ import tempfile
 
 from snapfold.operators import replay
 from snapfold.operators.archive import Archive
-from snapfold.plans import catchup
+from snapfold.plans import catchup, sinks
 from snapfold.plans.loads import State
 from snapfold.schemas import empty_table
 from snapfold.sources.snapshots import read_landing_dir
@@ -61,12 +61,12 @@ def test_batch_and_stream_sources(spark):
     root = tempfile.mkdtemp(prefix="landing-stream-")
     ingest.run_available(ingest.landing_stream(spark, folder, max_files=2),
                          ingest.ingest_handler(root, empty_state(spark)), f"{root}/_checkpoint")
-    streamed = ingest.read_loads(spark, root, "network_status")
+    streamed = sinks.read_table(spark, root, "network_status")
     expected = catchup.catch_up(a, empty_state(spark))["network_status"]
     cols = ["feed", "scrape_time", "symbol", "current_blocks"]
     assert sorted(map(tuple, streamed.select(*cols).collect())) == \
         sorted(map(tuple, expected.select(*cols).collect()))
     # Several micro-batches ran, and the last latest table is the final snapshot.
     assert len({r.load_id for r in spark.read.parquet(f"{root}/_committed").collect()}) >= 2
-    latest = ingest.read_last_load(spark, root, "network_status_latest")
+    latest = sinks.read_table(spark, root, "network_status_latest")
     assert [(r.symbol, r.current_blocks) for r in latest.collect()] == [("A", 2)]

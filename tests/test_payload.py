@@ -28,6 +28,15 @@ def test_strict_json(spark):
     assert got[11] == [{"a": "1"}]
 
 
+def test_text_after_the_array_or_around_it_is_refused(spark):
+    # Deliberately corrupted payloads, made up for the test.
+    texts = ['[{"a":"1"}][{"b":"2"}]', '[{"a":"1"}] x ]', '[{"a":"1"}]]', '[{1:"a"}]', '[{"a":"1"}],[]',
+             '[[{"a":"1"}]]', '[{"a":"1"}],']
+    assert _decode(spark, texts) == [None] * len(texts)
+    df = spark.createDataFrame([(t,) for t in texts], "p string")
+    assert {r.r for r in df.select(parse_records(F.col("p"), "measures").alias("r")).collect()} == {None}
+
+
 def test_literal_text_kept(spark):
     got = _decode(spark, [
         '[{"a":1.50,"b":169778771008858580.0000,"c":0,"d":-12,"e":1e5,'
