@@ -65,9 +65,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, by its text and by its source and language."""
     docs = read(spark, tables_dir, "documents")
-    labels = read(spark, tables_dir, "labels").where("quality IS NOT NULL")
-    labelled = docs.join(labels.select("doc_id", (F.col("quality") == 1).alias("good")), "doc_id")
-    model = quality.fit_quality(labelled.where(~held_out()).select("text", "good", F.col("doc_id").alias("seed")))
+    labels = read(spark, tables_dir, "labels").where(~held_out())
+    model = quality.fit_quality(docs, labels.select("doc_id", (F.col("quality") == 1).alias("good")))
     return quality.judge_quality(docs, model, host=F.col("source"), path=F.col("lang"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.llm import words
-from snapfold.llm.linear import fit_machine, sample_vectors, text_vectors
+from snapfold.llm.linear import draw, fit_machine, sample_vectors, text_vectors
 
 UNKNOWN = "und"
 
@@ -81,9 +81,9 @@ def fit_languages(labelled: DataFrame, per_language: int = 300, text_column: str
     by a hash of ``seed_column``, so the same rows are chosen on every run.  Rows
     without a language or without text teach nothing.  Raises ValueError if no row is left.
     """
-    x, codes = sample_vectors(
-        labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("label"),
-                        F.col(seed_column).alias("seed")), per_language, _FOLDED)
+    rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("label"),
+                           F.col(seed_column).alias("seed")).where("text != ''")
+    x, codes = sample_vectors(draw(rows, per_language), _FOLDED)
     languages = sorted(set(codes))
     y = np.array([languages.index(code) for code in codes])
 

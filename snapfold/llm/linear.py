@@ -34,21 +34,25 @@ def text_vectors(block: words.Block, fold: np.ndarray) -> np.ndarray:
     return rows
 
 
-def sample_vectors(labelled: DataFrame, per_label: int, fold: np.ndarray) -> tuple[np.ndarray, list]:
-    """Vectors and labels of about ``per_label`` texts of each label, and never over twice that.
+def draw(labelled: DataFrame, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each label, and never over twice that for all labels together.
 
-    ``labelled`` has the columns ``text``, ``label`` (string) and ``seed``; the same rows
-    are drawn on every run, by a hash of ``seed``.  Rows without text or label are not
-    drawn.  Raises ValueError if there are none.
+    ``labelled`` has the columns ``label`` (string) and ``seed``; the same rows are drawn on
+    every run, by a hash of ``seed``.  Rows without a label are not drawn.  Raises ValueError
+    if there are none.
     """
-    rows = labelled.where("label IS NOT NULL AND text IS NOT NULL AND text != ''")
+    rows = labelled.where("label IS NOT NULL")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not sizes:
         raise ValueError("no labelled text to learn from")
     shares = F.create_map(*[F.lit(x) for label in sorted(sizes)
                             for x in (label, int(min(1, per_label / sizes[label]) * (1 << 30)))])
-    draw = F.pmod(F.xxhash64("seed"), F.lit(1 << 30))
+    chance = F.pmod(F.xxhash64("seed"), F.lit(1 << 30))
+    return rows.where(chance < shares[F.col("label")]).limit(2 * per_label * len(sizes))
 
+
+def sample_vectors(drawn: DataFrame, fold: np.ndarray) -> tuple[np.ndarray, list]:
+    """Vectors and labels of a bounded sample with the columns ``text`` and ``label``."""
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data = [row.tobytes() for block in words.blocks(batch.column("text"))
@@ -56,9 +60,7 @@ def sample_vectors(labelled: DataFrame, per_label: int, fold: np.ndarray) -> tup
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(data, pa.binary())],
                                              names=["label", "vector"])
 
-    sample = (rows.where(draw < shares[F.col("label")]).select("text", "label")
-              .mapInArrow(vectors, "label string, vector binary")
-              .limit(2 * per_label * len(sizes)).toArrow()
+    sample = (drawn.select("text", "label").mapInArrow(vectors, "label string, vector binary").toArrow()
               .sort_by([("label", "ascending"), ("vector", "ascending")]))
     data = b"".join(sample["vector"].to_pylist())
     return np.frombuffer(data, np.float32).reshape(-1, BUCKETS), sample["label"].to_pylist()

@@ -19,18 +19,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.llm import words
-from snapfold.llm.linear import fit_machine, sample_vectors, text_vectors
+from snapfold.llm.linear import draw, fit_machine, sample_vectors, text_vectors
 from snapfold.llm.tables import written
 
 _AS_IS = np.arange(256, dtype=np.uint8)
 SLOPE = 3.0                   # log odds for each unit of the machine's margin
 
 
-def fit_quality(labelled: DataFrame, per_label: int = 600) -> tuple[np.ndarray, float]:
-    """Learn from ``text``, ``good`` (boolean) and ``seed``; about ``per_label`` texts of each kind."""
-    x, labels = sample_vectors(labelled.select("text", F.col("good").cast("string").alias("label"), "seed"),
-                               per_label, _AS_IS)
-    return fit_machine(x, np.where(np.array(labels) == "true", 1.0, -1.0))
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 600, id_column: str = "doc_id",
+                text_column: str = "text") -> tuple[np.ndarray, float]:
+    """Learn from about ``per_label`` good and as many bad documents.
+
+    ``labels`` has the documents' ids and ``good`` (boolean).  Only the labels drawn are
+    joined with texts; there are at most ``4 * per_label``, so they are broadcast.
+    """
+    drawn = draw(labels.select(id_column, F.col("good").cast("string").alias("label"),
+                               F.col(id_column).alias("seed")), per_label)
+    texts = docs.join(F.broadcast(drawn), id_column).select(F.col(text_column).alias("text"), "label")
+    x, found = sample_vectors(texts, _AS_IS)
+    return fit_machine(x, np.where(np.array(found) == "true", 1.0, -1.0))
 
 
 def _log_odds(p: Column) -> Column:
