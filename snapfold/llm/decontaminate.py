@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from snapfold.llm.tables import written
 
-BROADCAST_ROWS = 1_000_000    # of a hash, an id and a size: some 50 MB in memory
+BROADCAST_ROWS = 500_000      # of two or three numbers and a short text: some 50 MB in memory
 
 
 def _words(text: Column) -> Column:
@@ -63,14 +63,18 @@ def find_test_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     minima = items.select(F.explode(F.slice(hashes, 1, F.col("n") - F.col("needed") + 1)).alias("hash"),
                           "needed").groupBy("hash").agg(F.min("needed").alias("needed"))
 
-    docs = docs.select(F.col(id_column).alias("doc"), _words(F.col(text_column)).alias("words")) \
-        .where("doc IS NOT NULL AND size(words) > 0")
-    met = (docs.select("doc", F.size("words").alias("size"), F.explode(
+    docs = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("body")) \
+        .where("doc IS NOT NULL AND body IS NOT NULL")
+    split = docs.select("doc", _words(F.col("body")).alias("words")).where("size(words) > 0")
+    met = (split.select("doc", F.size("words").alias("size"), F.explode(
         _shingles(F.col("words"), width, lambda *w: F.xxhash64(F.concat_ws(" ", *w)))).alias("hash"))
         .join(_small(minima), "hash").where("size >= needed").select("doc").distinct())
+    met = written(met, "documents-met")
 
     parts = items.select("item", "n", "needed", F.explode("shingles").alias("shingle"))
-    shared = (docs.join(met, "doc", "left_semi")
+    # Texts are joined as they are: split into words they are twice as large.
+    shared = (docs.join(_small(met), "doc", "left_semi")
+              .select("doc", _words(F.col("body")).alias("words")).where("size(words) > 0")
               .select("doc", F.explode(_shingles(F.col("words"), width, lambda *w: F.concat_ws(" ", *w)))
                       .alias("shingle"))
               .join(_small(parts), "shingle").distinct()
