@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from snapfold.functions import names
 from snapfold.functions.casts import MEASURE_COLUMNS
 from snapfold.operators import archive as arch
-from snapfold.operators import changes, checks, history, nohistory, parse, replay, reports
+from snapfold.operators import (changes, checks, history, nohistory, parse, peers, replay,
+                                reports)
 from snapfold.operators.sequence import join_small
 from snapfold.plans import catalog, catchup, loads, sinks
 from snapfold.plans.loads import State
@@ -714,3 +715,19 @@ def coin_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_feed_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per coin and capture hour, the spread of readings across feeds."""
     return reports.cross_feed_spread(archive_of(spark, tables_dir))
+
+
+# -- feeds that share coins ---------------------------------------------------------
+def peer_archive(spark: SparkSession, tables_dir: str) -> arch.Archive:
+    """The archive of feeds that report on one common set of coins."""
+    return arch.Archive(snapshots.read_snapshot_table(spark, f"{tables_dir}/peer_snapshot_files.parquet"))
+
+
+def feed_lag_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feeds ranked by how often their heights trail those of other feeds."""
+    return peers.feed_lag_ranking(peer_archive(spark, tables_dir))
+
+
+def merge_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One robust hourly series per coin from all feeds."""
+    return peers.merge_feeds(peer_archive(spark, tables_dir))
