@@ -1,6 +1,7 @@
 """The change-capture rules, one scenario each, on small hand-built snapshots.
 
-Payloads here are made up for the tests.  Each scenario lands a few snapshots
+Payloads are made up for the tests, but for a few that use values of real coins.
+Each scenario lands a few snapshots
 of one feed and checks the one-pass replay, the catch-up fold and the
 single-snapshot loads against the expected tables.
 """
