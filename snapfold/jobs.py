@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from snapfold.functions import names
 from snapfold.functions.casts import MEASURE_COLUMNS
 from snapfold.operators import archive as arch
-from snapfold.operators import (changes, checks, history, nohistory, parse, peers, replay,
-                                reports)
+from snapfold.operators import (changes, checks, history, mining, nohistory, parse, peers,
+                                replay, reports)
 from snapfold.operators.sequence import join_small
 from snapfold.plans import catalog, catchup, loads, sinks
 from snapfold.plans.loads import State
-from snapfold.session import new_run_dir
+from snapfold.session import new_run_dir, path_exists, written
 from snapfold.sources import snapshots
 from snapfold.streaming import ingest as stream
 from snapfold import schemas
@@ -415,13 +415,19 @@ def replace_latest(spark: SparkSession, tables_dir: str,
 
 
 # -- whole loads ------------------------------------------------------------------
-def one_snapshot(spark: SparkSession, tables_dir: str, file_name: str | None,
+def one_snapshot(spark: SparkSession, tables_dir: str, file_name: str | None, root: str,
                  feed: str = "api") -> tuple[arch.Archive, str]:
     """An archive of one snapshot alone, so that a load decodes nothing else.
 
     Without a name, it is the most recently arrived snapshot of ``feed`` (else of any feed).
+    Snapshots withdrawn under ``root`` are never loaded.
     """
     files = snapshot_files(spark, tables_dir)
+    if path_exists(spark, f"{root}/withdrawn"):
+        withdrawn = spark.read.parquet(f"{root}/withdrawn")
+        if file_name is not None and withdrawn.where(F.col("file_name") == file_name).count():
+            raise ValueError(f"snapshot {file_name} was withdrawn")
+        files = files.join(withdrawn.select("file_name"), "file_name", "left_anti")
     if file_name is None:
         arrived = arch.Archive(files).deliveries
         row = arrived.orderBy((F.col("feed") == feed).desc(), F.col("landed_at").desc(),
@@ -449,7 +455,7 @@ def load_currencies(spark: SparkSession, tables_dir: str, file_name: str | None
     Returns the feed's dimension.  Loads given the same ``root`` continue from each other.
     """
     root = root or new_run_dir(spark, "load-currencies")
-    a, file_name = one_snapshot(spark, tables_dir, file_name)
+    a, file_name = one_snapshot(spark, tables_dir, file_name, root)
     state, load_id = state_for_load(spark, tables_dir, root)
     out = loads.ingest_currencies(a, state, file_name, load_time, with_history)
     sinks.write_load(spark, root, load_id, {"currency": out["currency"],
@@ -465,7 +471,7 @@ def load_network_status(spark: SparkSession, tables_dir: str, file_name: str | N
     log, neither table changes and the refused rows go to ``status_failures``.
     """
     root = root or new_run_dir(spark, "load-status")
-    a, file_name = one_snapshot(spark, tables_dir, file_name)
+    a, file_name = one_snapshot(spark, tables_dir, file_name, root)
     state, load_id = state_for_load(spark, tables_dir, root)
     out = loads.ingest_status(a, state, file_name, load_time)
     _write_status(spark, root, load_id, state, out)
@@ -496,7 +502,7 @@ def ingest_snapshot(spark: SparkSession, tables_dir: str, file_name: str | None
     Loads given the same ``root`` continue from each other.
     """
     root = root or new_run_dir(spark, "ingest")
-    a, file_name = one_snapshot(spark, tables_dir, file_name)
+    a, file_name = one_snapshot(spark, tables_dir, file_name, root)
     sinks.write_archive(a.payloads(), f"{root}/archive")
     state, load_id = state_for_load(spark, tables_dir, root)
     a.manifest.select("feed", "file_name", "verdict", F.explode("reasons").alias("reason")).write.mode(
@@ -537,10 +543,7 @@ def replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the four tables from the archive alone; per-feed report of what went in."""
     root = new_run_dir(spark, "replay")
     a = archive_of(spark, tables_dir, f"{root}/_staging")
-    tables = {"currency": replay.replay_currency(a),
-              "currency_historical": replay.replay_currency_history(a),
-              "network_status": replay.replay_status_log(a),
-              "network_status_latest": replay.replay_status_latest(a)}
+    tables = replay.replay_tables(a)
     a.manifest_view().join(a.manifest.select("file_name", "reasons"), "file_name").write.mode(
         "overwrite").parquet(f"{root}/manifest")
     sinks.write_load(spark, root, 1, tables)
@@ -567,11 +570,7 @@ def quarantine_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = join_small(files, bad, "path", "inner", a.broadcast_rows, cheap_to_count=True).select(
         "feed", "file_name", "landed_at", "verdict", "reasons", "payload")
     q.write.mode("overwrite").parquet(f"{root}/quarantine")
-    sinks.write_load(spark, root, 1, {
-        "currency": replay.replay_currency(a),
-        "currency_historical": replay.replay_currency_history(a),
-        "network_status": replay.replay_status_log(a),
-        "network_status_latest": replay.replay_status_latest(a)})
+    sinks.write_load(spark, root, 1, replay.replay_tables(a))
     return spark.read.parquet(f"{root}/quarantine")
 
 
@@ -595,6 +594,51 @@ def reload_last_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return appended.select("feed", "scrape_time", "symbol")
 
 
+def withdraw_snapshots(spark: SparkSession, tables_dir: str, feeds: list[str] | None = None,
+                       start: datetime = datetime(2024, 4, 1), end: datetime = datetime(2024, 5, 1),
+                       root: str | None = None) -> DataFrame:
+    """Rebuild the tables without snapshots captured by mistake; how the change log differs.
+
+    Snapshots of ``feeds`` (all by default) captured from ``start`` until before ``end``
+    (UTC) go.  Their payloads stay in the archive, and their names are kept so that single
+    loads under the same ``root``, which must be new, refuse them.
+    """
+    root = root or new_run_dir(spark, "withdraw")
+    a = archive_of(spark, tables_dir, f"{root}/_staging")
+    first, last = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (start, end))
+    unwanted = (F.col("scrape_time") >= first) & (F.col("scrape_time") < last)
+    if feeds is not None:
+        unwanted = unwanted & F.col("feed").isin(feeds)
+    sinks.write_archive(a.payloads(), f"{root}/archive")
+    a.manifest.where(unwanted).select("feed", "file_name", "scrape_time").write.parquet(f"{root}/withdrawn")
+    rest = a.excluding(unwanted, f"{root}/_staging_rest")
+    sinks.write_load(spark, root, 1, replay.replay_tables(rest))
+    return reports.log_difference(replay.replay_status_log(a), sinks.read_table(spark, root, "network_status"))
+
+
+def shadow_rebuild(spark: SparkSession, tables_dir: str, suffix: str = "_test",
+                   database: str = "change_capture") -> DataFrame:
+    """Rebuild the tables under other names, and list where the live dimension disagrees.
+
+    The live tables are only read.  The rebuilt ones are dropped after the comparison.
+    """
+    root = new_run_dir(spark, "shadow")
+    a = archive_of(spark, tables_dir, f"{root}/_staging")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    made = []
+    try:
+        for table, rows in replay.replay_tables(a).items():
+            shadow = f"{database}.{table}{suffix}"
+            catalog.create_empty_table(spark, table, shadow, f"{root}/{table}")
+            made.append(shadow)
+            schemas.conform(rows, table).write.insertInto(shadow)
+        rebuilt = spark.table(f"{database}.currency{suffix}")
+        return written(reports.dimension_difference(state_table(spark, tables_dir, "currency"), rebuilt), "differences")
+    finally:
+        for shadow in made:
+            catalog.drop_table(spark, shadow)
+
+
 # -- streams ----------------------------------------------------------------------
 ARCHIVE_COLUMNS = ("feed", "scrape_time", "scrape_date", "file_name", "landed_at", "payload")
 
@@ -690,10 +734,7 @@ def jdbc_sink(spark: SparkSession, tables_dir: str, url: str | None = None,
     most 31 decimal digits, so measures travel as text there.
     """
     a = archive_of(spark, tables_dir)
-    tables = {"currency": replay.replay_currency(a),
-              "currency_historical": replay.replay_currency_history(a),
-              "network_status": replay.replay_status_log(a),
-              "network_status_latest": replay.replay_status_latest(a)}
+    tables = replay.replay_tables(a)
     as_text = url is None
     if url is None:
         url = f"jdbc:derby:{new_run_dir(spark, 'derby')}/db;create=true"
@@ -731,3 +772,13 @@ def feed_lag_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One robust hourly series per coin from all feeds."""
     return peers.merge_feeds(peer_archive(spark, tables_dir))
+
+
+def match_coins_across_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which listings of different feeds are the same coin."""
+    return peers.match_coins(peer_archive(spark, tables_dir))
+
+
+def mining_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Switching between an algorithm's best-paying coins against staying with one."""
+    return mining.mining_backtest(archive_of(spark, tables_dir))

@@ -326,6 +326,19 @@ class Archive:
         return join_small(maps, snap, "path", "inner", self.broadcast_rows,
                           cheap_to_count=True).drop("path")
 
+    def excluding(self, unwanted: F.Column, staging_dir: str | None = None) -> Archive:
+        """This archive as if some snapshots had never landed.
+
+        ``unwanted`` is a condition on ``feed``, ``file_name`` or ``scrape_time``.  Records
+        decoded here are used again; only the order of arrival is numbered anew.
+        """
+        keep = ~F.coalesce(unwanted, F.lit(False))
+        files = named_snapshots(self.files).where(keep).select(*self.files.columns)
+        rest = Archive(files, self.landed_bucket_seconds, self.seq_bucket, self.broadcast_rows,
+                       self.storage_level, staging_dir)
+        rest.flat = self.flat.where(keep)
+        return rest
+
     def unpersist(self) -> None:
         """Release the cached per-file and per-snapshot tables."""
         if self.staging_dir is not None:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from snapfold.functions.casts import MEASURE_COLUMNS
 from snapfold.functions.names import epoch_to_ntz
 from snapfold.operators.archive import Archive
+from snapfold.operators.components import connected_components
+from snapfold.session import written
 
 COIN_HOUR = ["symbol", "hour"]
 
@@ -50,3 +52,24 @@ def merge_feeds(archive: Archive) -> DataFrame:
         F.count("*").alias("n_feeds"), *[F.array_sort(F.collect_list(m)).alias(m) for m in MEASURE_COLUMNS])
     return merged.select(*COIN_HOUR, "n_feeds", *[
         F.get(m, (F.ceil(F.size(m) / 2) - 1).cast("int")).alias(m) for m in MEASURE_COLUMNS])
+
+
+def match_coins(archive: Archive) -> DataFrame:
+    """Which listings of all feeds are the same coin, although tickers and names differ.
+
+    A listing is a symbol of a feed.  Two match if both have ever had the same name and
+    algo, whatever the name's case and outer spaces; a chain of matches makes one coin.
+    The coin is named by its smallest listing.
+    """
+    named = written(archive.currency_valid_records().select(
+        F.struct("feed", "symbol").alias("listing"), F.upper(F.trim("name")).alias("name"), "algo")
+        .distinct(), "listings")
+    # One link from each listing to the smallest of the same name, not one for every pair.
+    least = named.where("name != ''").groupBy("name", "algo").agg(F.min("listing").alias("least"))
+    roots = connected_components(named.join(least, ["name", "algo"]).select("listing", "least"))
+    coins = named.select("listing").distinct().join(
+        roots.withColumnRenamed("node", "listing"), "listing", "left").select(
+        "listing", F.coalesce("root", "listing").alias("coin"))
+    sizes = coins.groupBy("coin").agg(F.count("*").alias("n_listings"))
+    return coins.join(sizes, "coin").select(
+        "listing.*", F.col("coin.feed").alias("coin_feed"), F.col("coin.symbol").alias("coin_symbol"), "n_listings")

@@ -101,3 +101,11 @@ def replay_currency_history(archive: Archive) -> DataFrame:
         F.min(F.struct("seq", "epoch")).alias("first"))
     return agg.select("feed", "symbol", "name", "algo",
                       epoch_to_instant(F.col("first.epoch")).alias("db_update_time"))
+
+
+def replay_tables(archive: Archive) -> dict[str, DataFrame]:
+    """All four tables after the replay, by name."""
+    return {"currency": replay_currency(archive),
+            "currency_historical": replay_currency_history(archive),
+            "network_status": replay_status_log(archive),
+            "network_status_latest": replay_status_latest(archive)}

@@ -16,7 +16,7 @@ from snapfold.functions.names import epoch_to_ntz, ntz_as_utc
 from snapfold.functions.payload import EXPECTED_KEYS
 from snapfold.operators.archive import ACCEPTED, REJECTED, STATUS_REJECTED, Archive
 from snapfold.functions.decimals import exact_difference
-from snapfold.operators.sequence import join_small, previous_within
+from snapfold.operators.sequence import join_small, number_with_rank, number_within, previous_within
 
 KEY = ["feed", "symbol"]
 
@@ -48,44 +48,29 @@ def feed_gaps(archive: Archive, max_gap: int = 21600, bucket_seconds: int = 8640
 
 
 def late_arrivals(archive: Archive, bucket_seconds: int = 3600) -> DataFrame:
-    """Snapshots that arrived after a newer snapshot of the same feed.
-
-    A snapshot is late when the newest capture time among the feed's earlier
-    arrivals exceeds its own; that running maximum is found per bucket of
-    arrival order.  Only late snapshots are then compared, with the capture-time
-    buckets between their own time and that maximum: each bucket is one row
-    listing its snapshots' times and arrival numbers, and the newer earlier
-    arrivals are counted in it exactly.
+    """Snapshots that arrived after a newer snapshot of the same feed, and after how many.
+
+    Snapshots are numbered by capture time.  For any two, there is exactly one level at
+    which halving blocks of these numbers puts the older in the lower and the newer in
+    the upper half of one block.  So each snapshot counts, level by level, the earlier
+    arrivals in the other half of its block: n log n rows in all, however late or
+    wrongly dated a snapshot is.
     """
-    m = archive.arrivals.select("feed", "file_name", "seq", "epoch", "scrape_time", "landed_at")
-    b = F.floor(F.col("seq") / archive.seq_bucket)
-    per_bucket = m.groupBy("feed", b.alias("_b")).agg(F.max("epoch").alias("_bmax"))
-    carry = per_bucket.select("feed", "_b", F.max("_bmax").over(
-        Window.partitionBy("feed").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"))
-    inner = Window.partitionBy("feed", "_b").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, -1)
-    running = (m.withColumn("_b", b).withColumn("_local", F.max("epoch").over(inner))
-               .join(carry, ["feed", "_b"], "inner")
-               .withColumn("_newest_before", F.greatest("_local", "_carry")))
-    late = running.where(F.col("_newest_before") > F.col("epoch"))
-    first_b = F.floor((F.col("epoch") + 1) / bucket_seconds)
-    last_b = F.floor(F.col("_newest_before") / bucket_seconds)
-    probes = late.select("feed", "file_name", "seq", "epoch",
-                         F.explode(F.sequence(first_b, last_b)).alias("_tb"))
-    # One row per (feed, capture hour) holding its snapshots' (epoch, seq),
-    # so a late snapshot meets one row per hour it spans, not every snapshot.
-    hours = m.groupBy("feed", F.floor(F.col("epoch") / bucket_seconds).alias("_tb")).agg(
-        F.collect_list(F.struct("epoch", "seq")).alias("_snaps"))
-    hits = probes.join(hours, ["feed", "_tb"], "inner").select(
-        "feed", "file_name",
-        F.size(F.filter("_snaps", lambda o: (o["seq"] < F.col("seq"))
-                        & (o["epoch"] > F.col("epoch")))).alias("_n"))
-    counts = hits.groupBy("feed", "file_name").agg(F.sum("_n").cast("bigint").alias("newer_before"))
+    m = archive.arrivals.where("epoch IS NOT NULL").select(
+        "feed", "file_name", "seq", "epoch", "scrape_time", "landed_at")
+    placed = number_within(m, ["feed"], ["epoch", "seq"], F.floor(F.col("epoch") / bucket_seconds), "place")
+    levels = max((archive.arrivals.agg(F.max("seq")).first()[0] or 0).bit_length(), 1)
+    halves = placed.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))).withColumn(
+        "block", F.expr("shiftright(place, level + 1)"))
+    lower = F.expr("shiftright(place, level) % 2 = 0")
+    counted = number_with_rank(halves, ["feed", "level", "block"], ["seq"],
+                               F.floor(F.col("seq") / archive.seq_bucket), lower, "n", "n_lower", "n_total")
+    late = counted.where(F.col("n") > F.col("n_lower")).groupBy(
+        "feed", "file_name", "epoch", "scrape_time", "landed_at").agg(
+        F.sum(F.col("n") - F.col("n_lower")).alias("newer_before"))
     lag = F.floor((F.unix_micros("landed_at") - F.col("epoch") * 1_000_000) / 1_000_000)
-    return late.join(counts, ["feed", "file_name"], "inner").select(
-        "feed", "file_name", "scrape_time", "landed_at", lag.cast("bigint").alias("lag_seconds"),
-        "newer_before")
+    return late.select("feed", "file_name", "scrape_time", "landed_at",
+                       lag.cast("bigint").alias("lag_seconds"), "newer_before")
 
 
 def duplicate_deliveries(files: DataFrame) -> DataFrame:
@@ -273,6 +258,27 @@ def enrich_status_log(log: DataFrame, currency: DataFrame, broadcast_rows: int)
     return j.select("feed", "scrape_time", "symbol", "name", "algo", *MEASURE_COLUMNS)
 
 
+def log_difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Readings, by feed, capture time and symbol, that only one of two change logs holds."""
+    key = ["feed", "scrape_time", "symbol"]
+    rest = F.struct(*MEASURE_COLUMNS, "db_update_time")
+    both = before.select(*key, rest.alias("old")).join(after.select(*key, rest.alias("new")), key, "full")
+    return both.where("old IS NULL OR new IS NULL").select(
+        *key, F.when(F.col("new").isNull(), "removed").otherwise("added").alias("change"),
+        F.coalesce("old", "new").alias("row")).select(*key, "change", "row.*")
+
+
+def dimension_difference(live: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Coins that are in one of two dimensions only, or have another name or algo in the other."""
+    sides = [df.dropDuplicates(KEY).select(*KEY, F.col("name").alias(f"{side}_name"), F.col("algo").alias(f"{side}_algo"),
+                                           F.lit(True).alias(side))
+             for df, side in ((live, "live"), (rebuilt, "rebuilt"))]
+    same = F.expr("live_name <=> rebuilt_name AND live_algo <=> rebuilt_algo")
+    difference = (F.when(F.col("rebuilt").isNull(), "missing").when(F.col("live").isNull(), "new")
+                  .when(~same, "changed"))
+    return sides[0].join(sides[1], KEY, "full").withColumn("difference", difference).where(
+        "difference IS NOT NULL").select(*KEY, "difference", "live_name", "live_algo", "rebuilt_name", "rebuilt_algo")
+
 
 # Reference SQL (DuckDB dialect) over a view named snapshot_files: what
 # duplicate_deliveries, late_arrivals and feed_gaps (max_gap 21600) return.

@@ -44,3 +44,8 @@ def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
             rows.append((table, pos, field.name, field.dataType.simpleString()))
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string")
+
+
+def create_empty_table(spark: SparkSession, table: str, qualified: str, location: str) -> None:
+    """Create an empty table with the columns of one of the four; fails if the name is taken."""
+    spark.sql(f"CREATE TABLE {qualified} ({ddl(TABLES[table])}) USING parquet LOCATION '{location}'")
