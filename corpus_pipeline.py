@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold.llm import bpe, decontaminate, jobs, langid, neardup, secrets
-from snapfold.llm.tables import read, written
-from snapfold.session import new_run_dir
+from snapfold.llm.tables import read
+from snapfold.session import new_run_dir, written
 
 
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

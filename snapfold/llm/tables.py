@@ -1,4 +1,4 @@
-"""Reading corpora, and cutting lineage through the cluster's shared folder."""
+"""Reading the tables of a corpus, and groups of sorted rows."""
 
 from __future__ import annotations
 
@@ -8,25 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from snapfold.session import new_run_dir
-
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """The same rows, written once as Parquet under the shared folder and read back.
-
-    Later steps then survive the loss of executors without repeating the work
-    before this point.
-    """
-    path = new_run_dir(df.sparkSession, label) + "/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Each run of rows with the same number in ``key``, from rows sorted by it.
 

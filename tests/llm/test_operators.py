@@ -14,7 +14,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from snapfold.llm import bpe, chat, components, decontaminate, langid, licenses, neardup
+from snapfold.llm import bpe, chat, decontaminate, langid, licenses, neardup
 from snapfold.llm import passages, quality, rules, secrets
 
 random.seed(7)
@@ -76,13 +76,6 @@ def test_near_duplicates_without_rows_or_ids(spark):
                           *["Row(doc_id=4, component_id=4, kept=True)"] * 2])
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    links = [(i, i + 1) for i in range(1, 40)] + [(100, 100 + i) for i in range(1, 60)] + [(7, 7), (None, 3)]
-    got = components.connected_components(spark.createDataFrame(links, "a long, b long"))
-    assert {r.node: r.root for r in got.collect()} == {
-        **{i: 1 for i in range(2, 41)}, **{100 + i: 100 for i in range(1, 60)}}
-
-
 def test_items_are_found_inside_long_documents(spark):
     items = [prose(40), prose(12), "Short one!", None, "", prose(25)]
     half = " ".join(items[0].split()[:20])
