@@ -164,9 +164,9 @@ class Archive:
     ----------
     files:
         ``(path, file_name, landed_at, payload)`` rows.
-    landed_bucket_seconds:
-        width of the arrival-time buckets used to number a feed's snapshots
-        without putting the whole feed in one task.
+    arrival_ranges:
+        number of even ranges that the order of arrival is cut into, so that no
+        task numbers a whole feed; by default the session's shuffle partitions.
     seq_bucket:
         bucket size, in snapshots, for orderings along ``seq``.
     broadcast_rows:
@@ -178,22 +178,24 @@ class Archive:
         they are cached on the executors (memory, then disk).
     """
 
-    def __init__(self, files: DataFrame, landed_bucket_seconds: int = 3600,
+    def __init__(self, files: DataFrame, arrival_ranges: int | None = None,
                  seq_bucket: int = 4096, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                  storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
                  staging_dir: str | None = None):
         self.files = files
         self.spark = files.sparkSession
-        self.landed_bucket_seconds = landed_bucket_seconds
+        self.arrival_ranges = arrival_ranges
         self.seq_bucket = seq_bucket
         self.broadcast_rows = broadcast_rows
         self.storage_level = storage_level
         self.staging_dir = staging_dir
+        self._cached: list[DataFrame] = []
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Stage ``df`` as Parquet under ``staging_dir``, or cache it."""
         if self.staging_dir is None:
-            return df.persist(self.storage_level)
+            self._cached.append(df.persist(self.storage_level))
+            return df
         path = f"{self.staging_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
@@ -251,12 +253,22 @@ class Archive:
     @cached_property
     def arrivals(self) -> DataFrame:
         """The earliest deliveries numbered per feed in arrival order (``seq``)."""
-        return self._keep(number_with_rank(
-            self.deliveries, ["feed"], ["landed_at", "file_name"], self._landed_bucket(),
-            F.lit(False), "seq", "arank", "last_arank").drop("arank", "last_arank"), "arrivals")
+        return self._keep(self._numbered(self.deliveries, F.lit(False), "arrivals")
+                          .drop("arank", "last_arank"), "arrivals")
 
-    def _landed_bucket(self) -> F.Column:
-        return F.floor(F.unix_micros("landed_at") / F.lit(self.landed_bucket_seconds * 1_000_000))
+    def _numbered(self, snapshots: DataFrame, flag: F.Column, name: str) -> DataFrame:
+        """Number snapshots per feed in arrival order, and the flagged ones among them.
+
+        A backfill may land a whole feed within a second, so the order is cut by number of
+        rows, not by time.  The cuts are drawn from a sample; keeping their result makes
+        every later step see the same ones.
+        """
+        order = ["feed", "landed_at", "file_name"]
+        width = [] if self.arrival_ranges is None else [self.arrival_ranges]
+        cut = self._keep(snapshots.repartitionByRange(*width, *order)
+                         .withColumn("_range", F.spark_partition_id()), f"{name}_ranges")
+        return number_with_rank(cut, ["feed"], order[1:], F.col("_range"), flag,
+                                "seq", "arank", "last_arank").drop("_range")
 
     def payloads(self) -> DataFrame:
         """Earliest deliveries with their verbatim payloads, in the raw archive's shape."""
@@ -277,8 +289,7 @@ class Archive:
         (the feed's highest arank) and is_last_accepted.
         """
         winners = first_deliveries(self.verdicts)
-        out = number_with_rank(winners, ["feed"], ["landed_at", "file_name"], self._landed_bucket(),
-                               F.col("verdict") == ACCEPTED, "seq", "arank", "last_arank")
+        out = self._numbered(winners, F.col("verdict") == ACCEPTED, "manifest")
         out = out.withColumn("is_last_accepted",
                              F.coalesce(F.col("arank") == F.col("last_arank"), F.lit(False)))
         return self._keep(out, "manifest")
@@ -334,21 +345,15 @@ class Archive:
         """
         keep = ~F.coalesce(unwanted, F.lit(False))
         files = named_snapshots(self.files).where(keep).select(*self.files.columns)
-        rest = Archive(files, self.landed_bucket_seconds, self.seq_bucket, self.broadcast_rows,
+        rest = Archive(files, self.arrival_ranges, self.seq_bucket, self.broadcast_rows,
                        self.storage_level, staging_dir)
         rest.flat = self.flat.where(keep)
         return rest
 
     def unpersist(self) -> None:
         """Release the cached per-file and per-snapshot tables."""
-        if self.staging_dir is not None:
-            return
-        if "flat" in self.__dict__:
-            self.flat.unpersist()
-        if "arrivals" in self.__dict__:
-            self.arrivals.unpersist()
-        if "manifest" in self.__dict__:
-            self.manifest.unpersist()
+        while self._cached:
+            self._cached.pop().unpersist()
 
 
 def validate_snapshots(archive: Archive) -> DataFrame:

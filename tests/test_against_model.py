@@ -141,11 +141,11 @@ def test_feed_reports(case):
 
 
 def test_tiny_buckets_cross_every_edge(spark):
-    """Buckets of three snapshots and ten minutes: every carry across a bucket edge is used."""
+    """Buckets of three snapshots and forty ranges of arrival: every carry across a bucket edge is used."""
     from snapfold.operators.archive import Archive
     d = data_dir("odd")
     m = model_of("odd")
-    a = Archive(jobs.snapshot_files(spark, d), landed_bucket_seconds=600, seq_bucket=3)
+    a = Archive(jobs.snapshot_files(spark, d), arrival_ranges=40, seq_bucket=3)
     got = {r.file_name: (r.seq, r.arank is not None) for r in a.manifest.collect()}
     assert got == {s["file_name"]: (s["seq"], s["verdict"] == "accepted") for s in m.snaps}
     dim, hist = m.currency()
