@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from snapfold.functions.casts import MEASURE_COLUMNS
 from snapfold.operators.archive import ACCEPTED, Archive
 from snapfold.operators.replay import appearances_with_previous, previous_accepted
-from snapfold.operators.sequence import join_small, next_within, number_within
+from snapfold.operators.sequence import join_small, next_within, number_with_rank
+from snapfold.session import written
 
 KEY = ["feed", "symbol"]
 
@@ -154,15 +155,19 @@ def stale_coins(archive: Archive, k: int = 10) -> DataFrame:
 
 
 def version_intervals(archive: Archive) -> DataFrame:
-    """Validity intervals of each coin's (name, algo), reverts kept as separate runs."""
+    """Validity intervals of each coin's (name, algo), reverts kept as separate runs.
+
+    Few appearances start a run.  Those are written out, numbered, before each looks
+    for the next, so the records are not gone through again.
+    """
     app = appearances_with_previous(archive)
-    numbered = number_within(app, KEY, ["seq"], F.floor(F.col("seq") / archive.seq_bucket), "idx")
-    totals = app.groupBy(*KEY).agg(F.count(F.lit(1)).alias("total"))
-    starts = numbered.where(F.col("run_start"))
-    nxt = next_within(starts, KEY, "seq", archive.seq_bucket, ["scrape_time", "idx"], "nxt")
-    withtot = join_small(nxt, totals, KEY, "inner", archive.broadcast_rows)
+    numbered = number_with_rank(app, KEY, ["seq"], F.floor(F.col("seq") / archive.seq_bucket),
+                                F.lit(True), "idx", "rank", "total")
+    starts = written(numbered.where(F.col("run_start")).select(
+        *KEY, "name", "algo", "seq", "scrape_time", "idx", "total"), "version-starts")
+    runs = next_within(starts, KEY, "seq", archive.seq_bucket, ["scrape_time", "idx"], "nxt")
     n_app = F.coalesce(F.col("nxt.idx"), F.col("total") + 1) - F.col("idx")
-    return withtot.select(
+    return runs.select(
         "feed", "symbol", "name", "algo", F.col("scrape_time").alias("valid_from"),
         F.col("nxt.scrape_time").alias("valid_to"), n_app.cast("bigint").alias("n_appearances"))
 
