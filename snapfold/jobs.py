@@ -20,7 +20,7 @@ from snapfold.operators import archive as arch
 from snapfold.operators import (changes, checks, history, mining, nohistory, parse, peers,
                                 replay, reports)
 from snapfold.operators.sequence import join_small
-from snapfold.plans import catalog, catchup, loads, sinks
+from snapfold.plans import catalog, catchup, loads, schedule, sinks
 from snapfold.plans.loads import State
 from snapfold.session import new_run_dir, path_exists, written
 from snapfold.sources import snapshots
@@ -526,17 +526,27 @@ def archive_snapshots(spark: SparkSession, tables_dir: str, archive_dir: str | N
 
 
 def catch_up_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold the whole archive into the given state; writes the four tables and rejections."""
+    """Fold the whole archive into the given state; the whole log afterwards.
+
+    Only the rows added to the log and the history are written, next to the given ones.
+    """
     root = new_run_dir(spark, "catch-up")
     a = archive_of(spark, tables_dir, f"{root}/_staging")
-    out = catchup.catch_up(a, _state(spark, tables_dir))
+    state = _state(spark, tables_dir)
     rejected = a.manifest.where(F.col("verdict") != arch.ACCEPTED).select(
         "feed", "file_name", "verdict", "reasons")
     rejected.write.mode("overwrite").parquet(f"{root}/rejections")
-    sinks.write_load(spark, root, 1, {k: out[k] for k in
-                                      ("currency", "currency_historical", "network_status",
-                                       "network_status_latest")})
-    return spark.read.parquet(sinks.load_dir(root, "network_status", 1))
+    sinks.write_load(spark, root, 1, catchup.load_of(a, state))
+    return schemas.conform(stream.state_before(spark, root, 2, state).network_status, "network_status")
+
+
+def scheduled_loads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the archive month by month of landing; what every run changed, per feed.
+
+    Given the same ``root``, months already loaded are left as they are.
+    """
+    root = root or new_run_dir(spark, "scheduled")
+    return schedule.load_by_month(snapshot_files(spark, tables_dir), _state(spark, tables_dir), root)
 
 
 def replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,6 +88,33 @@ def appended_versions(archive: Archive, history: DataFrame) -> DataFrame:
     return new.select(*keys, epoch_to_instant(F.col("f.epoch")).alias("db_update_time"))
 
 
+def dimension_overwrites(archive: Archive, currency: DataFrame) -> DataFrame:
+    """Per feed, how often the fold overwrites a row of the dimension (``changed_coins``).
+
+    A coin that changes several times counts each time.  A new coin's first row is no
+    overwrite; a given row is first overwritten where an appearance differs from it.
+    """
+    app = appearances_with_previous(archive)
+    given = currency.select(*KEY, F.col("name").alias("s_name"), F.col("algo").alias("s_algo"),
+                            F.lit(True).alias("s_in"))
+    differs = (F.col("s_name") != F.col("name")) | (F.col("s_algo") != F.col("algo"))
+    since = join_small(app, given, KEY, "left", archive.broadcast_rows).groupBy(*KEY).agg(
+        F.when(F.max("s_in"), F.min(F.when(differs, F.col("seq"))))
+        .otherwise(F.min("seq") + 1).alias("since"))
+    starts = app.where("run_start").select(*KEY, "seq")
+    return (join_small(starts, since, KEY, "inner", archive.broadcast_rows)
+            .where(F.col("seq") >= F.col("since")).groupBy("feed")
+            .agg(F.count(F.lit(1)).alias("changed_coins")))
+
+
+def load_of(archive: Archive, state: State) -> dict[str, DataFrame]:
+    """What one load writes to fold the archive in: rows to append, and state tables whole."""
+    out = catch_up(archive, state)
+    return {"currency": out["currency"], "currency_historical": out["appended_versions"],
+            "network_status": out["appended_status"],
+            "network_status_latest": out["network_status_latest"]}
+
+
 def catch_up(archive: Archive, state: State) -> dict[str, DataFrame]:
     """The four tables after folding the archive into ``state``, and what was appended."""
     status_rows = appended_status(archive, state.network_status_latest)
