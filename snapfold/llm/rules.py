@@ -1,14 +1,18 @@
 """Quality rules on the make-up of a text and on how well a public tokeniser fits it.
 
 Text in a real language falls into few, long tokens; noise falls into many short ones
-and into single bytes.  Each text is measured by its characters per token, the share
-of tokens that are bare bytes, and the entropy of its tokens.  What is normal differs
-by language, so each language's own quartiles over the whole corpus set its bands.
+and into single bytes.  Each text is measured by its letters per token, the share
+of tokens that are bare bytes, and the entropy of its tokens.  Only letters count,
+because runs of symbols such as ``***`` are long tokens too and would pass for words.
+What is normal differs by language, so each language's own quartiles over the whole
+corpus set its bands.
 """
 
 from __future__ import annotations
 
 import os
+import sys
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +28,10 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 LEAST_WORDS = 50
 REPEATED_PERCENT = 50
 CACHED_WORDS = 400_000
-MEASURES = ("chars_per_token", "byte_share", "entropy")
-#: The least width of a band around the quartiles, in units of each measure.
-SLACK = {"chars_per_token": 0.3, "byte_share": 0.05, "entropy": 1.0}
+MEASURES = ("letters_per_token", "byte_share", "entropy")
+#: The least width of a band around the quartiles, in units of each measure.  Tables with
+#: a bar between words lose up to 0.5 letters per token, texts strewn with symbols more.
+SLACK = {"letters_per_token": 0.5, "byte_share": 0.05, "entropy": 1.0}
 
 
 class PieceCounter:
@@ -65,6 +70,18 @@ def _per_text(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(marks)])[bounds])
 
 
+def count_letters(block: words.Block) -> np.ndarray:
+    """How many letters of any script, and marks on them, each text has."""
+    codes = np.frombuffer(block.data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    letter = np.zeros(sys.maxunicode + 1, bool)
+    letter[codes] = True
+    met = np.flatnonzero(letter)             # few; only these are looked up
+    letter[met] = [unicodedata.category(chr(c))[0] in "LM" for c in met]
+    marks = (block.data & 0xC0) != 0x80      # the first byte of each character
+    marks[marks] = letter[codes]
+    return _per_text(marks, block.bounds)
+
+
 def _seen_twice(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key: whether it occurs more than once, and whether it did before."""
     _, first, inverse, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
@@ -126,7 +143,7 @@ def apply_rules(docs: DataFrame, model_file: str | None = None, id_column: str =
                 made = make_up(block)
                 fit = np.array([counter.measure(block.text(i).split())
                                 for i in range(len(block.bounds) - 1)]).reshape(-1, 3)
-                per_token = made["word_chars"] / np.maximum(fit[:, 0], 1)
+                per_token = count_letters(block) / np.maximum(fit[:, 0], 1)
                 part = batch.slice(block.first, block.last - block.first)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("lang"), *(pa.array(made[c], pa.int64()) for c in counts),

@@ -11,11 +11,12 @@ import re
 import tempfile
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from snapfold.llm import bpe, chat, decontaminate, langid, licenses, neardup
-from snapfold.llm import passages, quality, rules, secrets
+from snapfold.llm import passages, quality, rules, secrets, words
 
 random.seed(7)
 WORDS = [a + b for a in "bcdfgklmnprst" for b in ("a", "e", "i", "o", "u", "an", "er")]
@@ -211,3 +212,19 @@ def test_rules_measure_whole_texts(spark):
             len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(full) - len(set(full)), len(often))
     assert [got[i].base_failed for i in range(6)] == [True, True, True, False, False, True]
     assert got[3].kept and not got[5].kept
+
+
+def test_rules_reject_texts_strewn_with_symbols(spark):
+    pool = [a + b for a in WORDS for b in WORDS]
+    noisy = [" ".join(w + random.choice(["***", "&&&", "%%%", "###"]) for w in prose(200, pool).split()) for _ in range(4)]
+    bars = prose(200, pool).replace(" ", " | ", 60)
+    texts = [*noisy, bars, *(prose(200, pool) for _ in range(60))]
+    got = {r.doc_id: r for r in rules.apply_rules(table(spark, texts)).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [i for i in range(len(texts)) if not got[i].kept] == [0, 1, 2, 3]
+
+
+def test_letters_of_all_scripts_count():
+    texts = ["aé1 ñ***", None, "漢字。", "हिन्दी §", "😀_"]
+    block = next(words.blocks(pa.array(texts)))
+    assert rules.count_letters(block).tolist() == [3, 0, 2, 6, 0]
