@@ -23,17 +23,42 @@ RARE_WORDS = 4
 #: Phrases that name a licence by themselves, wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+#: Names of further licences.  A version tells plain attribution from the licences with more terms.
+NAMES = {
+    "affero general public license": "agpl", "boost software license": "boost",
+    **{f"{name} {version}": "cc-by" for name in ("cc by", "creative commons attribution")
+       for version in ("1 0", "2 0", "2 5", "3 0", "4 0")},
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "cc by nc nd": "cc-by-nc-nd", "attribution noncommercial noderivatives": "cc-by-nc-nd",
+    "cc by nc sa": "cc-by-nc-sa", "attribution noncommercial sharealike": "cc-by-nc-sa",
+    "cc by nd": "cc-by-nd", "creative commons attribution noderivatives": "cc-by-nd",
+    "cc by sa": "cc-by-sa", "creative commons attribution sharealike": "cc-by-sa",
+    "cc0 1 0": "cc0", "common development and distribution license": "cddl",
+    "eclipse public license": "epl", "european union public licence": "eupl", "isc license": "isc",
+    "lesser general public license": "lgpl", "library general public license": "lgpl",
+    "mozilla public license": "mpl", "sil open font license": "ofl",
+}
+
 #: Notices: label, words, and the phrase that must be there.
 NOTICES = [
     ("apache", "licensed under the apache license version 2 0", "apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      "source and binary forms"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    ("cc0", "has waived all copyright and related or neighboring rights to this work",
+     "waived all copyright and related or neighboring rights"),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license",
      "gnu general public license"),
+    ("isc", "with or without fee is hereby granted provided that the above copyright notice and this permission "
+     "notice appear in all copies", "copyright notice and this permission notice appear in all copies"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
      "permission is hereby granted free of charge"),
     ("mit", "released under the mit license", "mit license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain",
+     "free and unencumbered software"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software",
+     "in no event will the authors be held liable"),
+    *((label, name, name) for name, label in NAMES.items()),
 ]
 
 
@@ -103,17 +128,19 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str, str]] | None =
     base = [(label, _hashes(phrase)) for phrase, label in phrases.items()]
     vocabulary = np.unique(np.concatenate(bodies))
     frequency = document_frequencies(docs, vocabulary, text_column)
-    postings = []                             # word hash, notice, position
+    postings: dict[int, list[tuple[int, int]]] = {}      # word hash: notices and positions
     for k, body in enumerate(bodies):
         rarest = np.argsort(frequency[np.searchsorted(vocabulary, body)], kind="stable")[:RARE_WORDS]
-        postings += [(body[q], k, int(q)) for q in rarest]
+        for q in rarest.tolist():
+            postings.setdefault(int(body[q]), []).append((k, q))
+    rare = np.array(sorted(postings), np.uint64)
     least = [min(2, min(RARE_WORDS, len(body))) for body in bodies]
 
     def aligned(hashes: np.ndarray) -> dict[str, float]:
         """Labels of the notices in one text, with the share of words found in place."""
         votes: dict[tuple[int, int], int] = {}
-        for word, k, q in postings:
-            for p in np.flatnonzero(hashes == word).tolist():
+        for p in np.flatnonzero(np.isin(hashes, rare)).tolist():
+            for k, q in postings[int(hashes[p])]:
                 votes[k, p - q] = votes.get((k, p - q), 0) + 1
         out: dict[str, float] = {}
         for (k, start), n in votes.items():
@@ -126,8 +153,6 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str, str]] | None =
             out[notices[k][0]] = max(out.get(notices[k][0], 0.0), share)
         return out
 
-    rare = np.unique(np.array([word for word, _, _ in postings], np.uint64))
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in words.blocks(batch.column("text")):

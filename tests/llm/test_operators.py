@@ -228,3 +228,19 @@ def test_letters_of_all_scripts_count():
     texts = ["aé1 ñ***", None, "漢字。", "हिन्दी §", "😀_"]
     block = next(words.blocks(pa.array(texts)))
     assert rules.count_letters(block).tolist() == [3, 0, 2, 6, 0]
+
+
+def test_common_licences_are_known(spark):
+    expected = {
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": ["isc"],
+        "Licensed under CC BY-SA 4.0": ["cc-by-sa"], "text: CC BY 4.0.": ["cc-by"], "CC BY-NC 4.0": ["cc-by-nc"],
+        "under a Creative Commons Attribution 3.0 Unported License": ["cc-by"],
+        "under a Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa"],
+        "the Eclipse Public License 2.0": ["epl"], "Distributed under the Boost Software License": ["boost"],
+        "under the terms of the GNU Lesser General Public License": ["gpl", "lgpl"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "the public terms of 4.0 were by Mozilla": []}
+    got = {r.doc_id: r.labels for r in licenses.find_licenses(table(spark, list(expected))).collect()}
+    assert [got[i] for i in range(len(expected))] == list(expected.values())
