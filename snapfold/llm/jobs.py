@@ -63,11 +63,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quality of every document, by its text and by its source and language."""
+    """The quality of every document, by its text, source and language, and its toxicity by its text."""
     docs = read(spark, tables_dir, "documents")
     labels = read(spark, tables_dir, "labels").where(~held_out())
     model = quality.fit_quality(docs, labels.select("doc_id", (F.col("quality") == 1).alias("good")))
-    return quality.judge_quality(docs, model, host=F.col("source"), path=F.col("lang"))
+    toxic = quality.fit_quality(docs, labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")),
+                                label_column="toxic")
+    return quality.judge_quality(docs, model, host=F.col("source"), path=F.col("lang"),
+                                 further={"toxicity": toxic})
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

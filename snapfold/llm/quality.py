@@ -7,6 +7,9 @@ towards that of the whole corpus as if ``strength`` further documents had been s
 and a path's share is drawn towards its host's in the same way.  A document's own
 text then counts as evidence against the prior of its path, from which the document
 itself is left out.
+
+Further machines can judge the same texts by other labels, such as toxicity, in the
+same pass.  A fluent text may well be toxic, so their scores stand apart from quality.
 """
 
 from __future__ import annotations
@@ -27,13 +30,13 @@ SLOPE = 3.0                   # log odds for each unit of the machine's margin
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 600, id_column: str = "doc_id",
-                text_column: str = "text") -> tuple[np.ndarray, float]:
+                text_column: str = "text", label_column: str = "good") -> tuple[np.ndarray, float]:
     """Learn from about ``per_label`` good and as many bad documents.
 
-    ``labels`` has the documents' ids and ``good`` (boolean).  Only the labels drawn are
+    ``labels`` has the documents' ids and ``label_column`` (boolean).  Only the labels drawn are
     joined with texts; there are at most ``4 * per_label``, so they are broadcast.
     """
-    drawn = draw(labels.select(id_column, F.col("good").cast("string").alias("label"),
+    drawn = draw(labels.select(id_column, F.col(label_column).cast("string").alias("label"),
                                F.col(id_column).alias("seed")), per_label)
     texts = docs.join(F.broadcast(drawn), id_column).select(F.col(text_column).alias("text"), "label")
     x, found = sample_vectors(texts, _AS_IS)
@@ -45,30 +48,40 @@ def _log_odds(p: Column) -> Column:
 
 
 def judge_quality(docs: DataFrame, model: tuple[np.ndarray, float], host: Column, path: Column,
-                  strength: float = 20.0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                  strength: float = 20.0, id_column: str = "doc_id", text_column: str = "text",
+                  further: dict[str, tuple[np.ndarray, float]] | None = None) -> DataFrame:
     """``quality`` (0 to 1) of every document, and ``kept``: whether it is 0.5 or more.
 
     Also returns the two parts: ``text_quality`` and ``site_quality``.  One row per row of
     ``docs``.  A null or empty text has no evidence and gets its site's share.  Null
-    hosts form one site, and so do a host's null paths.
+    hosts form one site, and so do a host's null paths.  ``further`` names more models of
+    :func:`fit_quality`; each adds a column with the probability (0 to 1) that its label
+    holds for the text, null for a null or empty one.
     """
-    weights, bias = model
-    weights = weights.astype(np.float32)
+    further = further or {}
+    models = [model, *further.values()]
+    weights = np.column_stack([w for w, _ in models]).astype(np.float32)
+    bias = np.array([b for _, b in models])
+    scores = [f"score_{k}" for k in range(len(further))]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            odds = []
+            odds = [np.zeros((0, len(models)))]
             for block in words.blocks(batch.column("text")):
                 found = SLOPE * (text_vectors(block, _AS_IS) @ weights + bias)
-                odds.append(np.where(np.diff(block.bounds) > 0, np.clip(found, -8, 8), 0.0))
+                odds.append(np.where(np.diff(block.bounds)[:, None] > 0, np.clip(found, -8, 8), np.nan))
+            evidence, *others = np.concatenate(odds).T
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("id", "host", "path")),
-                 pa.array(np.concatenate(odds) if odds else [], pa.float64())],
-                names=["id", "host", "path", "evidence"])
+                [*(batch.column(c) for c in ("id", "host", "path")), pa.array(np.nan_to_num(evidence)),
+                 *(pa.array(1 / (1 + np.exp(-o)), from_pandas=True) for o in others)],
+                names=["id", "host", "path", "evidence", *scores])
 
     rows = docs.select(F.col(id_column).alias("id"), host.cast("string").alias("host"),
                        path.cast("string").alias("path"), F.col(text_column).alias("text"))
-    judged = written(rows.mapInArrow(judge, rows.drop("text").schema.add("evidence", "double")), "quality") \
+    schema = rows.drop("text").schema
+    for name in ("evidence", *scores):
+        schema = schema.add(name, "double")
+    judged = written(rows.mapInArrow(judge, schema), "quality") \
         .withColumn("good", 1 / (1 + F.exp(-F.col("evidence"))))
 
     paths = judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("good").alias("s"))
@@ -85,4 +98,5 @@ def judge_quality(docs: DataFrame, model: tuple[np.ndarray, float], host: Column
             .withColumn("site_quality", F.least(F.greatest(site, F.lit(0.01)), F.lit(0.99)))
             .withColumn("quality", 1 / (1 + F.exp(-odds)))
             .select(F.col("id").alias(id_column), "quality", (F.col("quality") >= 0.5).alias("kept"),
-                    F.col("good").alias("text_quality"), "site_quality"))
+                    F.col("good").alias("text_quality"), "site_quality",
+                    *[F.col(score).alias(name) for score, name in zip(scores, further)]))

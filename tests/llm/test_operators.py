@@ -244,3 +244,18 @@ def test_common_licences_are_known(spark):
         "the public terms of 4.0 were by Mozilla": []}
     got = {r.doc_id: r.labels for r in licenses.find_licenses(table(spark, list(expected))).collect()}
     assert [got[i] for i in range(len(expected))] == list(expected.values())
+
+
+def test_further_labels_are_judged_apart_from_quality(spark):
+    rude = [f"{a}{b}" for a in ("zwurg", "xokk") for b in ("a", "e", "y")]          # made-up insults
+    rows = [(i, prose(60) if i % 4 else prose(60, WORDS + rude * 5), i % 4 == 0) for i in range(240)]
+    docs = spark.createDataFrame([*rows, (900, None, None), (901, "", None)], "doc_id long, text string, toxic boolean")
+    learned = docs.where("doc_id % 3 != 1")
+    toxic = quality.fit_quality(docs, learned, label_column="toxic")
+    good = quality.fit_quality(docs, learned.select("doc_id", F.lit(True).alias("good")))
+    plain = quality.judge_quality(docs, good, F.lit("h"), F.lit(None))
+    both = quality.judge_quality(docs, good, F.lit("h"), F.lit(None), further={"toxicity": toxic})
+    got = {r.doc_id: r for r in both.collect()}
+    assert all((got[i].toxicity > 0.5) == label for i, _, label in rows)
+    assert got[900].toxicity is None and got[901].toxicity is None
+    assert {r.doc_id: round(r.quality, 6) for r in plain.collect()} == {i: round(r.quality, 6) for i, r in got.items()}
