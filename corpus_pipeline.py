@@ -51,11 +51,17 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add ``ids`` and ``n_tokens``: each text's tokens as packed 32-bit integers, and their number."""
+    """Add each text's tokens and whether they give the text back.
+
+    ``ids`` are packed 32-bit integers, ``n_tokens`` is their number, and ``restored`` says
+    whether the text decoded from them equals the input; a null text counts as empty.
+    """
     del spark, tables_dir
     tokenizer = bpe.Tokenizer(bpe.read_vocabulary())
     coded = docs.withColumn("ids", bpe.encode(F.col("text"), tokenizer))
-    return coded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    decoded = bpe.decode(F.col("ids"), tokenizer)
+    return coded.withColumn("restored", decoded == F.coalesce("text", F.lit(""))) \
+        .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 STAGES = [

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from snapfold.llm import bpe, chat, decontaminate, langid, licenses, neardup
 from snapfold.llm import passages, quality, rules, secrets, words
 
@@ -259,3 +260,10 @@ def test_further_labels_are_judged_apart_from_quality(spark):
     assert all((got[i].toxicity > 0.5) == label for i, _, label in rows)
     assert got[900].toxicity is None and got[901].toxicity is None
     assert {r.doc_id: round(r.quality, 6) for r in plain.collect()} == {i: round(r.quality, 6) for i, r in got.items()}
+
+
+def test_tokens_of_the_pipeline_are_decoded_again(spark):
+    texts = ["Hello  world\n", None, "", "漢字 é😀"]
+    got = corpus_pipeline.tokenised(spark, table(spark, texts), "").collect()
+    assert all(r.restored for r in got) and len(got) == 4
+    assert {r.doc_id: r.n_tokens > 0 for r in got} == {0: True, 1: False, 2: False, 3: True}
