@@ -4,7 +4,7 @@ A short item inside a long document has a tiny Jaccard similarity with it, so th
 search is for containment: the share of the item's word shingles that the document
 holds.  It works on minimum hashes of the items only:
 
-* Items are partitioned by size.  An item of n shingles that must have k of them in
+* An item of n shingles that must have k of them in
   a document is represented by the n - k + 1 shingles with the smallest hashes.
   A document that holds k shingles of the item holds one of these for certain, so
   no match is lost, and documents with fewer than k shingles are never looked up.
