@@ -21,9 +21,14 @@ from snapfold.session import written
 
 BROADCAST_ROWS = 500_000      # of two or three numbers and a short text: some 50 MB in memory
 
+#: Characters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+UNSPACED = (r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF"
+            r"\x{20000}-\x{3FFFF}])")
+
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
 
 
 def _shingles(words: Column, width: int, join) -> Column:
@@ -42,22 +47,28 @@ def find_test_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
                     item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """Every document and test item of which it holds ``percent`` of the shingles or more.
 
-    Words are runs of letters and digits, compared without case.  Returns the two
+    Words are runs of letters and digits, compared without case; in scripts without
+    spaces between words, every letter is a word.  Returns the two
     ids, ``n_shared`` (distinct shingles in common) and ``containment`` (their share
     of the item's).
 
     * Texts that are null, empty or without words match nothing.
-    * A text of fewer than ``width`` words has its word sequence as its only shingle.
-      So a shorter item is found only where it is the whole document.
+    * An item of fewer than ``width`` words has its word sequence as its only shingle.
+      For such items, documents are also cut into shingles of the items' own lengths.
     * Rows without an id cannot be named and are left out.
     * Rows that share an id count as one document with the shingles of all of them.
     """
     items = (items.select(F.col(item_column).alias("item"), _words(F.col(item_text_column)).alias("words"))
              .where("item IS NOT NULL AND size(words) > 0")
-             .select("item", _shingles(F.col("words"), width, lambda *w: F.concat_ws(" ", *w)).alias("shingles"))
+             .select("item", F.least(F.size("words"), F.lit(width)).alias("length"), _shingles(F.col("words"), width, lambda *w: F.concat_ws(" ", *w)).alias("shingles"))
              .withColumn("n", F.size("shingles"))
              .withColumn("needed", F.ceil(F.col("n") * percent / 100).cast("int")))
     items = written(items, "test-items")
+    lengths = sorted(r["length"] for r in items.select("length").distinct().collect()) or [width]
+
+    def probes(join) -> Column:
+        return F.explode(F.concat(*[_shingles(F.col("words"), n, join) for n in lengths]))
+
     # The hash of a shingle here equals that of its words below: both see the joined text.
     hashes = F.array_sort(F.transform("shingles", lambda s: F.xxhash64(s)))
     minima = items.select(F.explode(F.slice(hashes, 1, F.col("n") - F.col("needed") + 1)).alias("hash"),
@@ -66,8 +77,8 @@ def find_test_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     docs = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("body")) \
         .where("doc IS NOT NULL AND body IS NOT NULL")
     split = docs.select("doc", _words(F.col("body")).alias("words")).where("size(words) > 0")
-    met = (split.select("doc", F.size("words").alias("size"), F.explode(
-        _shingles(F.col("words"), width, lambda *w: F.xxhash64(F.concat_ws(" ", *w)))).alias("hash"))
+    met = (split.select("doc", F.size("words").alias("size"),
+                        probes(lambda *w: F.xxhash64(F.concat_ws(" ", *w))).alias("hash"))
         .join(_small(minima), "hash").where("size >= needed").select("doc").distinct())
     met = written(met, "documents-met")
 
@@ -75,8 +86,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     # Texts are joined as they are: split into words they are twice as large.
     shared = (docs.join(_small(met), "doc", "left_semi")
               .select("doc", _words(F.col("body")).alias("words")).where("size(words) > 0")
-              .select("doc", F.explode(_shingles(F.col("words"), width, lambda *w: F.concat_ws(" ", *w)))
-                      .alias("shingle"))
+              .select("doc", probes(lambda *w: F.concat_ws(" ", *w)).alias("shingle"))
               .join(_small(parts), "shingle").distinct()
               .groupBy("doc", "item", "n", "needed").agg(F.count("*").alias("n_shared")))
     return shared.where("n_shared >= needed").select(

@@ -85,7 +85,7 @@ def test_items_are_found_inside_long_documents(spark):
              "a short one here", None, "", items[5] + ", " + items[1]]
     table_of_items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = decontaminate.find_test_items(table(spark, texts), table_of_items)
-    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(0, 0), (1, 1), (2, 2), (7, 1), (7, 5)]
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(0, 0), (1, 1), (2, 2), (4, 2), (7, 1), (7, 5)]
     assert decontaminate.find_test_items(table(spark, texts), table_of_items.limit(0)).count() == 0
 
 
@@ -267,3 +267,12 @@ def test_tokens_of_the_pipeline_are_decoded_again(spark):
     got = corpus_pipeline.tokenised(spark, table(spark, texts), "").collect()
     assert all(r.restored for r in got) and len(got) == 4
     assert {r.doc_id: r.n_tokens > 0 for r in got} == {0: True, 1: False, 2: False, 3: True}
+
+
+def test_short_items_and_items_without_spaces_are_found_inside_texts(spark):
+    items = ["Vienna", "forty two", "the red kite flies", "法国的首都是哪里", "ไทย"]
+    texts = ["to " + items[0] + ", then", "it is Forty-Two!", "forty and two", "see the red kite flies low", "请问法国的首都是哪里呢？",
+             "法国的哪里", "ภาษาไทยง่าย", "viennas"]
+    table_of_items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontaminate.find_test_items(table(spark, texts), table_of_items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (1, 1), (3, 2), (4, 3), (6, 4)]
