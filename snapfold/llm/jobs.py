@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.llm import (bpe, chat, decontaminate, langid, licenses, neardup, passages, quality,
-                          rules, secrets)
+from snapfold.llm import (bpe, chat, decontaminate, langid, licenses, neardup, passages, perplexity,
+                          quality, rules, secrets, whitening)
 from snapfold.llm.tables import read
 from snapfold.session import new_run_dir
 
@@ -92,6 +92,17 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four directions in which embeddings differ most, at variance one."""
+    return whitening.whiten(read(spark, tables_dir, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is in a language model learned from six sevenths of them."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    return perplexity.score_texts(read(spark, tables_dir, "documents"), held_out)
+
+
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of all conversations as training text, read back from that text."""
     formatted = chat.format_conversations(turns)
