@@ -35,7 +35,7 @@ END = np.uint64(0xE7D0F7E87)          # stands for the end of a text
 COUNTED_TOKENS = 1 << 22              # tokens that a task counts at a time
 ITEM_BITS = 12                        # filter size for each item
 COMMON_WORDS = 1 << 22                # most words whose exact counts go to every worker
-BROADCAST_BYTES = 256 << 20
+BROADCAST_BYTES = 128 << 20
 PRIOR = 4.0                           # weight of a word's own frequency, in occurrences
 
 
