@@ -28,12 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.llm import words
-from snapfold.llm.tables import runs
+from snapfold.llm.tables import whole_runs
 from snapfold.session import written
 
 SHORTEST, LONGEST = 2, 5      # letters of a gram, a word's two end marks included
 MOST_GRAMS = 1 << 20          # the dictionary and the list sizes hold fewer than this, for each gram length
 LIST_WORDS = 4096             # words of a list that one task compares at a time
+SHORT_WORD = 32               # letters of words that are verified together
 ONE_BLOCK = -1                # side of a word that is compared within its own block
 HELD_RUNS = 1 << 20           # different words that a task counts before it sends them on
 
@@ -162,35 +163,79 @@ def _gram_rows(*arrays: np.ndarray) -> pa.RecordBatch:
 
 # -- near words ---------------------------------------------------------------------------
 
-def one_edit(a: str, b: str) -> bool:
-    """Whether exactly one inserted, deleted or replaced code point turns a into b."""
-    if len(a) > len(b):
-        a, b = b, a
-    if len(b) - len(a) > 1 or a == b:
-        return False
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[same + (len(a) == len(b)):] == b[same + 1:]
-
-
-def _near_pairs(rows: pa.Table) -> Iterator[tuple[int, int]]:
-    """Pairs of near words in one list, each only in the first of the lists that hold both."""
-    masks = rows["grams"].to_numpy().view(np.uint64)
-    bounds = rows["bound"].to_numpy()
-    side = rows["side"].to_numpy()
-    texts = rows["word"].to_pylist()
-    listed = rows["listed"].to_pylist()
-    gram = rows["gram"][0].as_py()
-    alone = side[0] == ONE_BLOCK
-    left, right = (np.arange(len(side)),) * 2 if alone else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
-    for first in range(0, len(left), 256):
-        own = left[first:first + 256]
-        lacks = np.bitwise_count(masks[own, None] & ~masks[right]) <= bounds[own, None]
-        lacks &= np.bitwise_count(masks[right] & ~masks[own, None]) <= bounds[right]
-        for i, j in zip(*(x.tolist() for x in np.nonzero(lacks))):
-            a, b = int(own[i]), int(right[j])
-            if (a < b or not alone) and one_edit(texts[a], texts[b]) \
-                    and gram == min(set(listed[a]) & set(listed[b])):
-                yield a, b
+def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether one inserted, deleted or replaced code point turns each a into its b.
+
+    Takes two string arrays of the same width, and no pair of equal strings.
+    """
+    n, width = len(a), a.dtype.itemsize // 4
+    a, b = (x.view(np.uint32).reshape(n, width) for x in (a, b))
+    lengths = (a > 0).sum(1) - (b > 0).sum(1)
+    more, less = np.where(lengths[:, None] < 0, b, a), np.where(lengths[:, None] < 0, a, b)
+    same = more == less
+    first = same.argmin(1)
+    moved = (more[:, 1:] == less[:, :-1]) | (np.arange(width - 1) < first[:, None])
+    return np.where(lengths == 0, same.sum(1) == width - 1, (np.abs(lengths) == 1) & moved.all(1))
+
+
+@dataclass
+class Lists:
+    """Some lists of words, one after another."""
+
+    gram: np.ndarray
+    side: np.ndarray
+    ends: np.ndarray          # where each row's list ends
+    masks: np.ndarray         # the word's grams as bits
+    bounds: np.ndarray
+    listed: np.ndarray        # the grams that list the word, filled up with the row's own
+    lengths: np.ndarray
+    texts: np.ndarray         # words of up to SHORT_WORD letters
+    rows: pa.Table
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Lists:
+        task, gram, side, masks, bounds = (rows[c].to_numpy() for c in ("task", "gram", "side", "grams", "bound"))
+        offered = rows["listed"].combine_chunks()
+        listed = np.repeat(gram[:, None], LONGEST + 1, axis=1)
+        sizes = offered.value_lengths().to_numpy()
+        row = np.repeat(np.arange(len(gram)), sizes)
+        listed[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = offered.flatten().to_numpy()
+        return cls(gram, side, np.searchsorted(task, task, side="right"), masks.view(np.uint64), bounds, listed,
+                   pc.utf8_length(rows["word"]).to_numpy(), np.array(rows["word"].to_pylist(), f"U{SHORT_WORD}"), rows)
+
+    def near_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of near words in one list; a pair comes only from the first list that both are in."""
+        held, size = [], 0
+        at = np.arange(len(self.gram))
+        for away in range(1, len(at)):
+            at = at[at + away < self.ends[at]]
+            if not len(at):
+                break
+            a, b = at, at + away
+            mine, theirs = self.masks[a], self.masks[b]
+            fits = (np.bitwise_count(mine & ~theirs) <= self.bounds[a]) & (np.bitwise_count(theirs & ~mine) <= self.bounds[b])
+            a, b = a[fits], b[fits]
+            held.append((a, b))
+            size += len(a)
+            if size > 1 << 16:
+                yield self._verified(held)
+                held, size = [], 0
+        if size:
+            yield self._verified(held)
+
+    def _verified(self, held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        a, b = (np.concatenate(x) for x in zip(*held))
+        keep = (np.abs(self.lengths[a] - self.lengths[b]) <= 1) & ((self.side[a] == ONE_BLOCK) | (self.side[a] != self.side[b]))
+        a, b = a[keep], b[keep]
+        near = one_edit(self.texts[a], self.texts[b])
+        for i in np.flatnonzero(np.maximum(self.lengths[a], self.lengths[b]) > SHORT_WORD).tolist():
+            pair = np.array([self.rows["word"][int(x)].as_py() for x in (a[i], b[i])])
+            near[i] = one_edit(pair[:1], pair[1:])[0]
+        a, b = a[near], b[near]
+        earlier = np.zeros(len(a), bool)
+        for grams in self.listed[a].T:
+            earlier |= (grams < self.gram[a]) & (grams[:, None] == self.listed[b]).any(1)
+        return a[~earlier], b[~earlier]
 
 
 def near_words(counted: DataFrame) -> DataFrame:
@@ -244,18 +289,20 @@ def near_words(counted: DataFrame) -> DataFrame:
                 names=["task", "gram", "side", "word", "n", "grams", "bound", "listed"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in runs(batches, "task"):
-            texts, n = rows["word"].to_pylist(), rows["n"].to_pylist()
-            found: dict[int, tuple[int, int, str]] = {}
-            for pair in _near_pairs(rows):
-                for one, other in (pair, pair[::-1]):
-                    number, least, near = found.get(one, (0, 0, ""))
-                    least, near = min((least, near), (-n[other], texts[other]))
-                    found[one] = number + 1, least, near
-            if found:
-                number, least, near = zip(*found.values())
-                yield pa.RecordBatch.from_pydict({"word": [texts[i] for i in found], "n_near": number,
-                                                  "least": least, "near": near})
+        for rows in whole_runs(batches, "task"):
+            pairs = [*Lists.of(rows).near_pairs()]
+            if not pairs:
+                continue
+            one, other = (np.concatenate([side[k] for side in pairs for k in order]) for order in ((0, 1), (1, 0)))
+            texts, n = rows["word"].combine_chunks(), rows["n"].to_numpy()
+            rank = np.empty(len(n), np.int64)
+            rank[pc.array_sort_indices(texts).to_numpy()] = np.arange(len(n))
+            order = np.lexsort((rank[other], -n[other], one))
+            one, other = one[order], other[order]
+            one, first, number = np.unique(one, return_index=True, return_counts=True)
+            best = other[first]
+            yield pa.RecordBatch.from_pydict({"word": texts.take(pa.array(one)), "n_near": number,
+                                              "least": -n[best], "near": texts.take(pa.array(best))})
 
     letters = counted.agg(F.coalesce(F.sum(F.length("word") + 1), F.lit(0))).first()[0]
     dictionary = _frequent(counted.mapInArrow(all_grams, "gram long, n long"), letters)

@@ -35,3 +35,22 @@ def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         held.append(table.slice(int(cuts[-1]) if len(cuts) else 0))
     if held:
         yield pa.concat_tables(held)
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows sorted by the numbers in ``key``, cut only between different numbers.
+
+    As :func:`runs`, but with many short runs in one table.
+    """
+    held: list[pa.Table] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        if not len(keys):
+            continue
+        table, last = pa.Table.from_batches([batch]), int(np.searchsorted(keys, keys[-1]))
+        if last or held and held[-1][key][-1].as_py() != keys[-1]:
+            yield pa.concat_tables([*held, table.slice(0, last)])
+            held, table = [], table.slice(last)
+        held.append(table)
+    if held:
+        yield pa.concat_tables(held)
