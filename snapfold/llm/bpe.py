@@ -6,6 +6,9 @@ between its two parts and changes only the neighbouring ranks.  Scanning for the
 minimum costs the square of a word's length, so words over ``SCAN_BYTES`` bytes
 find it through a heap instead; both give the same tokens.
 
+A text is cut at single spaces first, because most of what lies between them has been met
+before.  Only what is new is cut into words and merged.
+
 Token ids are held as little-endian unsigned 32-bit integers in a binary column,
 a third of the size of an array column's rows.
 """
@@ -15,19 +18,25 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import sys
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark import Broadcast
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SCAN_BYTES = 128
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000         # in each of two generations
 NO_MERGE = 1 << 40
 
+# Where a text can't be cut at every single space: a space within or at the end of longer white space.
+WIDE_SPACE = re.compile(r"\s \s|\s \Z")
+
 # How byte-level vocabularies split a text into words.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                 r"| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -92,25 +101,27 @@ class Tokenizer:
         longest_first = sorted(special, key=len, reverse=True)
         self._cut = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
         self._words = regex.compile(WORD_PATTERN).findall
-        self._known = _Known(self.encode_word)
+        self._known = _Known(self._encode_words, {})
         self._ready = True
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text; strings of special tokens become those tokens."""
         if not self._ready:
             self._prepare()
+        if not any(token in text for token in self._special):
+            return self._encode_plain(text)
+        return b"".join(self._special.get(piece) or self._encode_plain(piece) for piece in self._cut.split(text))
+
+    def _encode_plain(self, text: str) -> bytes:
+        if WIDE_SPACE.search(text):
+            return self._encode_words(text)
         if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        known = self._known.__getitem__
-        if not self._special:
-            return b"".join(map(known, self._words(text)))
-        out = []
-        for piece in self._cut.split(text):
-            if piece in self._special:
-                out.append(self._special[piece])
-            else:
-                out.extend(map(known, self._words(piece)))
-        return b"".join(out)
+            self._known = self._known.next_generation()
+        first, *rest = text.split(" ")
+        return self._encode_words(first) + b"".join(map(self._known.__getitem__, rest))
+
+    def _encode_words(self, text: str) -> bytes:
+        return b"".join(map(self.encode_word, self._words(text)))
 
     def decode(self, ids: bytes) -> str:
         """The text of some ids; bytes that are not UTF-8 become U+FFFD."""
@@ -121,24 +132,23 @@ class Tokenizer:
 
     def encode_word(self, word: str) -> bytes:
         """The ids of one word."""
-        parts = [self._byte_ids[b] for b in word.encode()]
-        merge = self._merge_by_scan if len(parts) <= SCAN_BYTES else self._merge_by_heap
-        return array("I", merge(parts)).tobytes()
+        parts = [*map(self._byte_ids.__getitem__, word.encode())]
+        if len(parts) > 1:
+            parts = (self._merge_by_scan if len(parts) <= SCAN_BYTES else self._merge_by_heap)(parts)
+        return array("I", parts).tobytes()
 
     def _merge_by_scan(self, parts: list[int]) -> list[int]:
-        rank_after = self._rank_after
+        rank_after, merged = self._rank_after, self._merged
         ranks = [rank_after[a](b, NO_MERGE) for a, b in zip(parts, parts[1:])]
-        while ranks:
-            lowest = min(ranks)
-            if lowest == NO_MERGE:
-                break
+        ranks.append(NO_MERGE)               # after the last part
+        while (lowest := min(ranks)) != NO_MERGE:
             i = ranks.index(lowest)
-            merged = parts[i] = self._merged[lowest]
+            parts[i] = whole = merged[lowest]
             del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = rank_after[parts[i - 1]](merged, NO_MERGE)
-            if i < len(ranks):
-                ranks[i] = rank_after[merged](parts[i + 1], NO_MERGE)
+                ranks[i - 1] = rank_after[parts[i - 1]](whole, NO_MERGE)
+            if i + 1 < len(parts):
+                ranks[i] = rank_after[whole](parts[i + 1], NO_MERGE)
         return parts
 
     def _merge_by_heap(self, parts: list[int]) -> list[int]:
@@ -170,30 +180,45 @@ class Tokenizer:
 
 
 class _Known(dict):
-    """Ids of the words met so far."""
+    """Ids of the texts between spaces that were met lately.
+
+    ``older`` holds those of the generation before; what neither has is encoded.
+    """
 
-    def __init__(self, encode):
+    def __init__(self, encode: Callable[[str], bytes], older: dict[str, bytes]):
         super().__init__()
-        self._encode = encode
+        self._encode, self._older = encode, older
 
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self._encode(word)
+    def __missing__(self, chunk: str) -> bytes:
+        self[chunk] = ids = self._older.get(chunk) or self._encode(" " + chunk)
         return ids
 
+    def next_generation(self) -> _Known:
+        return _Known(self._encode, dict(self))
+
+
+def _shared(tokenizer: Tokenizer) -> Broadcast:
+    """The tokenizer for all workers; each keeps its tables and known words from task to task."""
+    return SparkSession.active().sparkContext.broadcast(tokenizer)
+
 
 def encode(text: Column, tokenizer: Tokenizer) -> Column:
     """Token ids of each text as packed little-endian 32-bit integers; null text counts as empty."""
+    shared = _shared(tokenizer)
+
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([tokenizer.encode(t.as_py() or "") for t in texts], pa.binary())
+        return pa.array([shared.value.encode(t or "") for t in texts.to_pylist()], pa.binary())
 
     return encoded(text)
 
 
 def decode(ids: Column, tokenizer: Tokenizer) -> Column:
     """The text of packed token ids; null ids give an empty text."""
+    shared = _shared(tokenizer)
+
     @F.arrow_udf("string")
     def decoded(packed: pa.Array) -> pa.Array:
-        return pa.array([tokenizer.decode(i.as_py() or b"") for i in packed], pa.string())
+        return pa.array([shared.value.decode(i.as_py() or b"") for i in packed], pa.string())
 
     return decoded(ids)
