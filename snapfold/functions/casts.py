@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ MEASURE_BY_KEY = {m.key: m for m in MEASURES}
 
 
 def _fraction_digits(text: Column) -> Column:
-    return F.length(F.regexp_extract(text, r"\.([0-9]+)$", 1))
+    return F.length(F.regexp_extract(text, r"\.([0-9]+)\z", 1))
 
 
 def exact_number(text: Column, data_type: str, integer: bool, scale: int) -> Column:

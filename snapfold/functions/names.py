@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Well-formed snapshot file name: feed, then the last underscore, then whole
 # epoch seconds, then ".json".
-SNAPSHOT_NAME_PATTERN = r"^(.+)_([0-9]+)\.json$"
+SNAPSHOT_NAME_PATTERN = r"^(.+)_([0-9]+)\.json\z"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59, the timestamp range.

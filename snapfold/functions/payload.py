@@ -98,12 +98,30 @@ def _whole(text: Column) -> Column:
     return F.when((F.size(parts) == 2) & ends & (F.instr(text, _END) == 0), F.get(parts, F.lit(0)))
 
 
+def _last(record: Column, key: Column) -> Column:
+    place = F.size(record) - F.array_position(F.reverse(F.map_keys(record)), key)
+    return F.get(F.map_values(record), place.cast("int"))
+
+
+def field(record: Column, key: str) -> Column:
+    """The value of a key, NULL if absent; of a key that comes several times, the last one."""
+    return _last(record, F.lit(key))
+
+
+def without_repeated_keys(record: Column) -> Column:
+    """The record with every key once, at its first place and with its last value."""
+    keys = F.array_distinct(F.map_keys(record))
+    values = F.transform(keys, lambda key: _last(record, key))
+    return F.when(F.size(keys) < F.size(record), F.map_from_arrays(keys, values)).otherwise(record)
+
+
 def parse_records(payload: Column, literal_text: str = "always",
                   check_elements: bool = True) -> Column:
     """Decode a payload into ``array<map<string,string>>``; NULL if not strict.
 
     Keys map to their values as text: strings unescaped, JSON null as NULL,
-    bare numbers as written.  A missing key is absent from the map.
+    bare numbers as written.  A missing key is absent from the map; one that comes
+    several times is in it as often.
 
     ``literal_text`` chooses when bare numbers are quoted first to keep their
     literal text: ``"always"``, or ``"measures"`` - only when a measure key

@@ -22,7 +22,7 @@ from snapfold.operators import (changes, checks, history, mining, nohistory, par
 from snapfold.operators.sequence import join_small
 from snapfold.plans import catalog, catchup, loads, schedule, sinks
 from snapfold.plans.loads import State
-from snapfold.session import new_run_dir, path_exists, written
+from snapfold.session import new_run_dir, written
 from snapfold.sources import snapshots
 from snapfold.streaming import ingest as stream
 from snapfold import schemas
@@ -423,11 +423,12 @@ def one_snapshot(spark: SparkSession, tables_dir: str, file_name: str | None, ro
     Snapshots withdrawn under ``root`` are never loaded.
     """
     files = snapshot_files(spark, tables_dir)
-    if path_exists(spark, f"{root}/withdrawn"):
-        withdrawn = spark.read.parquet(f"{root}/withdrawn")
-        if file_name is not None and withdrawn.where(F.col("file_name") == file_name).count():
+    rest = sinks.without_withdrawn(files, root)
+    if file_name is not None and rest is not files:
+        named = F.col("file_name") == file_name
+        if files.where(named).count() and not rest.where(named).count():
             raise ValueError(f"snapshot {file_name} was withdrawn")
-        files = files.join(withdrawn.select("file_name"), "file_name", "left_anti")
+    files = rest
     if file_name is None:
         arrived = arch.Archive(files).deliveries
         row = arrived.orderBy((F.col("feed") == feed).desc(), F.col("landed_at").desc(),
@@ -543,7 +544,7 @@ def catch_up_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scheduled_loads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load the archive month by month of landing; what every run changed, per feed.
 
-    Given the same ``root``, months already loaded are left as they are.
+    Given the same ``root``, only snapshots that no earlier run has loaded are.
     """
     root = root or new_run_dir(spark, "scheduled")
     return schedule.load_by_month(snapshot_files(spark, tables_dir), _state(spark, tables_dir), root)
@@ -610,8 +611,9 @@ def withdraw_snapshots(spark: SparkSession, tables_dir: str, feeds: list[str] |
     """Rebuild the tables without snapshots captured by mistake; how the change log differs.
 
     Snapshots of ``feeds`` (all by default) captured from ``start`` until before ``end``
-    (UTC) go.  Their payloads stay in the archive, and their names are kept so that single
-    loads under the same ``root``, which must be new, refuse them.
+    (UTC) go.  Their payloads stay in the archive, and their names are kept so that later loads
+    under the same ``root``, which must be new, skip them.  Streams and monthly runs under it
+    go on from the tables written here.
     """
     root = root or new_run_dir(spark, "withdraw")
     a = archive_of(spark, tables_dir, f"{root}/_staging")
@@ -620,9 +622,11 @@ def withdraw_snapshots(spark: SparkSession, tables_dir: str, feeds: list[str] |
     if feeds is not None:
         unwanted = unwanted & F.col("feed").isin(feeds)
     sinks.write_archive(a.payloads(), f"{root}/archive")
-    a.manifest.where(unwanted).select("feed", "file_name", "scrape_time").write.parquet(f"{root}/withdrawn")
+    a.manifest.where(unwanted).select("feed", "file_name", "scrape_time").write.parquet(
+        f"{root}/{sinks.WITHDRAWN}")
     rest = a.excluding(unwanted, f"{root}/_staging_rest")
-    sinks.write_load(spark, root, 1, replay.replay_tables(rest))
+    sinks.write_tables(root, 1, replay.replay_tables(rest))
+    stream.commit(spark, root, 1, a.manifest)
     return reports.log_difference(replay.replay_status_log(a), sinks.read_table(spark, root, "network_status"))
 
 
@@ -653,38 +657,38 @@ def shadow_rebuild(spark: SparkSession, tables_dir: str, suffix: str = "_test",
 ARCHIVE_COLUMNS = ("feed", "scrape_time", "scrape_date", "file_name", "landed_at", "payload")
 
 
-def _stream(spark: SparkSession, tables_dir: str, max_files: int):
+def _stream(spark: SparkSession, tables_dir: str, max_files: int | None):
     return stream.landed_table_stream(spark, f"{tables_dir}/snapshot_files.parquet", max_files)
 
 
 def stream_archive(spark: SparkSession, tables_dir: str, root: str | None = None,
-                   max_files: int = 100) -> DataFrame:
+                   max_files: int | None = None) -> DataFrame:
     """Archive newly landed snapshots as they arrive, exactly once."""
     root = root or new_run_dir(spark, "stream-archive")
     stream.run_available(_stream(spark, tables_dir, max_files), stream.archive_handler(root),
-                         f"{root}/_checkpoint")
+                         f"{root}/_checkpoint", stream.loads_before(spark, root))
     return sinks.read_loads(spark, root, "archive", sinks.ARCHIVE_DDL).select(*ARCHIVE_COLUMNS)
 
 
 def stream_validation(spark: SparkSession, tables_dir: str, root: str | None = None,
-                      max_files: int = 100) -> DataFrame:
+                      max_files: int | None = None) -> DataFrame:
     """Verdicts of newly landed snapshots, quarantining the bad ones as they arrive."""
     root = root or new_run_dir(spark, "stream-validation")
     stream.run_available(_stream(spark, tables_dir, max_files), stream.validation_handler(root),
-                         f"{root}/_checkpoint")
+                         f"{root}/_checkpoint", stream.loads_before(spark, root))
     return sinks.read_loads(spark, root, "validation", stream.VALIDATION_DDL).drop("load_id")
 
 
-def _stream_ingest_root(spark: SparkSession, tables_dir: str, root: str | None, max_files: int) -> str:
+def _stream_ingest_root(spark: SparkSession, tables_dir: str, root: str | None, max_files: int | None) -> str:
     root = root or new_run_dir(spark, "stream-ingest")
     stream.run_available(_stream(spark, tables_dir, max_files),
                          stream.ingest_handler(root, _state(spark, tables_dir)),
-                         f"{root}/_checkpoint")
+                         f"{root}/_checkpoint", stream.loads_before(spark, root))
     return root
 
 
 def stream_change_log(spark: SparkSession, tables_dir: str, root: str | None = None,
-                      max_files: int = 100) -> DataFrame:
+                      max_files: int | None = None) -> DataFrame:
     """Rows the stream appended to the log."""
     root = _stream_ingest_root(spark, tables_dir, root, max_files)
     log = sinks.read_table(spark, root, "network_status")
@@ -692,7 +696,7 @@ def stream_change_log(spark: SparkSession, tables_dir: str, root: str | None = N
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None,
-                  max_files: int = 100) -> DataFrame:
+                  max_files: int | None = None) -> DataFrame:
     """Apply every landed snapshot to the state tables as it arrives; the final latest table."""
     root = _stream_ingest_root(spark, tables_dir, root, max_files)
     latest = sinks.read_table(spark, root, "network_status_latest")
@@ -700,11 +704,11 @@ def stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None,
 
 
 def stream_hourly_counts(spark: SparkSession, tables_dir: str, root: str | None = None,
-                         max_files: int = 100) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Per feed and hour of capture: snapshots and loaded records, kept while files land."""
     root = root or new_run_dir(spark, "stream-hourly")
     stream.run_available(_stream(spark, tables_dir, max_files), stream.hourly_counts_handler(root),
-                         f"{root}/_checkpoint")
+                         f"{root}/_checkpoint", stream.loads_before(spark, root))
     counts = sinks.read_state(spark, root, "hourly", stream.HOURLY_DDL)
     return spark.createDataFrame([], stream.HOURLY_DDL) if counts is None else counts
 

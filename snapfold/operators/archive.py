@@ -89,10 +89,10 @@ def record_flags(rec: F.Column, present: F.Column) -> dict[str, F.Column]:
     def has(key: str) -> F.Column:
         return F.map_contains_key(rec, F.lit(key))
 
-    cols = {"symbol": rec["symbol"], "name": rec["name"], "algo": rec["algo"]}
+    cols = {k: payload.field(rec, k) for k in payload.ATTRIBUTE_KEYS}
     bad = F.lit(False)
     for m in MEASURES:
-        raw = rec[m.key]
+        raw = payload.field(rec, m.key)
         value = measure_value(raw, m)
         cols[m.column] = value
         bad = bad | (raw.isNotNull() & value.isNull())
@@ -102,13 +102,13 @@ def record_flags(rec: F.Column, present: F.Column) -> dict[str, F.Column]:
         measures_present = measures_present & has(m.key)
     too_long = F.lit(False)
     for k, n in payload.MAX_LENGTH.items():
-        too_long = too_long | F.coalesce(F.char_length(rec[k]) > n, F.lit(False))
-    null_key = rec["symbol"].isNull() | rec["name"].isNull() | rec["algo"].isNull()
+        too_long = too_long | F.coalesce(F.char_length(cols[k]) > n, F.lit(False))
+    null_key = cols["symbol"].isNull() | cols["name"].isNull() | cols["algo"].isNull()
     cols.update({
         "f_miss_attr": present & ~attrs_present,
         "f_miss_measure": present & ~measures_present,
         "f_null_key": present & null_key,
-        "f_null_symbol": present & rec["symbol"].isNull(),
+        "f_null_symbol": present & cols["symbol"].isNull(),
         "f_too_long": present & too_long,
         "f_bad_number": present & bad,
         "f_null_element": present & rec.isNull(),
@@ -332,7 +332,8 @@ class Archive:
         manifest by path, so repeated deliveries drop out.
         """
         maps = decode_files(self.files, "always").where(F.col("records").isNotNull()).select(
-            "path", F.posexplode("records").alias("pos", "record"))
+            "path", F.posexplode("records").alias("pos", "record")).withColumn(
+            "record", payload.without_repeated_keys(F.col("record")))
         snap = self.manifest.select("path", "feed", "file_name", "scrape_time", "verdict")
         return join_small(maps, snap, "path", "inner", self.broadcast_rows,
                           cheap_to_count=True).drop("path")

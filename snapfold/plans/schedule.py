@@ -2,8 +2,10 @@
 
 A run folds the snapshots that landed in one calendar month (UTC) into the tables
 the run before left, writes all four tables, and notes per feed what it changed.
-Runs are numbered by their month, so repeating a finished one changes nothing and
-one that was stopped is done again from the same tables.
+Every run remembers the names of its snapshots, and the next ones load only what is
+new.  So repeating finished runs changes nothing, a month that is loaded before it is
+over gets another run for the rest, and a run that was stopped is done again from the
+same tables.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 from snapfold.operators.archive import ACCEPTED, Archive
 from snapfold.plans import catchup, sinks
 from snapfold.plans.loads import State
-from snapfold.streaming.ingest import state_before
+from snapfold.session import written
+from snapfold.streaming.ingest import commit, fresh_snapshots, state_before
 
 JOURNAL = "journal"
 COUNTS = ("log_rows", "new_versions", "new_coins", "changed_coins", "latest_rows")
@@ -24,11 +27,6 @@ JOURNAL_DDL = "month date, feed string, n_snapshots bigint, n_accepted bigint, "
     ", ".join(f"{c} bigint" for c in COUNTS)
 
 
-def load_number(month: date) -> int:
-    """Months counted from year 0, so that later months have higher numbers."""
-    return month.year * 12 + month.month
-
-
 def months_landed(deliveries: DataFrame) -> list[date]:
     """First days of the UTC months in which snapshots landed, in order."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
@@ -42,9 +40,9 @@ def landed_in(files: DataFrame, month: date) -> DataFrame:
     return files.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
 
 
-def load_month(archive: Archive, month: date, seed: State, root: str) -> None:
+def load_month(archive: Archive, month: date, seed: State, root: str, load_id: int) -> None:
     """Fold one month's snapshots into the tables left under ``root``, and write its journal."""
-    spark, load_id = archive.spark, load_number(month)
+    spark = archive.spark
     before = state_before(spark, root, load_id, seed)
     sinks.write_tables(root, load_id, catchup.load_of(archive, before))
 
@@ -66,20 +64,22 @@ def load_month(archive: Archive, month: date, seed: State, root: str) -> None:
     journal.fillna(0, list(COUNTS)).select(
         F.lit(month).alias("month"), "feed", "n_snapshots", "n_accepted", *COUNTS).write.mode(
         "overwrite").parquet(f"{root}/{JOURNAL}/load_id={load_id}")
-    sinks.mark_committed(spark, root, load_id)
+    commit(spark, root, load_id, archive.manifest)
 
 
 def load_by_month(files: DataFrame, seed: State, root: str) -> DataFrame:
-    """Run every month that is not loaded yet under ``root``; the journal of all runs.
+    """Load by month what no earlier load under ``root`` has seen; the journal of all runs.
 
-    A snapshot belongs to the month of its earliest delivery; later ones add nothing.
+    A snapshot belongs to the month of its earliest delivery; later ones add nothing.  A month
+    with several runs has one row for each feed: what they changed together, and the last
+    run's number of latest rows.
     """
     spark = files.sparkSession
-    deliveries = Archive(files).deliveries
-    done = sinks.last_committed(spark, root)
-    for month in months_landed(deliveries):
-        if load_number(month) > done:
-            firsts = landed_in(deliveries, month).select("path")
-            landed = landed_in(files, month).join(firsts, "path", "left_semi")
-            load_month(Archive(landed, staging_dir=f"{root}/_staging/{month}"), month, seed, root)
-    return sinks.read_loads(spark, root, JOURNAL, JOURNAL_DDL).drop("load_id")
+    load_id = sinks.last_committed(spark, root) + 1
+    new = written(fresh_snapshots(Archive(files).deliveries, root, load_id), "new-deliveries")
+    for load_id, month in enumerate(months_landed(new), load_id):
+        landed = files.join(landed_in(new, month).select("path"), "path", "left_semi")
+        load_month(Archive(landed, staging_dir=f"{root}/_staging/load_id={load_id}"), month, seed, root, load_id)
+    runs = sinks.read_loads(spark, root, JOURNAL, JOURNAL_DDL)
+    summed = [F.sum(c).alias(c) for c in ("n_snapshots", "n_accepted", *COUNTS[:-1])]
+    return runs.groupBy("month", "feed").agg(*summed, F.max_by("latest_rows", "load_id").alias("latest_rows"))

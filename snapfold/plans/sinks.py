@@ -21,6 +21,7 @@ from snapfold.session import path_exists
 ARCHIVE_DDL = ("feed string, scrape_time timestamp_ntz, file_name string, landed_at timestamp, "
                "payload string, scrape_date date")
 
+WITHDRAWN = "withdrawn"
 APPEND_TABLES = ("currency_historical", "network_status")
 STATE_TABLES = ("currency", "network_status_latest")
 
@@ -100,6 +101,15 @@ def read_table(spark: SparkSession, root: str, table: str, below: int | None = N
     return read_loads(spark, root, table, columns, below).drop("load_id")
 
 
+def without_withdrawn(files: DataFrame, root: str) -> DataFrame:
+    """Landed files without the snapshots that were withdrawn under ``root``."""
+    spark = files.sparkSession
+    if not path_exists(spark, f"{root}/{WITHDRAWN}"):
+        return files
+    withdrawn = spark.read.schema("file_name string").parquet(f"{root}/{WITHDRAWN}")
+    return files.join(withdrawn, "file_name", "left_anti").select(*files.columns)
+
+
 def write_archive(new_snapshots: DataFrame, archive_dir: str) -> None:
     """Append snapshots to the raw archive, partitioned by scrape date.
 

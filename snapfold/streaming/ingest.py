@@ -32,7 +32,7 @@ from snapfold.operators.sequence import join_small
 from snapfold.plans import catchup, sinks
 from snapfold.plans.loads import State
 from snapfold.schemas import SNAPSHOT_FILES_DDL, TABLES, empty_table
-from snapfold.session import is_folder
+from snapfold.session import is_folder, path_exists
 
 SEEN = "_seen"
 HOURLY_DDL = "feed string, window_start timestamp_ntz, n_snapshots bigint, n_records bigint"
@@ -51,13 +51,17 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files: int = 1000)
                      F.col("value").alias("payload"))
 
 
-def landed_table_stream(spark: SparkSession, table: str, max_files: int = 100) -> DataFrame:
+def landed_table_stream(spark: SparkSession, table: str, max_files: int | None = None) -> DataFrame:
     """New Parquet files of a landed-files table as a stream.
 
-    The table is a folder of part files, as Spark writes it, or a single file.
+    The table is a folder of part files, as Spark writes it, or a single file.  A micro-batch
+    is put in order of arrival, but batches follow each other by the part files' own times.
+    So one batch takes all that is there, unless ``max_files`` limits it; set that only for
+    tables whose part files are written in order of arrival.
     """
-    reader = (spark.readStream.schema(SNAPSHOT_FILES_DDL)
-              .option("maxFilesPerTrigger", str(max_files)))
+    reader = spark.readStream.schema(SNAPSHOT_FILES_DDL)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
     if is_folder(spark, table):
         return reader.parquet(table)
     folder, name = table.rsplit("/", 1)
@@ -65,15 +69,17 @@ def landed_table_stream(spark: SparkSession, table: str, max_files: int = 100) -
 
 
 def fresh_snapshots(batch: DataFrame, root: str, load_id: int) -> DataFrame:
-    """Files of a batch whose names no earlier committed load has seen.
+    """Files of a batch whose names no earlier committed load has seen, and that aren't withdrawn.
 
-    Names seen are kept by capture date, and only the batch's range of dates is read.
+    Names seen are kept by capture date, and only the batch's range of dates is read, besides
+    the names that tell no date.
     """
+    batch = sinks.without_withdrawn(batch, root)
     date = names.epoch_to_ntz(names.epoch_of(F.col("file_name"))).cast("date")
     first, last = batch.where(names.is_snapshot_name(F.col("file_name"))).agg(
         F.min(date), F.max(date)).first()
     seen = sinks.read_loads(batch.sparkSession, root, SEEN, "file_name string, scrape_date date", load_id)
-    seen = seen.where(F.col("scrape_date").between(F.lit(first), F.lit(last)))
+    seen = seen.where(F.col("scrape_date").isNull() | F.col("scrape_date").between(F.lit(first), F.lit(last)))
     return batch.join(seen.select("file_name"), "file_name", "left_anti")
 
 
@@ -92,7 +98,8 @@ def state_before(spark: SparkSession, root: str, load_id: int, seed: State | Non
     return State(**tables)
 
 
-def _commit(spark: SparkSession, root: str, load_id: int, seen: DataFrame) -> None:
+def commit(spark: SparkSession, root: str, load_id: int, seen: DataFrame) -> None:
+    """Remember the names of a load's snapshots, then make the load visible."""
     seen.select("file_name", F.col("scrape_time").cast("date").alias("scrape_date")).write.mode(
         "overwrite").partitionBy("scrape_date").parquet(f"{root}/{SEEN}/load_id={load_id}")
     sinks.mark_committed(spark, root, load_id)
@@ -105,7 +112,7 @@ def archive_handler(root: str) -> Callable[[DataFrame, int], None]:
         a = Archive(fresh_snapshots(batch, root, load_id))
         a.payloads().write.mode("overwrite").partitionBy("scrape_date").parquet(
             f"{root}/archive/load_id={load_id}")
-        _commit(batch.sparkSession, root, load_id, a.deliveries)
+        commit(batch.sparkSession, root, load_id, a.deliveries)
     return handle
 
 
@@ -121,7 +128,7 @@ def validation_handler(root: str) -> Callable[[DataFrame, int], None]:
         q = join_small(a.files.select("path", "payload"), bad, "path", "inner", a.broadcast_rows,
                        cheap_to_count=True)
         q.drop("path").write.mode("overwrite").parquet(f"{root}/quarantine/load_id={load_id}")
-        _commit(batch.sparkSession, root, load_id, a.manifest)
+        commit(batch.sparkSession, root, load_id, a.manifest)
         a.unpersist()
     return handle
 
@@ -143,7 +150,7 @@ def ingest_handler(root: str, seed: State | None) -> Callable[[DataFrame, int],
             "network_status": out["appended_status"],
             "currency": out["currency"],
             "network_status_latest": out["network_status_latest"]})
-        _commit(spark, root, load_id, a.manifest)
+        commit(spark, root, load_id, a.manifest)
         a.unpersist()
     return handle
 
@@ -165,15 +172,28 @@ def hourly_counts_handler(root: str) -> Callable[[DataFrame, int], None]:
                 F.sum("n_snapshots").cast("bigint").alias("n_snapshots"),
                 F.sum("n_records").cast("bigint").alias("n_records"))
         counts.write.mode("overwrite").parquet(f"{root}/hourly/load_id={load_id}")
-        _commit(spark, root, load_id, a.manifest)
+        commit(spark, root, load_id, a.manifest)
         a.unpersist()
     return handle
 
 
+def loads_before(spark: SparkSession, root: str) -> int:
+    """How many loads had been committed under ``root`` when its stream first started."""
+    note = f"{root}/_stream_start"
+    if not path_exists(spark, f"{note}/_SUCCESS"):
+        start = spark.createDataFrame([(sinks.last_committed(spark, root),)], "loads int")
+        start.write.mode("overwrite").parquet(note)
+    return spark.read.schema("loads int").parquet(note).first().loads
+
+
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                  checkpoint: str) -> None:
-    """Process everything that has landed, then stop; a rerun resumes from the checkpoint."""
-    q = (stream.writeStream.foreachBatch(handler)
+                  checkpoint: str, loads: int = 0) -> None:
+    """Process everything that has landed, then stop; a rerun resumes from the checkpoint.
+
+    ``loads`` is the number of loads under the handler's root that came before the stream
+    (:func:`loads_before`).
+    """
+    q = (stream.writeStream.foreachBatch(lambda batch, batch_id: handler(batch, batch_id + loads))
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()

@@ -61,3 +61,21 @@ def test_a_feed_landed_in_one_instant_is_numbered_by_name(spark):
     got = archive.manifest.select("file_name", "seq", "arank").collect()
     assert sorted(map(tuple, got)) == [(n, i + 1, i + 1) for i, n in enumerate(names)]
     archive.unpersist()
+
+
+def test_a_month_loaded_before_it_is_over_gets_the_rest_later(spark):
+    def at(day):
+        return datetime(2024, 3, day, tzinfo=timezone.utc)
+
+    files = [("f_1709251200.json", payload(("A", "one", 1)), at(1)),
+             ("f_1709254800.json", payload(("A", "two", 2)), at(9)),
+             ("f_1709258400.json", payload(("B", "b", 1)), at(30))]
+    seed = State(**{t: empty_table(spark, t) for t in TABLES})
+    root, whole = (tempfile.mkdtemp(prefix="monthly-test-") for _ in range(2))
+    assert schedule.load_by_month(landed(spark, files[:1]), seed, root).count() == 1
+    journal = schedule.load_by_month(landed(spark, files), seed, root).collect()
+    assert [tuple(r) for r in journal] == [(date(2024, 3, 1), "f", 3, 3, 3, 3, 2, 1, 1)]
+    assert schedule.load_by_month(landed(spark, files), seed, root).collect() == journal
+    schedule.load_by_month(landed(spark, files), seed, whole)
+    for table in TABLES:
+        assert rows(sinks.read_table(spark, root, table), table) == rows(sinks.read_table(spark, whole, table), table)
