@@ -20,7 +20,7 @@ from snapfold.operators import archive as arch
 from snapfold.operators import (changes, checks, history, mining, nohistory, parse, peers,
                                 replay, reports)
 from snapfold.operators.sequence import join_small
-from snapfold.plans import catalog, catchup, loads, schedule, sinks
+from snapfold.plans import catalog, catchup, compact, loads, schedule, sinks
 from snapfold.plans.loads import State
 from snapfold.session import new_run_dir, written
 from snapfold.sources import snapshots
@@ -550,6 +550,13 @@ def scheduled_loads(spark: SparkSession, tables_dir: str, root: str | None = Non
     return schedule.load_by_month(snapshot_files(spark, tables_dir), _state(spark, tables_dir), root)
 
 
+def snapshot_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All readings of all accepted snapshots, rebuilt from the change log and departures alone."""
+    root = new_run_dir(spark, "compact-store")
+    compact.write_store(archive_of(spark, tables_dir), root)
+    return compact.rebuild_readings(spark, root)
+
+
 def replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the four tables from the archive alone; per-feed report of what went in."""
     root = new_run_dir(spark, "replay")
@@ -713,6 +720,15 @@ def stream_hourly_counts(spark: SparkSession, tables_dir: str, root: str | None
     return spark.createDataFrame([], stream.HOURLY_DDL) if counts is None else counts
 
 
+def feed_silence_alerts(spark: SparkSession, tables_dir: str, root: str | None = None,
+                        max_files: int | None = None, max_silence: int = 21600) -> DataFrame:
+    """Follow the landing area; one alert for each time a feed stopped delivering."""
+    root = root or new_run_dir(spark, "feed-silences")
+    stream.run_available(_stream(spark, tables_dir, max_files), stream.silence_handler(root, max_silence),
+                         f"{root}/_checkpoint", stream.loads_before(spark, root))
+    return stream.silences(spark, root)
+
+
 # -- history-off replay, catalog and JDBC -----------------------------------------
 def replay_currency_without_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimension from loads with history off (NULL attributes kept)."""
@@ -793,6 +809,27 @@ def match_coins_across_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peers.match_coins(peer_archive(spark, tables_dir))
 
 
+def choose_feeds(spark: SparkSession, tables_dir: str, target: float = 0.9) -> DataFrame:
+    """The fewest feeds, chosen one by one, that cover most coins and hours."""
+    return peers.choose_feeds(peer_archive(spark, tables_dir), target)
+
+
+def coin_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean directory of all feeds' coins."""
+    return peers.coin_directory(peer_archive(spark, tables_dir))
+
+
+def replacement_feed(spark: SparkSession, tables_dir: str, feed: str | None = None,
+                     max_age: int = 3600) -> DataFrame:
+    """Which feed could replace one that shuts down, by coverage and freshness."""
+    return peers.replacement_feeds(peer_archive(spark, tables_dir), feed, max_age)
+
+
+def difficulty_forecast(spark: SparkSession, tables_dir: str, cutoff: datetime = datetime(2024, 6, 1)) -> DataFrame:
+    """Every coin's mining difficulty in the four weeks after ``cutoff``, from what came before."""
+    return mining.difficulty_forecast(archive_of(spark, tables_dir), cutoff)
+
+
 def mining_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Switching between an algorithm's best-paying coins against staying with one."""
     return mining.mining_backtest(archive_of(spark, tables_dir))

@@ -1,7 +1,9 @@
-"""What mining would have earned over the archive's snapshots."""
+"""What mining would have earned over the archive's snapshots, and how hard it will be."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,36 @@ from snapfold.session import written
 PRICE = r"^[0-9]+(\.[0-9]+)?\z"
 DAY = 86400                   # seconds of capture time in one bucket of a feed
 
+LEVEL_DAYS, TREND_DAYS = 3, 30    # in which a reading's weight halves
+CAUTION = 30.0                # pulls the trend of a short history towards none, in square days
+TREND_SHARE = 0.6             # of the trend is expected to go on
+
+
+def difficulty_forecast(archive: Archive, cutoff: datetime, days: int = 28) -> DataFrame:
+    """The mining difficulty expected of every coin on each day from ``cutoff``'s on.
+
+    Learned for each coin from its positive readings before ``cutoff`` (UTC): its level is the
+    weighted mean of their logarithms, its trend their weighted slope over time.  Both are sums
+    that tasks combine before the shuffle, so a long history costs no more than its scan.
+    """
+    end = int(cutoff.replace(tzinfo=timezone.utc).timestamp())
+    age = F.least((F.lit(end) - F.col("epoch")) / DAY, F.lit(2000.0))
+    readings = archive.accepted_records().where((F.col("epoch") < end) & (F.col("difficulty") > 0)).select(
+        "feed", "symbol", (-age).alias("x"), F.log(F.col("difficulty").cast("double")).alias("y"),
+        F.pow(F.lit(0.5), age / LEVEL_DAYS).alias("w"), F.pow(F.lit(0.5), age / TREND_DAYS).alias("v"))
+
+    def mean(value: str, weight: str):
+        return F.sum(F.expr(value) * F.col(weight)) / F.sum(weight)
+
+    coins = readings.groupBy("feed", "symbol").agg(
+        mean("y", "w").alias("level"), (mean("x", "w") - F.max("x")).alias("level_at"),
+        ((mean("x * y", "v") - mean("x", "v") * mean("y", "v"))
+         / (mean("x * x", "v") - mean("x", "v") * mean("x", "v") + CAUTION)).alias("trend"))
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    expected = F.exp(F.col("level") + TREND_SHARE * F.col("trend") * (F.col("ahead") + 0.5 - F.col("level_at")))
+    return coins.withColumn("ahead", ahead).select(
+        "feed", "symbol", F.date_add(F.lit(cutoff.date()), F.col("ahead")).alias("day"), expected.alias("forecast"))
+
 
 def coin_incomes(archive: Archive) -> DataFrame:
     """What each coin would have paid a miner from one accepted snapshot to the next.

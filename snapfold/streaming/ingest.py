@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from snapfold.functions import names
 from snapfold.functions.names import epoch_to_ntz
-from snapfold.operators.archive import ACCEPTED, Archive
-from snapfold.operators.sequence import join_small
+from snapfold.operators.archive import ACCEPTED, Archive, first_deliveries, named_snapshots
+from snapfold.operators.sequence import join_small, next_within
 from snapfold.plans import catchup, sinks
 from snapfold.plans.loads import State
 from snapfold.schemas import SNAPSHOT_FILES_DDL, TABLES, empty_table
@@ -36,6 +36,9 @@ from snapfold.session import is_folder, path_exists
 
 SEEN = "_seen"
 HOURLY_DDL = "feed string, window_start timestamp_ntz, n_snapshots bigint, n_records bigint"
+LAST_DELIVERIES_DDL = "feed string, at bigint, raised boolean, now bigint"
+ALERTS_DDL = "feed string, silent_since timestamp, alert_at timestamp"
+RESUMPTIONS_DDL = "feed string, silent_since timestamp, resumed_at timestamp"
 VALIDATION_DDL = ("feed string, file_name string, scrape_time timestamp_ntz, verdict string, "
                   "reasons array<string>")
 
@@ -177,6 +180,47 @@ def hourly_counts_handler(root: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
+def silence_handler(root: str, max_silence: int = 21600) -> Callable[[DataFrame, int], None]:
+    """Raise an alert once a feed has been silent too long, and note when it delivers again.
+
+    Time is what ``landed_at`` tells, over all rows.  Between batches a table keeps each feed's
+    last delivery and whether its silence has been raised, so that none is raised twice.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, load_id = batch.sparkSession, batch_id + 1
+        fresh = first_deliveries(named_snapshots(fresh_snapshots(
+            batch.select("path", "file_name", "landed_at"), root, load_id)))
+        before = sinks.read_state(spark, root, "last_deliveries", LAST_DELIVERIES_DDL, load_id)
+        if before is None:
+            before = spark.createDataFrame([], LAST_DELIVERIES_DDL)
+        now = max(t for t in (batch.agg(F.max(F.unix_micros("landed_at"))).first()[0],
+                              before.agg(F.max("now")).first()[0], 0) if t is not None)
+        at = fresh.select("feed", F.unix_micros("landed_at").alias("at"), F.lit(False).alias("raised"))
+        events = before.drop("now").unionByName(at).groupBy("feed", "at").agg(F.max("raised").alias("raised"))
+        events = next_within(events, ["feed"], "at", 86_400_000_000, [], "next")
+        until = F.coalesce("next.at", F.lit(now))
+        silent = events.withColumn("silent", until - F.col("at") > max_silence * 1_000_000).persist()
+        moment = F.timestamp_micros
+        silent.where("silent AND NOT raised").select(
+            "feed", moment("at").alias("silent_since"), moment(F.col("at") + max_silence * 1_000_000).alias("alert_at")) \
+            .write.mode("overwrite").parquet(f"{root}/alerts/load_id={load_id}")
+        silent.where("silent AND next IS NOT NULL").select(
+            "feed", moment("at").alias("silent_since"), moment("next.at").alias("resumed_at")) \
+            .write.mode("overwrite").parquet(f"{root}/resumptions/load_id={load_id}")
+        silent.where("next IS NULL").select("feed", "at", F.col("silent").alias("raised"), F.lit(now).alias("now")) \
+            .write.mode("overwrite").parquet(f"{root}/last_deliveries/load_id={load_id}")
+        silent.unpersist()
+        commit(spark, root, load_id, fresh)
+    return handle
+
+
+def silences(spark: SparkSession, root: str) -> DataFrame:
+    """Every silence raised under ``root``, with its end if there is one."""
+    alerts = sinks.read_loads(spark, root, "alerts", ALERTS_DDL).drop("load_id")
+    ends = sinks.read_loads(spark, root, "resumptions", RESUMPTIONS_DDL).drop("load_id")
+    return alerts.join(ends, ["feed", "silent_since"], "left")
+
+
 def loads_before(spark: SparkSession, root: str) -> int:
     """How many loads had been committed under ``root`` when its stream first started."""
     note = f"{root}/_stream_start"
