@@ -2,9 +2,10 @@
 
 A word's tokens are found in contiguous arrays: its parts, and the merge rank of
 every adjacent pair.  The lowest rank is merged first, which deletes the boundary
-between its two parts and changes only the neighbouring ranks.  Scanning for the
-minimum costs the square of a word's length, so words over ``SCAN_BYTES`` bytes
-find it through a heap instead; both give the same tokens.
+between its two parts and changes only the neighbouring ranks.  All new words of some
+texts lie in the same arrays and take each step together.  Scanning for the minimum
+costs the square of a word's length, so words over ``SCAN_BYTES`` bytes find it through
+a heap instead; both give the same tokens.
 
 A text is cut at single spaces first, because most of what lies between them has been met
 before.  Only what is new is cut into words and merged.
@@ -20,8 +21,7 @@ import json
 import os
 import re
 import sys
-from array import array
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,13 @@ from pyspark.sql import functions as F
 
 SCAN_BYTES = 128
 CACHED_WORDS = 400_000         # in each of two generations
+GROUP_CHARACTERS = 1 << 20     # of texts whose new words are merged together
 NO_MERGE = 1 << 40
 
-# Where a text can't be cut at every single space: a space within or at the end of longer white space.
-WIDE_SPACE = re.compile(r"\s \s|\s \Z")
+# A text may be cut before every space between two other characters.  If no space has white
+# space or the end behind it, that is every space.
+WIDE_SPACE = re.compile(r" (?=\s|\Z)")
+SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 # How byte-level vocabularies split a text into words.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -88,40 +91,114 @@ class Tokenizer:
             self._bytes[i] = bytes(letters[c] for c in token)
         for token, i in special.items():
             self._bytes[i] = token.encode()
-        self._byte_ids = [0] * 256
+        self._byte_ids = np.zeros(256, np.int64)
         for letter, b in letters.items():
             self._byte_ids[b] = ids[letter]
-        ranks, self._merged = [{} for _ in self._bytes], []
-        for rank, pair in enumerate(model["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            ranks[ids[left]][ids[right]] = rank
-            self._merged.append(ids[left + right])
-        self._rank_after = [row.get for row in ranks]    # by left part: right part to rank
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._rank_of = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self._merged = np.array([ids[left + right] for left, right in pairs], np.int64)
+        keys = np.array([ids[left] << 32 | ids[right] for left, right in pairs], np.int64)
+        self._ranks = np.append(np.argsort(keys), NO_MERGE)
+        self._pairs = np.append(np.sort(keys), -1)
         self._special = {token: i.to_bytes(4, "little") for token, i in special.items()}
         longest_first = sorted(special, key=len, reverse=True)
         self._cut = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
         self._words = regex.compile(WORD_PATTERN).findall
-        self._known = _Known(self._encode_words, {})
+        self._known: dict[str, bytes] = {}       # ids of what follows a space, met lately
+        self._older: dict[str, bytes] = {}       # and before that
         self._ready = True
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text; strings of special tokens become those tokens."""
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text."""
         if not self._ready:
             self._prepare()
-        if not any(token in text for token in self._special):
-            return self._encode_plain(text)
-        return b"".join(self._special.get(piece) or self._encode_plain(piece) for piece in self._cut.split(text))
-
-    def _encode_plain(self, text: str) -> bytes:
-        if WIDE_SPACE.search(text):
-            return self._encode_words(text)
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size > GROUP_CHARACTERS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        if any(token in text for text in texts for token in self._special):
+            for text in texts:
+                pieces = self._cut.split(text)
+                plain = self._encode_plain(pieces[::2])
+                yield b"".join(self._special[piece] if i % 2 else next(plain) for i, piece in enumerate(pieces))
+        else:
+            yield from self._encode_plain(texts)
+
+    def _encode_plain(self, texts: list[str]) -> Iterator[bytes]:
+        chunks = [SINGLE_SPACE.split(text) if WIDE_SPACE.search(text) else text.split(" ") for text in texts]
+        firsts = self._encode_new([own.pop(0) for own in chunks])
         if len(self._known) > CACHED_WORDS:
-            self._known = self._known.next_generation()
-        first, *rest = text.split(" ")
-        return self._encode_words(first) + b"".join(map(self._known.__getitem__, rest))
-
-    def _encode_words(self, text: str) -> bytes:
-        return b"".join(map(self.encode_word, self._words(text)))
+            self._older, self._known = self._known, {}
+        known = self._known
+        missing = set().union(*chunks).difference(known)
+        known.update((chunk, self._older[chunk]) for chunk in missing.intersection(self._older))
+        new = [*missing.difference(known)]
+        known.update(zip(new, self._encode_new([" " + chunk for chunk in new])))
+        for first, own in zip(firsts, chunks):
+            yield first + b"".join(map(known.__getitem__, own))
+
+    def _encode_new(self, texts: list[str]) -> list[bytes]:
+        """The ids of short texts, without looking at what is known."""
+        words = [self._split(text) for text in texts]
+        ids, ends = self._merge([word.encode() for own in words for word in own])
+        ends = np.append(0, ends)[np.cumsum([0, *map(len, words)])] * 4
+        packed = ids.astype("<u4").tobytes()
+        return [packed[first:last] for first, last in zip(ends.tolist(), ends[1:].tolist())]
+
+    def _split(self, text: str) -> list[str]:
+        letters = text[1:] if text.startswith(" ") else text
+        return [text] if letters.isascii() and letters.isalpha() else self._words(text)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left << 32 | right
+        at = np.searchsorted(self._pairs[:-1], keys)
+        return np.where(self._pairs[at] == keys, self._ranks[at], NO_MERGE)
+
+    def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after another, and where each word's end."""
+        sizes = np.array([*map(len, words)], np.int64)
+        word = np.repeat(np.arange(len(words)), sizes)
+        parts = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        done = []
+        for i in np.flatnonzero(sizes > SCAN_BYTES).tolist():
+            merged = np.array(self._merge_by_heap(parts[word == i].tolist()), np.int64)
+            done.append((np.full(len(merged), i), merged))
+        short = sizes[word] <= SCAN_BYTES
+        word, parts = word[short], parts[short]
+        ranks = np.full(len(parts), NO_MERGE)
+        inner = np.flatnonzero(word[1:] == word[:-1])
+        ranks[inner] = self._rank(parts[inner], parts[inner + 1])
+        while len(parts):
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(np.append(starts, len(word))))
+            left = lowest < NO_MERGE
+            done.append((word[~left], parts[~left]))
+            word, parts, ranks, lowest = word[left], parts[left], ranks[left], lowest[left]
+            at = np.flatnonzero(ranks == lowest)                   # the first in each word is merged
+            at = at[np.append(True, word[at][1:] != word[at][:-1])[:len(at)]]
+            parts[at] = self._merged[lowest[at]]
+            keep = np.ones(len(parts), bool)
+            keep[at + 1] = False
+            word, parts, ranks = word[keep], parts[keep], ranks[keep]
+            at -= np.arange(len(at))
+            for pair in (at, at[at > 0] - 1):                      # the pairs that begin and end there
+                follows = pair + 1 < len(parts)
+                follows[follows] = word[pair[follows] + 1] == word[pair[follows]]
+                ranks[pair] = NO_MERGE
+                ranks[pair[follows]] = self._rank(parts[pair[follows]], parts[pair[follows] + 1])
+        word, parts = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*done)) if done else (word, parts)
+        order = np.argsort(word, kind="stable")
+        return parts[order], np.cumsum(np.bincount(word, minlength=len(words)))
 
     def decode(self, ids: bytes) -> str:
         """The text of some ids; bytes that are not UTF-8 become U+FFFD."""
@@ -130,27 +207,6 @@ class Tokenizer:
         parts = map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())
         return b"".join(parts).decode("utf-8", "replace")
 
-    def encode_word(self, word: str) -> bytes:
-        """The ids of one word."""
-        parts = [*map(self._byte_ids.__getitem__, word.encode())]
-        if len(parts) > 1:
-            parts = (self._merge_by_scan if len(parts) <= SCAN_BYTES else self._merge_by_heap)(parts)
-        return array("I", parts).tobytes()
-
-    def _merge_by_scan(self, parts: list[int]) -> list[int]:
-        rank_after, merged = self._rank_after, self._merged
-        ranks = [rank_after[a](b, NO_MERGE) for a, b in zip(parts, parts[1:])]
-        ranks.append(NO_MERGE)               # after the last part
-        while (lowest := min(ranks)) != NO_MERGE:
-            i = ranks.index(lowest)
-            parts[i] = whole = merged[lowest]
-            del parts[i + 1], ranks[i]
-            if i:
-                ranks[i - 1] = rank_after[parts[i - 1]](whole, NO_MERGE)
-            if i + 1 < len(parts):
-                ranks[i] = rank_after[whole](parts[i + 1], NO_MERGE)
-        return parts
-
     def _merge_by_heap(self, parts: list[int]) -> list[int]:
         n = len(parts)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -159,7 +215,7 @@ class Tokenizer:
         def offer(i: int) -> None:
             j = after[i]
             if j < n:
-                rank = self._rank_after[parts[i]](parts[j])
+                rank = self._rank_of.get((parts[i], parts[j]))
                 if rank is not None:
                     heapq.heappush(queue, (rank, i, parts[i], parts[j]))
 
@@ -170,7 +226,7 @@ class Tokenizer:
             j = after[i]
             if parts[i] != left or j >= n or parts[j] != right:
                 continue                     # one of the two has been merged since
-            parts[i], parts[j], after[i] = self._merged[rank], -1, after[j]
+            parts[i], parts[j], after[i] = int(self._merged[rank]), -1, after[j]
             if after[i] < n:
                 before[after[i]] = i
             offer(i)
@@ -179,24 +235,6 @@ class Tokenizer:
         return [p for p in parts if p >= 0]
 
 
-class _Known(dict):
-    """Ids of the texts between spaces that were met lately.
-
-    ``older`` holds those of the generation before; what neither has is encoded.
-    """
-
-    def __init__(self, encode: Callable[[str], bytes], older: dict[str, bytes]):
-        super().__init__()
-        self._encode, self._older = encode, older
-
-    def __missing__(self, chunk: str) -> bytes:
-        self[chunk] = ids = self._older.get(chunk) or self._encode(" " + chunk)
-        return ids
-
-    def next_generation(self) -> _Known:
-        return _Known(self._encode, dict(self))
-
-
 def _shared(tokenizer: Tokenizer) -> Broadcast:
     """The tokenizer for all workers; each keeps its tables and known words from task to task."""
     return SparkSession.active().sparkContext.broadcast(tokenizer)
@@ -208,7 +246,7 @@ def encode(text: Column, tokenizer: Tokenizer) -> Column:
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.encode(t or "") for t in texts.to_pylist()], pa.binary())
+        return pa.array([*shared.value.encode_all(t.as_py() or "" for t in texts)], pa.binary())
 
     return encoded(text)
 
