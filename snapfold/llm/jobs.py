@@ -21,10 +21,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          read(spark, tables_dir, "benchmark"))
 
 
-def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where every document holds passwords, keys and tokens, by kind and place."""
+def secret_spans(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
+    """Where every document holds passwords, keys and tokens, by kind and place.
+
+    Given the same ``ledger`` folder, a later call scans only texts that are new.
+    """
     versions = read(spark, tables_dir, "documents").select("doc_id", "text")
-    found = secrets.scan_versions(versions, new_run_dir(spark, "secret-ledger"))
+    found = secrets.scan_versions(versions, ledger or new_run_dir(spark, "secret-ledger"))
     base = [rule.kind for rule in secrets.BASE_RULES]
     kinds = F.col("secrets.kind")
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")

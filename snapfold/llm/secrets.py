@@ -12,12 +12,13 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfold.session import path_exists
 
 SPAN_TYPE = "array<struct<start:int,place:int,end:int,kind:string,rule:string>>"
+LEDGER = f"blob binary, rules array<string>, secrets {SPAN_TYPE}"
 
 
 @dataclass(frozen=True)
@@ -50,26 +51,32 @@ MORE_RULES = (
 RULES = BASE_RULES + MORE_RULES
 
 
-def _spans(text: Column, rule: Rule, place: int) -> Column:
-    """Where a rule matches, from the lengths of the matches and of what lies between."""
+def _parts(text: Column, rule: Rule, place: int) -> Column:
+    """The lengths of a rule's matches, of what is wanted in them, and of the text before each."""
     pattern = F.lit(rule.pattern)
-    none = F.array().cast(SPAN_TYPE)
-    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("between"),
-                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-                         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
+    lengths = [F.transform(texts, F.length) for texts in (
+        F.split(text, rule.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
+        F.regexp_extract_all(text, pattern, F.lit(rule.group)))]
+    parts = F.arrays_zip(*[a.alias(n) for a, n in zip(lengths, ("between", "match", "value"))])
+    return F.when(F.array_contains("rules", rule.key) & F.regexp_like(text, pattern),
+                  F.struct(F.lit(place).alias("place"), parts.alias("parts")))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["between"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"),
-                        F.lit(rule.kind).alias("kind"), F.lit(rule.key).alias("rule"))
-        found = F.length(part["value"]) >= rule.least
-        return F.struct(end.alias("at"), F.when(found, F.array_append(state["spans"], span))
-                        .otherwise(state["spans"]).cast(SPAN_TYPE).alias("spans"))
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step,
-                        lambda state: state["spans"])
-    return F.when(F.regexp_like(text, pattern), spans).otherwise(none)
+def _scan(blobs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """The spans of each blob that has any, from rows (blob, text, rules).
+
+    Where a match starts is the sum of the lengths before it.
+    """
+    each = F.array_compact(F.array(*[_parts(F.col("text"), r, i) for i, r in enumerate(rules)]))
+    parts = blobs.select("blob", F.explode(each).alias("of")).select(
+        "blob", "of.place", F.posexplode("of.parts").alias("pos", "part")).select("blob", "place", "pos", "part.*")
+    end = F.sum(F.col("between") + F.coalesce("match", F.lit(0))).over(
+        Window.partitionBy("blob", "place").orderBy("pos")).cast("int")
+    kinds, keys, least = (F.array(*[F.lit(v) for v in values]) for values in zip(*[(r.kind, r.key, r.least) for r in rules]))
+    span = F.struct((F.col("end") - F.col("match")).alias("start"), "place", "end",
+                    F.get(kinds, "place").alias("kind"), F.get(keys, "place").alias("rule"))
+    return (parts.withColumn("end", end).where(F.col("value") >= F.get(least, "place"))
+            .groupBy("blob").agg(F.collect_list(span).cast(SPAN_TYPE).alias("secrets")))
 
 
 def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
@@ -92,18 +99,17 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     blobs = versions.groupBy("blob").agg(F.any_value(content).alias("text"))
     keys = F.array(*[F.lit(r.key) for r in rules])
     if path_exists(spark, ledger):
-        seen = (spark.read.parquet(ledger).select("blob", F.explode("rules").alias("rule"))
+        seen = (spark.read.schema(LEDGER).parquet(ledger).select("blob", F.explode("rules").alias("rule"))
                 .groupBy("blob").agg(F.collect_set("rule").alias("seen")))
         blobs = (blobs.join(seen, "blob", "left")
                  .withColumn("rules", F.array_except(keys, F.coalesce("seen", F.array().cast("array<string>"))))
                  .where(F.size("rules") > 0))
     else:
         blobs = blobs.withColumn("rules", keys)
-    found = [F.when(F.array_contains("rules", r.key), _spans(F.col("text"), r, i))
-             .otherwise(F.array().cast(SPAN_TYPE)) for i, r in enumerate(rules)]
-    blobs.select("blob", "rules", F.concat(*found).alias("secrets")).write.mode("append").parquet(ledger)
+    (blobs.select("blob", "rules").join(_scan(blobs, rules), "blob", "left")
+     .withColumn("secrets", F.coalesce("secrets", F.array().cast(SPAN_TYPE))).write.mode("append").parquet(ledger))
 
-    known = spark.read.parquet(ledger).where(F.size("secrets") > 0)
+    known = spark.read.schema(LEDGER).parquet(ledger).where(F.size("secrets") > 0)
     hits = (known.select("blob", F.explode("secrets").alias("secret"))
             .where(F.col("secret.rule").isin([r.key for r in rules]))
             .groupBy("blob").agg(F.array_sort(F.collect_set("secret")).alias("secrets")))
