@@ -248,7 +248,8 @@ def encode(text: Column, tokenizer: Tokenizer) -> Column:
     def encoded(texts: pa.Array) -> pa.Array:
         return pa.array([*shared.value.encode_all(t.as_py() or "" for t in texts)], pa.binary())
 
-    return encoded(text)
+    # Spark repeats a deterministic function for every use of its result, so for decoding, too.
+    return encoded.asNondeterministic()(text)
 
 
 def decode(ids: Column, tokenizer: Tokenizer) -> Column:
