@@ -31,7 +31,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SCAN_BYTES = 128
-CACHED_WORDS = 400_000         # in each of two generations
+CACHED_WORDS = 150_000         # in each of two generations
 GROUP_CHARACTERS = 1 << 20     # of texts whose new words are merged together
 NO_MERGE = 1 << 40
 
