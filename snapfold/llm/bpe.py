@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 SCAN_BYTES = 128
 CACHED_WORDS = 150_000         # in each of two generations
 GROUP_CHARACTERS = 1 << 20     # of texts whose new words are merged together
+ROWS = 512
 NO_MERGE = 1 << 40
 
 # A text may be cut before every space between two other characters.  If no space has white
@@ -261,3 +262,22 @@ def decode(ids: Column, tokenizer: Tokenizer) -> Column:
         return pa.array([shared.value.decode(i.as_py() or b"") for i in packed], pa.string())
 
     return decoded(ids)
+
+
+def encode_and_decode(text: Column, tokenizer: Tokenizer) -> Column:
+    """A struct of each text's ids, as :func:`encode` gives them, and the ``text`` decoded from them.
+
+    One worker does both.  Only some rows at a time become Python objects.
+    """
+    shared = _shared(tokenizer)
+
+    @F.arrow_udf("ids binary, text string")
+    def coded(texts: pa.Array) -> pa.Array:
+        parts = []
+        for first in range(0, max(len(texts), 1), ROWS):
+            ids = [*shared.value.encode_all(t.as_py() or "" for t in texts.slice(first, ROWS))]
+            decoded = pa.array([shared.value.decode(i) for i in ids], pa.string())
+            parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], names=["ids", "text"]))
+        return pa.concat_arrays(parts)
+
+    return coded.asNondeterministic()(text)

@@ -46,11 +46,10 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     tokenizer = bpe.Tokenizer(bpe.read_vocabulary())
     coded = read(spark, tables_dir, "documents").select(
-        "doc_id", bpe.encode(F.col("text"), tokenizer).alias("ids"))
-    coded = coded.withColumn("decoded", bpe.decode(F.col("ids"), tokenizer))
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"))
+        "doc_id", bpe.encode_and_decode(F.col("text"), tokenizer).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("coded.ids", 256).alias("ids_sha256"),
+                        F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def held_out(id_column: str = "doc_id"):
