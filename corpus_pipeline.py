@@ -58,10 +58,10 @@ def tokenised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     """
     del spark, tables_dir
     tokenizer = bpe.Tokenizer(bpe.read_vocabulary())
-    coded = docs.withColumn("ids", bpe.encode(F.col("text"), tokenizer))
-    decoded = bpe.decode(F.col("ids"), tokenizer)
-    return coded.withColumn("restored", decoded == F.coalesce("text", F.lit(""))) \
-        .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    coded = docs.withColumn("coded__", bpe.encode_and_decode(F.col("text"), tokenizer))
+    return coded.withColumns({
+        "ids": F.col("coded__.ids"), "restored": F.col("coded__.text") == F.coalesce("text", F.lit("")),
+        "n_tokens": (F.octet_length("coded__.ids") / 4).cast("long")}).drop("coded__")
 
 
 STAGES = [
