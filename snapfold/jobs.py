@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from snapfold.functions import names
 from snapfold.functions.casts import MEASURE_COLUMNS
 from snapfold.operators import archive as arch
-from snapfold.operators import (changes, checks, history, mining, nohistory, parse, peers,
+from snapfold.operators import (changes, checks, hashrates, history, mining, nohistory, parse, peers,
                                 replay, reports)
 from snapfold.operators.sequence import join_small
 from snapfold.plans import catalog, catchup, compact, loads, schedule, sinks
@@ -833,3 +833,14 @@ def difficulty_forecast(spark: SparkSession, tables_dir: str, cutoff: datetime =
 def mining_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Switching between an algorithm's best-paying coins against staying with one."""
     return mining.mining_backtest(archive_of(spark, tables_dir))
+
+
+def hashrate_regimes(spark: SparkSession, tables_dir: str, penalty: float = 0.5) -> DataFrame:
+    """Periods of steady hash rate of every coin, to see when mining power arrived or left."""
+    return hashrates.hashrate_regimes(archive_of(spark, tables_dir), penalty)
+
+
+def coins_moving_together(spark: SparkSession, tables_dir: str, min_changes: int = 20,
+                          min_correlation: float = 0.5) -> DataFrame:
+    """Pairs of coins of one algorithm between which miners seem to switch, or which they mine alike."""
+    return hashrates.coins_moving_together(archive_of(spark, tables_dir), min_changes, min_correlation)

@@ -46,6 +46,12 @@ def difficulty_forecast(archive: Archive, cutoff: datetime, days: int = 28) -> D
         "feed", "symbol", F.date_add(F.lit(cutoff.date()), F.col("ahead")).alias("day"), expected.alias("forecast"))
 
 
+def captured_snapshots(archive: Archive) -> DataFrame:
+    """Accepted snapshots by capture time; of a feed's with the same time, the one that arrived last."""
+    return archive.manifest.where((F.col("verdict") == ACCEPTED) & F.col("epoch").isNotNull()).groupBy(
+        "feed", "epoch").agg(F.max_by("file_name", "seq").alias("file_name"))
+
+
 def coin_incomes(archive: Archive) -> DataFrame:
     """What each coin would have paid a miner from one accepted snapshot to the next.
 
@@ -53,9 +59,7 @@ def coin_incomes(archive: Archive) -> DataFrame:
     that arrived last counts.  Coins without a positive reward, difficulty and price are
     left out, as is a feed's last snapshot.
     """
-    snaps = archive.manifest.where((F.col("verdict") == ACCEPTED) & F.col("epoch").isNotNull()).groupBy(
-        "feed", "epoch").agg(F.max_by("file_name", "seq").alias("file_name"))
-    lasting = next_within(snaps, ["feed"], "epoch", DAY, [], "next").where("next IS NOT NULL").select(
+    lasting = next_within(captured_snapshots(archive), ["feed"], "epoch", DAY, [], "next").where("next IS NOT NULL").select(
         "file_name", "epoch", ((F.col("next.epoch") - F.col("epoch")) / 3600).alias("hours"))
     record = F.col("record")
     reward, difficulty = (measure_value(record[k], MEASURE_BY_KEY[k]) for k in ("reward", "difficulty"))
