@@ -279,6 +279,11 @@ class Archive:
             "file_name", "landed_at", "payload")
 
     # -- per snapshot -----------------------------------------------------
+    @cached_property
+    def judged(self) -> DataFrame:
+        """The verdict on every snapshot's earliest delivery, without its place in the order."""
+        return self._keep(first_deliveries(self.verdicts), "judged")
+
     @cached_property
     def manifest(self) -> DataFrame:
         """One row per snapshot name, numbered in arrival order per feed.
@@ -288,8 +293,7 @@ class Archive:
         seq, arank (rank among the feed's accepted snapshots), last_arank
         (the feed's highest arank) and is_last_accepted.
         """
-        winners = first_deliveries(self.verdicts)
-        out = self._numbered(winners, F.col("verdict") == ACCEPTED, "manifest")
+        out = self._numbered(self.judged, F.col("verdict") == ACCEPTED, "manifest")
         out = out.withColumn("is_last_accepted",
                              F.coalesce(F.col("arank") == F.col("last_arank"), F.lit(False)))
         return self._keep(out, "manifest")
@@ -308,11 +312,21 @@ class Archive:
         nohist_valid, is_last_accepted, pos, symbol, name, algo and the five
         measures.  Empty and undecodable snapshots contribute no rows.
         """
+        return self._records_of(self.manifest, "seq", "arank", "last_arank", "nohist_valid", "is_last_accepted")
+
+    def unordered_records(self, *verdicts: str) -> DataFrame:
+        """Like :attr:`records`, for work that needs no order of arrival: nothing is numbered.
+
+        With ``verdicts``, only records of snapshots with one of these.
+        """
+        snapshots = self.judged.where(F.col("verdict").isin(*verdicts)) if verdicts else self.judged
+        return self._records_of(snapshots)
+
+    def _records_of(self, snapshots: DataFrame, *columns: str) -> DataFrame:
         recs = self.flat.where(F.col("pos").isNotNull()).select(
             "path", "pos", "symbol", "name", "algo", *[m.column for m in MEASURES])
-        snap = self.manifest.where(F.col("n_records").isNotNull()).select(
-            "path", "feed", "file_name", "epoch", "scrape_time", "seq", "arank", "last_arank",
-            "verdict", "nohist_valid", "is_last_accepted")
+        snap = snapshots.where(F.col("n_records").isNotNull()).select(
+            "path", "feed", "file_name", "epoch", "scrape_time", "verdict", *columns)
         return join_small(recs, snap, "path", "inner", self.broadcast_rows,
                           cheap_to_count=True).drop("path")
 
@@ -329,12 +343,12 @@ class Archive:
         """``(feed, file_name, scrape_time, pos, record)`` of every winning delivery.
 
         Decodes payloads again (maps are too wide to keep) and joins the
-        manifest by path, so repeated deliveries drop out.
+        verdicts by path, so repeated deliveries drop out.
         """
         maps = decode_files(self.files, "always").where(F.col("records").isNotNull()).select(
             "path", F.posexplode("records").alias("pos", "record")).withColumn(
             "record", payload.without_repeated_keys(F.col("record")))
-        snap = self.manifest.select("path", "feed", "file_name", "scrape_time", "verdict")
+        snap = self.judged.select("path", "feed", "file_name", "scrape_time", "verdict")
         return join_small(maps, snap, "path", "inner", self.broadcast_rows,
                           cheap_to_count=True).drop("path")
 
@@ -359,7 +373,7 @@ class Archive:
 
 def validate_snapshots(archive: Archive) -> DataFrame:
     """Verdict and sorted reason codes of every snapshot (earliest delivery)."""
-    return archive.manifest.select("feed", "file_name", "scrape_time", "verdict", "reasons")
+    return archive.judged.select("feed", "file_name", "scrape_time", "verdict", "reasons")
 
 
 def snapshot_manifest(archive: Archive) -> DataFrame:

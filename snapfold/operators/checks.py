@@ -41,7 +41,7 @@ def check_payload(archive: Archive) -> DataFrame:
 
 def check_unique_key(archive: Archive) -> DataFrame:
     """Symbols repeated within one snapshot, compared exactly; NULL symbols excluded."""
-    recs = archive.records.where(F.col("symbol").isNotNull())
+    recs = archive.unordered_records().where(F.col("symbol").isNotNull())
     return (recs.groupBy("feed", "file_name", "symbol")
             .agg(F.count(F.lit(1)).alias("cnt"))
             .where(F.col("cnt") > 1))
@@ -49,7 +49,7 @@ def check_unique_key(archive: Archive) -> DataFrame:
 
 def check_not_null(archive: Archive) -> DataFrame:
     """Records whose symbol, name or algo is NULL or missing, one row per field."""
-    recs = archive.records
+    recs = archive.unordered_records()
     fields = F.array_compact(F.array(*[F.when(F.col(k).isNull(), F.lit(k))
                                        for k in ("symbol", "name", "algo")]))
     return recs.select("file_name", "pos", F.explode(fields).alias("field"))
@@ -57,7 +57,7 @@ def check_not_null(archive: Archive) -> DataFrame:
 
 def check_length(archive: Archive) -> DataFrame:
     """Attributes longer than their column allows, counted in code points."""
-    recs = archive.records
+    recs = archive.unordered_records()
     over = F.array_compact(F.array(*[
         F.when(F.char_length(k) > n, F.struct(F.lit(k).alias("field"),
                                               F.char_length(k).cast("int").alias("len")))

@@ -29,7 +29,7 @@ def difficulty_forecast(archive: Archive, cutoff: datetime, days: int = 28) -> D
     """
     end = int(cutoff.replace(tzinfo=timezone.utc).timestamp())
     age = F.least((F.lit(end) - F.col("epoch")) / DAY, F.lit(2000.0))
-    readings = archive.accepted_records().where((F.col("epoch") < end) & (F.col("difficulty") > 0)).select(
+    readings = archive.unordered_records(ACCEPTED).where((F.col("epoch") < end) & (F.col("difficulty") > 0)).select(
         "feed", "symbol", (-age).alias("x"), F.log(F.col("difficulty").cast("double")).alias("y"),
         F.pow(F.lit(0.5), age / LEVEL_DAYS).alias("w"), F.pow(F.lit(0.5), age / TREND_DAYS).alias("v"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.functions.casts import MEASURE_BY_KEY, MEASURE_COLUMNS, measure_value
-from snapfold.operators.archive import Archive
+from snapfold.operators.archive import ACCEPTED, STATUS_REJECTED, Archive
 
 
 def explode_payload(archive: Archive) -> DataFrame:
@@ -21,19 +21,19 @@ def explode_payload(archive: Archive) -> DataFrame:
 
 def parse_currencies(archive: Archive) -> DataFrame:
     """symbol, name and algo of every record of every currency-valid snapshot."""
-    return archive.currency_valid_records().select(
+    return archive.unordered_records(ACCEPTED, STATUS_REJECTED).select(
         "feed", "file_name", "pos", "symbol", "name", "algo")
 
 
 def parse_network_status(archive: Archive) -> DataFrame:
     """The five exact measures of every record of every accepted snapshot."""
-    return archive.accepted_records().select(
+    return archive.unordered_records(ACCEPTED).select(
         "feed", "file_name", "scrape_time", "symbol", *MEASURE_COLUMNS)
 
 
 def stamp_scrape_time(archive: Archive) -> DataFrame:
     """Every record with its snapshot's one UTC capture time from the file name."""
-    return archive.records.select("file_name", "pos", "symbol", "scrape_time")
+    return archive.unordered_records().select("file_name", "pos", "symbol", "scrape_time")
 
 
 def _field_rows(archive: Archive, keys: tuple[str, ...]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapfold.functions.casts import MEASURE_COLUMNS
 from snapfold.functions.names import epoch_to_ntz
-from snapfold.operators.archive import Archive
+from snapfold.operators.archive import ACCEPTED, Archive
 from snapfold.operators.components import connected_components
 from snapfold.session import written
 
@@ -29,7 +29,7 @@ def feed_lag_ranking(archive: Archive) -> DataFrame:
     or more feeds report are compared, and an equal height is not behind.  The feed that
     trails least often has rank 1; equal shares have equal ranks.
     """
-    heights = _with_hour(archive.accepted_records()).where("current_blocks IS NOT NULL").groupBy(
+    heights = _with_hour(archive.unordered_records(ACCEPTED)).where("current_blocks IS NOT NULL").groupBy(
         "feed", *COIN_HOUR).agg(F.max("current_blocks").alias("height"))
     tops = heights.groupBy(*COIN_HOUR).agg(F.max("height").alias("top"), F.count("*").alias("feeds"))
     # A height below the overall greatest is below another feed's.
@@ -61,7 +61,7 @@ def choose_feeds(archive: Archive, target: float = 0.9) -> DataFrame:
     same feeds cover are counted together first, so every step reads a small table.
     """
     spark = archive.spark
-    covering = _with_hour(archive.accepted_records()).groupBy(*COIN_HOUR).agg(
+    covering = _with_hour(archive.unordered_records(ACCEPTED)).groupBy(*COIN_HOUR).agg(
         F.array_sort(F.collect_set("feed")).alias("feeds"))
     counts = written(covering.groupBy("feeds").agg(F.count("*").alias("n")), "feed-sets")
     total = counts.agg(F.sum("n")).first()[0] or 0

@@ -109,7 +109,7 @@ def payload_key_drift(archive: Archive) -> DataFrame:
 
 def symbol_lookalikes(archive: Archive) -> DataFrame:
     """Symbols of one feed that differ only by case or surrounding white space."""
-    syms = archive.currency_valid_records().select(*KEY).distinct()
+    syms = archive.unordered_records(ACCEPTED, STATUS_REJECTED).select(*KEY).distinct()
     canonical = F.upper(F.regexp_replace("symbol", r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+$", ""))
     c = syms.withColumn("canonical", canonical)
     n = c.groupBy("feed", "canonical").agg(F.count(F.lit(1)).alias("n_variants")).where(
@@ -121,7 +121,7 @@ def symbol_lookalikes(archive: Archive) -> DataFrame:
 # -- record level ---------------------------------------------------------------
 def null_readings(archive: Archive) -> DataFrame:
     """Coins with NULL measures, which the change log records on every load."""
-    acc = archive.accepted_records()
+    acc = archive.unordered_records(ACCEPTED)
     aggs = [F.count(F.lit(1)).alias("n_records")]
     for m in MEASURE_COLUMNS:
         aggs.append(F.count(F.when(F.col(m).isNull(), 1)).alias(f"n_{m}"))
@@ -136,7 +136,7 @@ def null_readings(archive: Archive) -> DataFrame:
 
 def block_rate(archive: Archive) -> DataFrame:
     """Average blocks per hour of every coin, from its first and last height readings."""
-    acc = archive.accepted_records().where(F.col("current_blocks").isNotNull())
+    acc = archive.unordered_records(ACCEPTED).where(F.col("current_blocks").isNotNull())
     g = acc.groupBy(*KEY).agg(
         F.min_by(F.struct("scrape_time", "epoch", "current_blocks"), F.col("epoch")).alias("f"),
         F.max_by(F.struct("scrape_time", "epoch", "current_blocks"), F.col("epoch")).alias("l"))
@@ -149,7 +149,7 @@ def block_rate(archive: Archive) -> DataFrame:
 
 def daily_status_rollup(archive: Archive) -> DataFrame:
     """Per coin and UTC day: readings, difficulty range and greatest height."""
-    acc = archive.accepted_records()
+    acc = archive.unordered_records(ACCEPTED)
     return acc.groupBy(*KEY, F.col("scrape_time").cast("date").alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.min("difficulty").alias("min_difficulty"),
@@ -159,7 +159,7 @@ def daily_status_rollup(archive: Archive) -> DataFrame:
 
 def algo_share(archive: Archive) -> DataFrame:
     """Per snapshot and algorithm: coins and their share of the snapshot's hash rate."""
-    acc = archive.accepted_records()
+    acc = archive.unordered_records(ACCEPTED)
     g = acc.groupBy("feed", "file_name", "algo").agg(
         F.count(F.lit(1)).alias("n_coins"),
         F.try_sum("hash_rate").cast("decimal(38,0)").alias("total_hash_rate"))
@@ -171,7 +171,7 @@ def algo_share(archive: Archive) -> DataFrame:
 
 def top_hashrate_per_snapshot(archive: Archive, n: int = 5) -> DataFrame:
     """The ``n`` coins with the highest hash rate in every accepted snapshot."""
-    acc = archive.accepted_records().where(F.col("hash_rate").isNotNull())
+    acc = archive.unordered_records(ACCEPTED).where(F.col("hash_rate").isNotNull())
     w = Window.partitionBy("file_name").orderBy(F.col("hash_rate").desc(), F.col("symbol").asc())
     return (acc.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("feed", "file_name", F.col("rank").cast("int"), "symbol", "hash_rate"))
@@ -179,7 +179,7 @@ def top_hashrate_per_snapshot(archive: Archive, n: int = 5) -> DataFrame:
 
 def approx_distinct_coins_daily(archive: Archive, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct (feed, symbol) pairs reported per UTC day (HyperLogLog++)."""
-    acc = archive.accepted_records()
+    acc = archive.unordered_records(ACCEPTED)
     return acc.groupBy(F.col("scrape_time").cast("date").alias("day")).agg(
         F.approx_count_distinct(F.struct(*KEY), rsd).cast("double").alias("approx_coins"))
 
@@ -192,7 +192,7 @@ def approx_difficulty_quantiles(archive: Archive, accuracy: int = 10000) -> Data
     smallest exact difficulty with that image, so the answer is a value that
     occurs in the group.  Only the one-row-per-algo answers are broadcast.
     """
-    acc = archive.accepted_records().where(F.col("difficulty").isNotNull()).select(
+    acc = archive.unordered_records(ACCEPTED).where(F.col("difficulty").isNotNull()).select(
         "algo", "difficulty", F.col("difficulty").cast("double").alias("d"))
     sketch = acc.groupBy("algo").agg(
         F.count(F.lit(1)).alias("n"),
@@ -335,7 +335,7 @@ def cross_feed_spread(archive: Archive) -> DataFrame:
     are kept.  A wide range points at a feed that lags or misreports.  One
     aggregate, combined map-side; no feed is paired with another.
     """
-    acc = archive.accepted_records()
+    acc = archive.unordered_records(ACCEPTED)
     hour = epoch_to_ntz(F.floor(F.col("epoch") / 3600) * 3600)
     g = acc.groupBy("symbol", hour.alias("hour")).agg(
         F.count_distinct("feed").alias("n_feeds"),
