@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
@@ -11,6 +12,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from snapfold.operators.mining import DAY, captured_snapshots
 from snapfold.operators.sequence import join_small, previous_within
 from snapfold.session import written
 
+# Workers get the functions below by value, so they need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WEEK = 7 * DAY                # of capture time in one matrix of changes
 SLICE = 256                   # coins compared with all others at once
 CONSTANT = 1e-12              # share of the squares below which a variance is rounding
