@@ -93,6 +93,19 @@ def test_text_scores(spark, monkeypatch):
     assert perplexity.score_texts(docs.limit(0), held_out).count() == 0
 
 
+def test_many_texts_ask_for_their_counts_together(spark):
+    random.seed(4)
+    pool = [f"w{i}" for i in range(300)]
+    docs = documents(spark, [" ".join(random.choices(pool, k=i % 7)) for i in range(3000)]).coalesce(1)
+    held_out = F.col("doc_id") % 3 == 2
+    rows = docs.select("doc_id", "text", held_out.alias("held_out"))
+    assert perplexity._tokenised(rows).count() == 1
+    whole, by_parts = (perplexity.score_texts(docs, held_out, broadcast_bytes=n).orderBy("doc_id").collect()
+                       for n in (perplexity.BROADCAST_BYTES, 0))
+    assert [r[:5] for r in whole] == [r[:5] for r in by_parts]
+    assert np.allclose([r.score for r in whole], [r.score for r in by_parts])
+
+
 def test_counts_come_back_from_the_filter():
     rng = np.random.default_rng(9)
     keys = np.unique(rng.integers(0, 2 ** 63, 20000, dtype=np.uint64))
