@@ -22,7 +22,7 @@ def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """
     del spark, tables_dir
     model = langid.fit_languages(docs.where(~jobs.held_out()))
-    labelled = langid.predict_language(docs.withColumn("body__", F.col("text")), model, "body__")
+    labelled = langid.predict_language(docs, model, keep_text=True)
     return (labelled.where(F.col("lang_pred") != langid.UNKNOWN)
             .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
 

@@ -128,6 +128,17 @@ def test_tokens_equal_the_public_library_and_decode_back(spark):
         assert r.back == text
 
 
+def test_tokens_leave_the_workers_in_small_parts(spark):
+    texts = [None, "", *[prose(5) for _ in range(2 * bpe.ROWS)]]
+    tokenizer = bpe.Tokenizer(bpe.read_vocabulary())
+    parts = [*tokenizer.round_trip(pa.array(texts))]
+    assert [len(part) for part in parts] == [bpe.ROWS, bpe.ROWS, 2]
+    expected = [(i, tokenizer.encode(t or ""), t or "") for i, t in enumerate(texts)]
+    rows = table(spark, texts).coalesce(1).select("doc_id", bpe.encode_and_decode(F.col("text"), tokenizer).alias("c"))
+    assert [(r.doc_id, bytes(r.c.ids), r.c.text) for r in rows.collect()] == expected
+    assert rows.where("doc_id < 0").count() == 0
+
+
 def test_conversations_come_back_from_formatted_text(spark):
     odd = r"\### Assistant: </turn>" + "\n"
     turns = [(1, 2, "assistant", odd), (1, 1, "user", odd), (1, 3, "assistant", None), (2, 1, None, ""),
@@ -186,6 +197,11 @@ def test_languages_on_held_out_texts(spark):
     assert sum(got[i].lang_pred == code for i, _, code in rows if i % 3 == 1) >= 64     # of 67
     assert (got[900].lang_pred, got[901].lang_pred, got[902].lang_pred) == ("und", "und", "en")
     assert all(0 <= r.score <= 1 for r in got.values()) and len(got) == len(rows) + 3
+    kept = langid.predict_language(docs.coalesce(1), model, keep_text=True)
+    assert kept.columns == [*docs.columns, "lang_pred", "score"]
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert {r.doc_id: (r.text, r.lang_pred, pytest.approx(r.score, abs=1e-6)) for r in kept.collect()} == {
+        i: (texts[i], r.lang_pred, r.score) for i, r in got.items()}
     with pytest.raises(ValueError):
         langid.fit_languages(docs.where("lang = 'none'"))
 
