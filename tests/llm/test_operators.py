@@ -197,7 +197,7 @@ def test_languages_on_held_out_texts(spark):
     assert sum(got[i].lang_pred == code for i, _, code in rows if i % 3 == 1) >= 64     # of 67
     assert (got[900].lang_pred, got[901].lang_pred, got[902].lang_pred) == ("und", "und", "en")
     assert all(0 <= r.score <= 1 for r in got.values()) and len(got) == len(rows) + 3
-    kept = langid.predict_language(docs.coalesce(1), model, keep_text=True)
+    kept = langid.predict_language(docs, model, keep_text=True)
     assert kept.columns == [*docs.columns, "lang_pred", "score"]
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert {r.doc_id: (r.text, r.lang_pred, pytest.approx(r.score, abs=1e-6)) for r in kept.collect()} == {
