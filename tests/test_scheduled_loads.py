@@ -79,3 +79,24 @@ def test_a_month_loaded_before_it_is_over_gets_the_rest_later(spark):
     schedule.load_by_month(landed(spark, files), seed, whole)
     for table in TABLES:
         assert rows(sinks.read_table(spark, root, table), table) == rows(sinks.read_table(spark, whole, table), table)
+
+
+def test_a_run_finds_its_payloads_without_shuffling_them(spark):
+    def at(month, day):
+        return datetime(2024, month, day, tzinfo=timezone.utc)
+
+    files = landed(spark, [("f_1709251200.json", "[]", at(3, 1)), ("f_1709254800.json", "[]", at(3, 2)),
+                           ("f_1711929600.json", "[]", at(4, 1)), ("f_1709251200.json", "[]", at(4, 2))])
+    new = Archive(files).deliveries
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        march = schedule.files_landed_in(files, new, date(2024, 3, 1))
+        plan = march._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r.file_name for r in march.collect()) == ["f_1709251200.json", "f_1709254800.json"]
+        april = schedule.files_landed_in(files, new, date(2024, 4, 1))
+        assert [r.file_name for r in april.collect()] == ["f_1711929600.json"]
+    finally:
+        spark.conf.set(threshold, before)
