@@ -41,3 +41,13 @@ def test_many_files_in_a_small_scan_are_spread(spark, monkeypatch):
     monkeypatch.setattr(arch, "FILES_PER_TASK", 2)
     many = landed(spark, [(f"f_{i}.json", "[]") for i in range(100)]).coalesce(1)
     assert arch.spread(many).rdd.getNumPartitions() == 50
+
+
+@pytest.mark.parametrize("job", [parse.cast_decimal, parse.cast_integer, parse.explode_payload])
+def test_payloads_are_not_sorted_to_find_first_deliveries(spark, job):
+    """However many snapshots there are: only the repeated deliveries are looked up."""
+    again = landed(spark, [(f"f_{1709251200 + 3600 * i}.json", json.dumps([RECORD])) for i in (0, 1, 2, 0)])
+    found = job(arch.Archive(again, broadcast_rows=1))
+    assert found.count() == {"cast_integer": 6, "cast_decimal": 9}.get(job.__name__, 3)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan
