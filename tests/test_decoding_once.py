@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import landed
 from snapfold.functions import payload
@@ -43,6 +44,24 @@ def test_many_files_in_a_small_scan_are_spread(spark, monkeypatch):
     assert arch.spread(many).rdd.getNumPartitions() == 50
 
 
+def test_one_row_group_is_spread_however_often_its_scan_is_cut(spark, tmp_path, monkeypatch):
+    """Only one of the many tasks of such a scan has rows."""
+    monkeypatch.setattr(arch, "FILES_PER_TASK", 10)
+    one = str(tmp_path / "files")
+    landed(spark, [(f"f_{i}.json", "[]") for i in range(100)]).coalesce(1).write.parquet(one)
+    settings = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for k in settings:
+        spark.conf.set(k, "100")
+    try:
+        rows = spark.read.parquet(one)
+        assert rows.rdd.getNumPartitions() > 10
+        held = arch.spread(rows).groupBy(F.spark_partition_id()).count().collect()
+        assert len(held) > 5 and max(r["count"] for r in held) < 50
+    finally:
+        for k, value in settings.items():
+            spark.conf.set(k, value)
+
+
 @pytest.mark.parametrize("job", [parse.cast_decimal, parse.cast_integer, parse.explode_payload])
 def test_payloads_are_not_sorted_to_find_first_deliveries(spark, job):
     """However many snapshots there are: only the repeated deliveries are looked up."""
