@@ -9,6 +9,7 @@ import json
 import os
 import tempfile
 
+from conftest import landed
 from snapfold.operators import replay
 from snapfold.operators.archive import Archive
 from snapfold.plans import catchup, sinks
@@ -70,3 +71,15 @@ def test_batch_and_stream_sources(spark):
     assert len({r.load_id for r in spark.read.parquet(f"{root}/_committed").collect()}) >= 2
     latest = sinks.read_table(spark, root, "network_status_latest")
     assert [(r.symbol, r.current_blocks) for r in latest.collect()] == [("A", 2)]
+
+
+def test_a_stream_writes_one_file_a_day(spark, tmp_path):
+    """However many tasks hold a day's snapshots, which here are made up."""
+    day = 86_400
+    files = landed(spark, [(f"f_{1709251200 + day * (i % 3) + i}.json", "[]") for i in range(60)]).repartition(6)
+    root = str(tmp_path)
+    ingest.ingest_handler(root, None)(files, 0)
+    for folder in ("archive", "_seen"):
+        days = sorted((tmp_path / folder / "load_id=1").glob("scrape_date=*"))
+        assert [len(list(d.glob("*.parquet"))) for d in days] == [1, 1, 1]
+    assert spark.read.parquet(f"{root}/archive/load_id=1").count() == 60
